@@ -21,6 +21,7 @@ def version_runs(points: DataFrame, key: str, ts: str, attributes: Sequence[str]
     same = F.lit(True)
     for a in attributes:
         same = same & F.col(a).eqNullSafe(F.lag(a).over(w))
-    starts = points.withColumn("_first", F.row_number().over(w) == 1).filter(F.col("_first") | ~same)
+    flagged = points.withColumn("_start", (F.row_number().over(w) == 1) | ~same)
+    starts = flagged.filter(F.col("_start"))
     return (starts.withColumn("valid_to", F.lead(ts).over(w))
                   .select(key, *attributes, F.col(ts).alias("valid_from"), "valid_to"))
