@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_EPOCH_NTZ = F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'")
+
+def _epoch_ntz() -> Column:
+    return F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'")
 
 
 def _col(c: Column | str) -> Column:
@@ -18,7 +20,7 @@ def epoch_to_ntz(seconds: Column | str) -> Column:
     The seconds may arrive as text; text that is not an integer gives NULL.
     """
     s = _col(seconds)
-    return F.timestamp_add("SECOND", s.try_cast("bigint"), _EPOCH_NTZ)
+    return F.timestamp_add("SECOND", s.try_cast("bigint"), _epoch_ntz())
 
 
 def yyyymmdd_to_date(c: Column | str) -> Column:
@@ -40,7 +42,7 @@ def midnight_utc(d: Column | str) -> Column:
 
 def midnight_ntz(d: Column | str) -> Column:
     """Midnight of a date as a timestamp without zone."""
-    return F.timestamp_add("DAY", F.unix_date(_col(d)), _EPOCH_NTZ)
+    return F.timestamp_add("DAY", F.unix_date(_col(d)), _epoch_ntz())
 
 
 def year_month(d: Column | str) -> Column:
