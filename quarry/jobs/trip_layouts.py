@@ -142,8 +142,10 @@ def trip_shuffled_join_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _trips_per_medallion(trips: DataFrame, medallions: DataFrame, trip_key) -> DataFrame:
+    """Trips are reduced to one row per medallion (map-side) before they move; the
+    medallions are read bucket by bucket in place (a merge join, so they are not broadcast)."""
     counts = trips.groupBy(trip_key.alias("medallion_id")).agg(F.count(F.lit(1)).alias("trip_count"))
-    return medallions.select("medallion_id", "medallion_bkey").join(counts, "medallion_id")
+    return medallions.select("medallion_id", "medallion_bkey").hint("merge").join(counts, "medallion_id")
 
 
 def trip_join_round_robin_to_hashed_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -72,7 +72,9 @@ def compact(spark: SparkSession, table: str, min_rows: int, target_rows: int) ->
         return report
     schema = spark.table(table).schema
     merged_rows = sum(r["rows"] for r in merge)
-    parts = max(1, math.ceil(merged_rows / target_rows))
+    # Round-robin partitions differ by a few rows; a 10% margin keeps each under the target,
+    # so the row cap below never splits off a tiny file.
+    parts = max(1, math.ceil(merged_rows / (0.9 * target_rows)))
     token = uuid.uuid4().hex[:8]
     staging, backup = f"{table[:-1]}_compact_{token}`", f"{table[:-1]}_before_compact_{token}`"
     (spark.read.schema(schema).parquet(*[r["file_path"] for r in merge])
