@@ -14,7 +14,8 @@ def start_rate_merge(spark: SparkSession, source: str, checkpoint: str, table: s
                      files_per_batch: int | None = None) -> StreamingQuery:
     """Merge each micro-batch of responses into ``table`` by day and currency pair; the
     keep-latest-fetch merge is idempotent, so replayed batches change nothing."""
-    reader = spark.readStream.schema(RATE_PAYLOAD_SCHEMA).option("pathGlobFilter", pattern)
+    reader = (spark.readStream.schema(RATE_PAYLOAD_SCHEMA).option("pathGlobFilter", pattern)
+                   .option("recursiveFileLookup", "true"))
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     payloads = reader.parquet(source)

@@ -42,7 +42,8 @@ def merge_status_batch(spark: SparkSession, table_path: str, batch: DataFrame) -
 def start_status_dedup(spark: SparkSession, source: str, checkpoint: str, table_path: str,
                        pattern: str = "*.parquet", files_per_batch: int | None = None) -> StreamingQuery:
     """Normalize landed status polls as they arrive and keep the deduplicated table current."""
-    reader = spark.readStream.schema(STATUS_RAW_SCHEMA).option("pathGlobFilter", pattern)
+    reader = (spark.readStream.schema(STATUS_RAW_SCHEMA).option("pathGlobFilter", pattern)
+                   .option("recursiveFileLookup", "true"))
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     polls = FD.normalize_station_status(reader.parquet(source))
