@@ -14,12 +14,18 @@ GIB_STEP = 1024
 
 def load_summary(requests: DataFrame, work: DataFrame, labels: Sequence[str]) -> DataFrame:
     """Per command, request and status of the chosen labels (matched exactly as written):
-    distinct files read and whole gigabytes processed, largest first."""
+    distinct files read and whole gigabytes processed, largest first.
+
+    Request ids are unique, so the work log is reduced per request id first and
+    the (possibly long) command text is attached afterwards; the text never
+    travels with each work row.
+    """
     chosen = requests.filter(F.col("label").isin(list(labels))).select("request_id", "command", "status")
-    joined = chosen.join(work.select("request_id", "input_name", "bytes_processed"), "request_id")
     gb = F.expr(f"sum(bytes_processed) div {GIB_STEP} div {GIB_STEP} div {GIB_STEP}")
-    out = (joined.groupBy("command", "request_id", "status")
-                 .agg(F.count_distinct("input_name").alias("file_count"), gb.alias("gb_processed")))
+    per_request = (work.join(chosen.select("request_id"), "request_id", "left_semi")
+                       .groupBy("request_id")
+                       .agg(F.count_distinct("input_name").alias("file_count"), gb.alias("gb_processed")))
+    out = chosen.join(per_request, "request_id").select("command", "request_id", "status", "file_count", "gb_processed")
     return out.orderBy(F.col("file_count").desc(), F.col("gb_processed").desc_nulls_last())
 
 

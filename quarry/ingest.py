@@ -88,3 +88,21 @@ def reject_counts(checked: DataFrame) -> DataFrame:
 
 class LoadRefused(RuntimeError):
     """Raised when a load has more rejected lines than allowed; nothing is written."""
+
+
+def staged_lines(checked: DataFrame, fields: Sequence[Field]) -> DataFrame:
+    """One row per checked line for a single staged write, partitioned by ``accepted``:
+    typed values for every line, the raw text and reasons only for rejected ones."""
+    ok = F.size("violations") == 0
+    return checked.select(*[f.name for f in fields], "file_name", "line_number",
+                          F.when(~ok, F.col("_line")).alias("line"), "violations", ok.alias("accepted"))
+
+
+def publish_checked(spark: SparkSession, staged_table: str, fields: Sequence[Field], typed_view: str,
+                    quarantine_view: str) -> None:
+    """Views over the staged lines: the typed rows (accepted partition only) and the
+    quarantined lines with file name, line number and reasons."""
+    cols = ", ".join(f"`{f.name}`" for f in fields)
+    spark.sql(f"CREATE OR REPLACE VIEW {typed_view} AS SELECT {cols} FROM {staged_table} WHERE accepted")
+    spark.sql(f"CREATE OR REPLACE VIEW {quarantine_view} AS SELECT file_name, line_number, line, violations "
+              f"FROM {staged_table} WHERE NOT accepted")

@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry import audit as A
-from quarry.ingest import (TRIP_CSV_COLUMNS, TRIP_CSV_FIELDS, LoadRefused, copy_into, read_checked_lines,
-                           reject_counts, split_checked)
+from quarry.ingest import (TRIP_CSV_FIELDS, LoadRefused, copy_into, publish_checked, read_checked_lines,
+                           staged_lines)
 from quarry.plans.layout import Replicate, create_table_as, reset_tables
 from quarry.plans.maintenance import compact, rebuild, row_group_health
 from quarry.sources.delimited import Field
@@ -93,14 +93,30 @@ def taxi_star_copy_load(spark: SparkSession, file_sets: Sequence[tuple[str, str,
     return out
 
 
+def _stage_lines(spark: SparkSession, lines, fields, ws: Workspace, name: str) -> str:
+    """Parse and validate every line in one pass and write them once, partitioned by acceptance."""
+    table = ws.table(name)
+    staged_lines(lines, fields).write.partitionBy("accepted").format("parquet").saveAsTable(table)
+    return table
+
+
+def _accepted_counts(spark: SparkSession, staged: str) -> tuple[int, int]:
+    row = spark.table(staged).agg(F.count_if(F.col("accepted")).alias("good"),
+                                  F.count_if(~F.col("accepted")).alias("bad")).first()
+    return row["good"], row["bad"]
+
+
 def trip_csv_gzip_load(spark: SparkSession, landing: str, pattern: str = "*.csv.gz") -> DataFrame:
-    """Load gzip CSV trip exports: valid lines into the typed trips table, invalid lines into
-    quarantine with file name, line number and reasons; then count and preview the table."""
+    """Load gzip CSV trip exports: valid lines become the typed trips table, invalid lines are
+    quarantined with file name, line number and reasons; then count and preview the table.
+
+    The lines are read, checked and written once (partitioned by acceptance); the typed
+    table and the quarantine are views that read only their partition.
+    """
     ws = Workspace(spark, "trip_csv_load")
-    checked = read_checked_lines(spark, landing, TRIP_CSV_FIELDS, ",", pattern).checkpoint(eager=True)
-    good, bad = split_checked(checked, TRIP_CSV_FIELDS)
-    good.select(*TRIP_CSV_COLUMNS).write.format("parquet").saveAsTable(ws.table("trips"))
-    bad.write.format("parquet").saveAsTable(ws.table("trips_quarantine"))
+    checked = read_checked_lines(spark, landing, TRIP_CSV_FIELDS, ",", pattern)
+    staged = _stage_lines(spark, checked, TRIP_CSV_FIELDS, ws, "trips_checked")
+    publish_checked(spark, staged, TRIP_CSV_FIELDS, ws.table("trips"), ws.table("trips_quarantine"))
     loaded = ws.read("trips")
     loaded.agg(F.count(F.lit(1)).alias("row_count")).write.format("parquet").saveAsTable(ws.table("trips_load_check"))
     loaded.limit(10).write.format("parquet").saveAsTable(ws.table("trips_preview"))
@@ -109,31 +125,35 @@ def trip_csv_gzip_load(spark: SparkSession, landing: str, pattern: str = "*.csv.
 
 def load_reject_threshold(spark: SparkSession, landing: str, max_rejects: int = 0,
                           pattern: str = "*.csv.gz") -> DataFrame:
-    """Count good and rejected data lines; write every good row only when the rejects are
-    within ``max_rejects``, otherwise write nothing."""
+    """Count good and rejected data lines; publish every good row only when the rejects are
+    within ``max_rejects``.  A refused load drops its own staged lines, leaving nothing."""
     ws = Workspace(spark, "trip_csv_reject_limit")
-    checked = read_checked_lines(spark, landing, TRIP_CSV_FIELDS, ",", pattern).checkpoint(eager=True)
-    counts = reject_counts(checked).first()
-    loaded = counts["rejected_rows"] <= max_rejects
+    checked = read_checked_lines(spark, landing, TRIP_CSV_FIELDS, ",", pattern)
+    staged = _stage_lines(spark, checked, TRIP_CSV_FIELDS, ws, "trips_checked")
+    good, bad = _accepted_counts(spark, staged)
+    loaded = bad <= max_rejects
     if loaded:
-        good, _ = split_checked(checked, TRIP_CSV_FIELDS)
-        good.select(*TRIP_CSV_COLUMNS).write.format("parquet").saveAsTable(ws.table("trips"))
-    return spark.createDataFrame([(counts["good_rows"], counts["rejected_rows"], loaded)],
-                                 "good_rows bigint, rejected_rows bigint, loaded boolean")
+        publish_checked(spark, staged, TRIP_CSV_FIELDS, ws.table("trips"), ws.table("trips_quarantine"))
+    else:
+        spark.sql(f"DROP TABLE {staged}")
+    return spark.createDataFrame([(good, bad, loaded)], "good_rows bigint, rejected_rows bigint, loaded boolean")
 
 
 def dimension_pipe_load(spark: SparkSession, path: str, max_rejects: int = 0) -> DataFrame:
     """Load the pipe-delimited zone dimension with declared types and lengths into a
     replicated table; any reject beyond ``max_rejects`` fails the load and writes nothing."""
     ws = Workspace(spark, "zone_dimension_load")
-    checked = read_checked_lines(spark, path, ZONE_FIELDS, "|", skip_header=False).checkpoint(eager=True)
-    counts = reject_counts(checked).first()
-    if counts["rejected_rows"] > max_rejects:
-        raise LoadRefused(f"{counts['rejected_rows']} rejected lines, {max_rejects} allowed")
-    good, _ = split_checked(checked, ZONE_FIELDS)
-    create_table_as(good.select(*[f.name for f in ZONE_FIELDS]), ws.table("geography"), Replicate())
+    checked = read_checked_lines(spark, path, ZONE_FIELDS, "|", skip_header=False)
+    staged = _stage_lines(spark, checked, ZONE_FIELDS, ws, "geography_checked")
+    good, bad = _accepted_counts(spark, staged)
+    if bad > max_rejects:
+        spark.sql(f"DROP TABLE {staged}")
+        raise LoadRefused(f"{bad} rejected lines, {max_rejects} allowed")
+    accepted = spark.table(staged).filter(F.col("accepted")).select(*[f.name for f in ZONE_FIELDS])
+    create_table_as(accepted, ws.table("geography"), Replicate())
+    spark.sql(f"DROP TABLE {staged}")
     table = ws.read("geography")
-    if table.count() != counts["good_rows"]:
+    if table.count() != good:
         raise LoadRefused("loaded row count differs from the file's valid lines")
     return table
 

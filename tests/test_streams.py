@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from quarry.compare import diff
 from quarry.jobs import bikeshare, rates, streams
 from quarry.jobs.streams import ZONE_HOURLY_SQL
+from quarry.streaming.trip_csv import quarantined_lines
 from quarry.tables import read_table
 from quarry.workspace import Workspace
 
@@ -80,5 +81,5 @@ def test_csv_stream_loads_each_valid_line_once_across_restarts(spark):
     out = streams.trip_csv_stream_ingest(spark, landing, ws)
     got = Counter((r["file_name"], r["line_number"]) for r in out.collect())
     assert got == Counter({("exports/a.csv.gz", 2): 1, ("exports/a.csv.gz", 4): 1, ("exports/b.csv.gz", 2): 1})
-    quarantine = spark.read.parquet(ws.path("tables/trips_quarantine")).collect()
+    quarantine = quarantined_lines(spark, ws.path("tables/trip_lines")).collect()
     assert sorted((r["file_name"], r["line_number"]) for r in quarantine) == [("exports/a.csv.gz", 3), ("exports/b.csv.gz", 3)]
