@@ -177,10 +177,15 @@ def emails_per_segment_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def typed_table_conform_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check every contact row against the declared contract; write conforming rows to the
-    typed table and quarantine the others with their reasons."""
+    """Check every contact row against the declared contract in one pass and write it once,
+    partitioned by acceptance: the typed table (conforming rows) and the quarantine (rows
+    with their reasons) are views that read only their partition."""
     ws = Workspace(spark, "typed_conform")
-    checked = Q.with_violations(_contacts(spark, data_dir), CONTACT_CONTRACT).checkpoint(eager=True)
-    checked.filter(F.size("violations") == 0).drop("violations").write.format("parquet").saveAsTable(ws.table("contact_typed"))
-    checked.filter(F.size("violations") > 0).write.format("parquet").saveAsTable(ws.table("contact_quarantine"))
-    return checked
+    checked = Q.with_violations(_contacts(spark, data_dir), CONTACT_CONTRACT)
+    staged = ws.table("contact_checked")
+    (checked.withColumn("accepted", F.size("violations") == 0)
+            .write.partitionBy("accepted").format("parquet").saveAsTable(staged))
+    cols = ", ".join(c for c in checked.columns if c != "violations")
+    spark.sql(f"CREATE VIEW {ws.table('contact_typed')} AS SELECT {cols} FROM {staged} WHERE accepted")
+    spark.sql(f"CREATE VIEW {ws.table('contact_quarantine')} AS SELECT * FROM {staged} WHERE NOT accepted")
+    return spark.table(staged).select(*checked.columns)

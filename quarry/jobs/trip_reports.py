@@ -222,14 +222,17 @@ def trip_orphan_keys_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trip_amount_consistency_check_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count trips breaking each sense rule; quarantine them with their rules and write the rest
-    to a clean trip table."""
+    """Count trips breaking each sense rule; quarantine them with their rules and publish the
+    rest as the clean trip table.  Trips are checked and written once, partitioned by
+    whether they pass; the clean table and the quarantine read only their partition."""
     ws = Workspace(spark, "trip_amount_check")
-    checked = R.with_broken_rules(_trips(spark, data_dir)).checkpoint(eager=True)
-    checked.filter(F.size("broken_rules") > 0).write.format("parquet").saveAsTable(ws.table("trip_quarantine"))
-    (checked.filter(F.size("broken_rules") == 0).drop("broken_rules")
-            .write.format("parquet").saveAsTable(ws.table("trip_clean")))
-    return R.rule_failures(checked)
+    checked = R.with_broken_rules(_trips(spark, data_dir))
+    staged = ws.table("trip_checked")
+    (checked.withColumn("passed", F.size("broken_rules") == 0)
+            .write.partitionBy("passed").format("parquet").saveAsTable(staged))
+    spark.sql(f"CREATE VIEW {ws.table('trip_clean')} AS SELECT {', '.join(TRIP_COLUMNS)} FROM {staged} WHERE passed")
+    spark.sql(f"CREATE VIEW {ws.table('trip_quarantine')} AS SELECT * FROM {staged} WHERE NOT passed")
+    return R.rule_failures(spark.table(staged))
 
 
 def taxi_trip_dedup_job(spark: SparkSession, data_dir: str) -> DataFrame:
