@@ -71,3 +71,13 @@ def audit_by_label(audit: DataFrame) -> DataFrame:
     return (audit.groupBy(F.col("load_label").alias("label"))
                  .agg(F.count_distinct("source_file").alias("file_count"),
                       F.sum("row_count").cast("bigint").alias("row_count")))
+
+
+def load_durations(requests: DataFrame) -> DataFrame:
+    """Per status and trimmed label: finished and running requests and the mean and longest
+    duration (end minus submit, in seconds) of the finished ones."""
+    micros = F.timestamp_diff("MICROSECOND", F.col("submit_time"), F.col("end_time"))
+    req = requests.select("status", F.trim("label").alias("label"), "end_time", (micros / 1e6).alias("_s"))
+    return (req.groupBy("status", "label")
+               .agg(F.count("end_time").alias("finished"), F.count_if(F.col("end_time").isNull()).alias("running"),
+                    F.avg("_s").alias("avg_seconds"), F.max("_s").alias("max_seconds")))

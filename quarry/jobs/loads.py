@@ -55,6 +55,19 @@ FROM q LEFT JOIN w ON q.status = w.status AND q.label IS NOT DISTINCT FROM w.lab
 """
 
 
+LOAD_DURATION_SQL = """
+SELECT status, trim(label) AS label, count(end_time) AS finished, count(*) FILTER (WHERE end_time IS NULL) AS running,
+       avg(epoch_us(end_time) - epoch_us(submit_time)) / 1e6 AS avg_seconds,
+       max(epoch_us(end_time) - epoch_us(submit_time)) / 1e6 AS max_seconds
+FROM load_request GROUP BY 1, 2
+"""
+
+
+def load_duration_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long loads take per status and label, to spot slow or stuck loads."""
+    return A.load_durations(read_table(spark, data_dir, "load_request"))
+
+
 def load_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.load_summary(read_table(spark, data_dir, "load_request"), read_table(spark, data_dir, "load_work"),
                           TRIP_LOAD_LABELS)

@@ -70,6 +70,24 @@ def trip_revenue_in_currency_job(spark: SparkSession, data_dir: str) -> DataFram
     return RT.revenue_in_currencies(read_table(spark, data_dir, "taxi_trip"), rates)
 
 
+RATE_GAP_SQL = f"""
+WITH h AS (SELECT "currencyFrom", "currencyTo", CAST(date AS DATE) AS d FROM ({EXCHANGE_RATE_UPSERT_SQL})),
+s AS (SELECT "currencyFrom", "currencyTo", min(d) AS lo, max(d) AS hi FROM h GROUP BY 1, 2),
+e AS (SELECT "currencyFrom", "currencyTo",
+             CAST(unnest(generate_series(CAST(lo AS TIMESTAMP), CAST(hi AS TIMESTAMP), INTERVAL 1 DAY)) AS DATE) AS missing_day
+      FROM s)
+SELECT e.* FROM e
+WHERE NOT EXISTS (SELECT 1 FROM h WHERE h."currencyFrom" = e."currencyFrom" AND h."currencyTo" = e."currencyTo" AND h.d = e.missing_day)
+"""
+
+
+def rate_gap_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days each currency pair lacks a rate between its first and last day, after merging
+    every landed response; conversions on those days have no rate to use."""
+    ws = Workspace(spark, "rate_gaps")
+    return RT.rate_gaps(spark.table(build_rate_table(spark, data_dir, ws)))
+
+
 def decode_base64_payloads(encoded: DataFrame) -> DataFrame:
     """Decode base64 payloads (column ``encoded``), parse their JSON and flag rows that fail."""
     return decode_payloads(encoded, "encoded", {"base": "$.base", "rate_date": "$.date"}, keep=("fetched_at",))

@@ -138,6 +138,18 @@ SELECT {', '.join('CAST(999 AS BIGINT)' if c == 'medallion_id' else c for c in T
 """
 
 
+SHIFT_DRIVERS_SQL = """
+WITH d AS (
+  SELECT medallion_id, strftime(try_strptime(CAST(date_id AS VARCHAR), '%Y%m%d'), '%Y-%m') AS year_month,
+         CASE WHEN pickup_time_id < 54000 THEN 'early' ELSE 'late' END AS shift, hackney_license_id, count(*) AS n
+  FROM taxi_trip GROUP BY 1, 2, 3, 4)
+SELECT medallion_id, year_month, shift, sum(n) AS trips,
+       first(hackney_license_id ORDER BY n DESC, hackney_license_id ASC) AS top_driver,
+       max(n) AS driver_trips, max(n) / sum(n) AS driver_share
+FROM d GROUP BY 1, 2, 3
+"""
+
+
 def _trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "taxi_trip")
 
@@ -247,3 +259,9 @@ def trip_default_key_union_job(spark: SparkSession, data_dir: str) -> DataFrame:
     trips = _trips(spark, data_dir)
     defaulted = trips.withColumn("medallion_id", F.lit(999).cast("bigint")).select(*TRIP_COLUMNS)
     return trips.select(*TRIP_COLUMNS).union(defaulted).distinct()
+
+
+def medallion_shift_drivers_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The regular driver of each medallion's early and late shift per month, with the share
+    of the shift's trips they drove."""
+    return R.shift_drivers(_trips(spark, data_dir))

@@ -69,3 +69,17 @@ def revenue_in_currencies(trips: DataFrame, rates: DataFrame) -> DataFrame:
     return (converted.groupBy("year_month", "currency")
                      .agg(F.sum("trips").cast("bigint").alias("trip_count"),
                           F.round(F.sum("amount"), 2).cast("decimal(38,2)").alias("converted_total")))
+
+
+def rate_gaps(history: DataFrame) -> DataFrame:
+    """Days without a rate between each currency pair's first and last day in the history.
+
+    Each pair expands only its own day span (bounded by the calendar, not by
+    the data volume) and is anti-joined with the days it has.
+    """
+    days = history.select("currencyFrom", "currencyTo", rate_day(F.col("date")).alias("day"))
+    spans = days.groupBy("currencyFrom", "currencyTo").agg(F.min("day").alias("_lo"), F.max("day").alias("_hi"))
+    every_day = spans.select("currencyFrom", "currencyTo",
+                             F.explode(F.sequence("_lo", "_hi", F.expr("INTERVAL 1 DAY"))).alias("missing_day"))
+    present = days.withColumnRenamed("day", "missing_day")
+    return every_day.join(present, ["currencyFrom", "currencyTo", "missing_day"], "left_anti")

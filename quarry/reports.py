@@ -185,3 +185,26 @@ def rule_failures(checked: DataFrame) -> DataFrame:
     aggs.append(F.count_if(F.size("broken_rules") > 0).alias("any"))
     rows = F.array(*[F.struct(F.lit(r).alias("rule"), F.col(r).alias("failing_rows")) for r in AMOUNT_RULES + ["any"]])
     return checked.agg(*aggs).select(F.inline(rows))
+
+
+# Second of the day at which the late shift starts (15:00).
+LATE_SHIFT_START = 15 * 3600
+
+
+def shift_drivers(trips: DataFrame) -> DataFrame:
+    """Per medallion, month and shift (early before 15:00, late from 15:00): trips, the driver
+    with the most trips (ties to the smaller driver id) and the share of trips that driver drove.
+
+    Trips are first counted per driver (map-side combined), so a busy medallion
+    costs one row per driver and task before the second grouping.
+    """
+    shift = F.when(F.col("pickup_time_id") < LATE_SHIFT_START, F.lit("early")).otherwise(F.lit("late"))
+    per_driver = (trips.groupBy("medallion_id", year_month(yyyymmdd_to_date("date_id")).alias("year_month"),
+                                shift.alias("shift"), "hackney_license_id")
+                       .agg(F.count(F.lit(1)).alias("_n")))
+    best = F.min(F.struct((-F.col("_n")).alias("neg"), F.col("hackney_license_id").alias("driver")))
+    out = (per_driver.groupBy("medallion_id", "year_month", "shift")
+                     .agg(F.sum("_n").cast("bigint").alias("trips"), best.alias("_b")))
+    return out.select("medallion_id", "year_month", "shift", "trips", F.col("_b.driver").alias("top_driver"),
+                      (-F.col("_b.neg")).cast("bigint").alias("driver_trips"),
+                      ((-F.col("_b.neg")) / F.col("trips")).alias("driver_share"))

@@ -61,6 +61,9 @@ CASES = [
     (streams.station_status_stream_dedup_job, streams.STATION_STATUS_STREAM_SQL),
     (streams.trip_zone_hourly_stream_job, streams.ZONE_HOURLY_SQL),
     (streams.exchange_rate_stream_upsert_job, streams.EXCHANGE_RATE_STREAM_SQL),
+    (rates.rate_gap_report_job, rates.RATE_GAP_SQL),
+    (trip_reports.medallion_shift_drivers_job, trip_reports.SHIFT_DRIVERS_SQL),
+    (loads.load_duration_report_job, loads.LOAD_DURATION_SQL),
 ]
 
 
