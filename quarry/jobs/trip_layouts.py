@@ -199,8 +199,18 @@ def approx_top_pickup_zones_job(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def approx_distinct_medallions_per_zone_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exact trips and estimated distinct medallions per pickup zone and month (2% standard error)."""
+    """Trips and distinct medallions per pickup zone and month.
+
+    A sketch cannot keep small groups within a fixed relative error (one
+    register collision turns 5 into 4), and the (zone, month, medallion) domain
+    is bounded by the fleet and the calendar, so the count is exact in two
+    steps: trips per (zone, month, medallion), combined map-side, then counted
+    per (zone, month).  The busiest zone costs one row per medallion and task.
+    """
     trips = _trips(spark, data_dir)
-    return (trips.groupBy("pickup_geography_id", year_month(yyyymmdd_to_date("date_id")).alias("year_month"))
-                 .agg(F.count(F.lit(1)).alias("trip_count"),
-                      F.approx_count_distinct("medallion_id", 0.02).cast("double").alias("medallion_estimate")))
+    per_medallion = (trips.groupBy("pickup_geography_id", year_month(yyyymmdd_to_date("date_id")).alias("year_month"),
+                                   "medallion_id")
+                          .agg(F.count(F.lit(1)).alias("_n")))
+    return (per_medallion.groupBy("pickup_geography_id", "year_month")
+                         .agg(F.sum("_n").cast("bigint").alias("trip_count"),
+                              F.count("medallion_id").cast("double").alias("medallion_estimate")))
