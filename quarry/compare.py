@@ -1,4 +1,4 @@
-"""Comparing a Spark result with a DuckDB reference query over the same Parquet tables.
+"""Comparing a Spark result with a SQL statement of it, run by DuckDB over the same Parquet tables.
 
 Used to check jobs against plain SQL statements of what they compute.  Both
 sides are brought to plain Python values (decimals and integers as exact

@@ -16,8 +16,8 @@ CONTACT_SUITE = [Q.NotNull("product_id"), Q.NotNull("billing_postal_code"),
 # The trips' quality suite, allowing a share of failures.
 TRIP_SUITE = [Q.NotNull("pickup_geography_id", mostly=0.95), Q.NotNull("passenger_count", mostly=0.99),
               Q.LengthBetween("payment_type", 1, 3), Q.LengthBetween("pickup_lat_long", 1, 50)]
-# Declared contract of the typed contact table.
-CONTACT_CONTRACT = [Q.ColumnRule("contact_id", nullable=False), Q.ColumnRule("product_id", nullable=False),
+# Declared rules of the typed contact table: nullability and maximum lengths.
+CONTACT_TABLE_RULES = [Q.ColumnRule("contact_id", nullable=False), Q.ColumnRule("product_id", nullable=False),
                     Q.ColumnRule("billing_postal_code", nullable=False, max_length=10),
                     Q.ColumnRule("user_contact_email", max_length=256), Q.ColumnRule("segment", max_length=20)]
 SAMPLE_ROWS = 1000
@@ -177,11 +177,11 @@ def emails_per_segment_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def typed_table_conform_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check every contact row against the declared contract in one pass and write it once,
+    """Check every contact row against the declared rules in one pass and write it once,
     partitioned by acceptance: the typed table (conforming rows) and the quarantine (rows
     with their reasons) are views that read only their partition."""
     ws = Workspace(spark, "typed_conform")
-    checked = Q.with_violations(_contacts(spark, data_dir), CONTACT_CONTRACT)
+    checked = Q.with_violations(_contacts(spark, data_dir), CONTACT_TABLE_RULES)
     staged = ws.table("contact_checked")
     (checked.withColumn("accepted", F.size("violations") == 0)
             .write.partitionBy("accepted").format("parquet").saveAsTable(staged))

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from quarry import reports as R
 from quarry.jobs.calendars import TRIP_CALENDAR_END, TRIP_CALENDAR_START
 from quarry import dimensions as D
-from quarry.plans.layout import Hash, Replicate, RoundRobin, append_by_position, create_table_as, read_dimension
-from quarry.plans.summary import materialize, refresh
+from quarry.plans.layout import Hash, Replicate, RoundRobin, create_table_as, read_dimension
+from quarry.plans.summary import materialize, refresh_additive
 from quarry.tables import TRIP_COLUMNS, read_table
 from quarry.workspace import Workspace
 
@@ -170,15 +170,20 @@ def _summary_layout() -> Hash:
 
 
 def build_location_summary(spark: SparkSession, data_dir: str, ws: Workspace) -> str:
-    """Store trips older than the recent batch, build the summary, append the recent batch
-    by position and refresh the summary through staging and a swap."""
+    """Build the summary over the trips older than the recent batch, then refresh it for the
+    appended recent batch.
+
+    Counts are additive, so the refresh adds the batch's own counts to the stored
+    summary (built in staging, swapped in, previous summary kept until the swap
+    succeeds); it never rescans the older trips.
+    """
     trips, zones = _trips(spark, data_dir), read_table(spark, data_dir, "trip_geography")
-    stored = ws.table("trip")
-    create_table_as(trips.filter(F.col("date_id") < RECENT_FROM_DATE_ID), stored)
     summary = ws.table("trip_location_summary")
-    materialize(R.location_counts(spark.table(stored), zones), summary, _summary_layout())
-    append_by_position(trips.filter(F.col("date_id") >= RECENT_FROM_DATE_ID), stored)
-    refresh(spark, summary, R.location_counts(spark.table(stored), zones), _summary_layout())
+    older = trips.filter(F.col("date_id") < RECENT_FROM_DATE_ID)
+    materialize(R.location_counts(older, zones), summary, _summary_layout())
+    appended = trips.filter(F.col("date_id") >= RECENT_FROM_DATE_ID)
+    refresh_additive(spark, summary, R.location_counts(appended, zones), ["county", "city", "state"],
+                     ["trip_count"], _summary_layout())
     return summary
 
 

@@ -25,3 +25,19 @@ def refresh(spark: SparkSession, table: str, definition: DataFrame, layout) -> N
     create_table_as(definition, staging, layout)
     swap_tables(spark, table, staging, backup)
     spark.sql(f"DROP TABLE IF EXISTS {backup}")
+
+
+def refresh_additive(spark: SparkSession, table: str, delta: DataFrame, keys: list[str], measures: list[str],
+                     layout) -> None:
+    """Refresh a summary of additive measures (counts, sums) after rows were appended.
+
+    The new summary is the old one plus the appended rows' own summary, summed
+    per key: exact, and it reads only the appended batch, not the whole fact.
+    It is built into staging and swapped in like a full rebuild.
+    """
+    from pyspark.sql import functions as F
+
+    current = spark.table(table).select(*keys, *measures)
+    merged = (current.unionByName(delta.select(*keys, *measures))
+                     .groupBy(*keys).agg(*[F.sum(m).cast("bigint").alias(m) for m in measures]))
+    refresh(spark, table, merged, layout)

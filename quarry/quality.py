@@ -131,17 +131,17 @@ def flatten_results(docs: DataFrame, column: str = "document", keep: Sequence[st
 
 @dataclass(frozen=True)
 class ColumnRule:
-    """Declared contract of one column: nullability and maximum length in characters."""
+    """Declared rule of one column: nullability and maximum length in characters."""
     column: str
     nullable: bool = True
     max_length: int | None = None
 
 
-def with_violations(df: DataFrame, contract: Sequence[ColumnRule]) -> DataFrame:
+def with_violations(df: DataFrame, rules: Sequence[ColumnRule]) -> DataFrame:
     """Add ``violations``: the broken rules (``<column>_null``, ``<column>_length``) in
     ascending order, empty when the row conforms.  An empty string is not NULL."""
     rules = []
-    for r in contract:
+    for r in rules:
         c = F.col(r.column)
         if not r.nullable:
             rules.append((f"{r.column}_null", c.isNull()))

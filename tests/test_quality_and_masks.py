@@ -41,8 +41,8 @@ def test_violations_are_sorted_and_empty_for_conforming_rows(spark):
     rows = [(1, None, "12345678901", "x" * 300, "s" * 21), (2, 3, "", "", "")]
     df = spark.createDataFrame(rows, "contact_id long, product_id long, billing_postal_code string, "
                                      "user_contact_email string, segment string")
-    from quarry.jobs.quality import CONTACT_CONTRACT
-    got = [r["violations"] for r in Q.with_violations(df, CONTACT_CONTRACT).collect()]
+    from quarry.jobs.quality import CONTACT_TABLE_RULES
+    got = [r["violations"] for r in Q.with_violations(df, CONTACT_TABLE_RULES).collect()]
     assert got == [["billing_postal_code_length", "product_id_null", "segment_length", "user_contact_email_length"], []]
 
 
