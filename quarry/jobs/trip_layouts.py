@@ -17,6 +17,9 @@ from quarry.workspace import Workspace
 
 # Distribution count of the warehouse the trip tables are laid out for.
 DISTRIBUTIONS = 60
+# Write tasks per bucket for trip tables, whose busiest medallions and drivers are far
+# above the rest.
+TRIP_BUCKET_SPREAD = 4
 # Candidate distribution keys of the trip table.
 SKEW_CANDIDATES = ["medallion_id", "hackney_license_id", "pickup_geography_id", "dropoff_geography_id", "date_id"]
 PROFILE_CANDIDATES = SKEW_CANDIDATES + ["payment_type"]
@@ -86,7 +89,7 @@ def trip_hash_distributed_write_job(spark: SparkSession, data_dir: str) -> DataF
     """Store the trips bucketed into 60 buckets on medallion_id and read them back with the
     bucket number each row is stored in (taken from the stored file's name)."""
     ws = Workspace(spark, "trip_hash_write")
-    create_table_as(_trips(spark, data_dir), ws.table("trip"), Hash("medallion_id", DISTRIBUTIONS))
+    create_table_as(_trips(spark, data_dir), ws.table("trip"), Hash("medallion_id", DISTRIBUTIONS, spread=TRIP_BUCKET_SPREAD))
     bucket = F.regexp_extract(F.col("_metadata.file_name"), r"_(\d{5})(\.c\d+)?\.", 1).cast("int")
     return ws.read("trip").select(bucket.alias("bucket"), *TRIP_COLUMNS)
 
@@ -122,8 +125,8 @@ def identity_keys_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def _stored_copies(spark: SparkSession, data_dir: str, purpose: str) -> Workspace:
     ws = Workspace(spark, purpose)
     trips = _trips(spark, data_dir)
-    create_table_as(trips, ws.table("trip_by_driver"), Hash("hackney_license_id", DISTRIBUTIONS))
-    create_table_as(trips, ws.table("trip_by_medallion"), Hash("medallion_id", DISTRIBUTIONS))
+    create_table_as(trips, ws.table("trip_by_driver"), Hash("hackney_license_id", DISTRIBUTIONS, spread=TRIP_BUCKET_SPREAD))
+    create_table_as(trips, ws.table("trip_by_medallion"), Hash("medallion_id", DISTRIBUTIONS, spread=TRIP_BUCKET_SPREAD))
     return ws
 
 
@@ -161,7 +164,7 @@ def trip_join_mixed_key_types_job(spark: SparkSession, data_dir: str) -> DataFra
     bucketed on the key, but the widening cast means the trips must move."""
     ws = Workspace(spark, "trip_mixed_key_types")
     narrow = _trips(spark, data_dir).withColumn("medallion_id", F.col("medallion_id").cast("int"))
-    create_table_as(narrow, ws.table("trip"), Hash("medallion_id", DISTRIBUTIONS))
+    create_table_as(narrow, ws.table("trip"), Hash("medallion_id", DISTRIBUTIONS, spread=TRIP_BUCKET_SPREAD))
     create_table_as(read_table(spark, data_dir, "medallion"), ws.table("medallion"), Hash("medallion_id", DISTRIBUTIONS))
     return _trips_per_medallion(ws.read("trip"), ws.read("medallion"), F.col("medallion_id").cast("bigint"))
 

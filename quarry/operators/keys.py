@@ -38,11 +38,15 @@ def with_identity(df: DataFrame, name: str, order_by: Sequence[Column | str], se
     """Give every row a key seed, seed+step, ... following ``order_by``; equal rows get distinct keys.
 
     The rows are range-partitioned on the ordering (a sampled, parallel sort),
-    sorted within partitions and numbered with ``with_row_index``.
+    sorted within partitions and numbered with ``with_row_index``; the
+    checkpoint inside fixes the sampled bounds before rows are counted.
     """
     cols = [F.col(c) if isinstance(c, str) else c for c in order_by]
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ordered = df.repartitionByRange(n, *cols).sortWithinPartitions(*cols)
+    # A row hash as the last range key lets rows tied on the ordering spread over
+    # partitions; ties may take their keys in any order.
+    tiebreak = F.hash(*[F.col(c) for c in df.columns])
+    ordered = df.repartitionByRange(n, *cols, tiebreak).sortWithinPartitions(*cols)
     indexed = with_row_index(ordered, "_idx")
     return indexed.select((F.lit(seed) + F.col("_idx") * F.lit(step)).cast("bigint").alias(name),
                           *[c for c in df.columns])

@@ -28,9 +28,12 @@ LAYOUT_PROPERTY = "quarry.layout"
 
 @dataclass(frozen=True)
 class Hash:
+    """Bucketed on ``key``.  ``spread`` > 1 splits each bucket over that many write tasks
+    (and files), so a key holding a large share of the rows is not written by one task."""
     key: str
     buckets: int
     sort_by: tuple[str, ...] = ()
+    spread: int = 1
 
 
 @dataclass(frozen=True)
@@ -62,13 +65,42 @@ def _spread_evenly(df: DataFrame, outputs: int) -> DataFrame:
     return slotted.repartitionById(outputs, "_slot").drop("_slot_index", "_slot")
 
 
+def _bucket_tasks(df: DataFrame, layout: Hash) -> DataFrame:
+    """Give each write task the rows of exactly one bucket (one file per bucket and task).
+
+    The bucket of a row is ``pmod(hash(key), buckets)``, the number Spark's
+    bucketed writer assigns.  With ``spread`` k, a deterministic hash of the
+    whole row picks one of k tasks per bucket.
+    """
+    if layout.spread <= 1:
+        return df.repartition(layout.buckets, layout.key)
+    bucket = F.pmod(F.hash(F.col(layout.key)), F.lit(layout.buckets))
+    salt = F.pmod(F.hash(*[F.col(c) for c in df.columns]), F.lit(layout.spread))
+    slot = (bucket * layout.spread + salt).cast("int")
+    return (df.withColumn("_task", slot).repartitionById(layout.buckets * layout.spread, "_task")
+              .drop("_task"))
+
+
+def range_sorted(df: DataFrame, by: list[str], partitions: int) -> DataFrame:
+    """Range-partition on ``by`` and sort each partition by it.
+
+    A hash of the whole row is added as a last range key, so rows sharing one
+    hot ``by`` value can still be split over several partitions; each partition
+    stays sorted on ``by`` alone.
+    """
+    tiebreak = F.hash(*[F.col(c) for c in df.columns]).alias("_tiebreak")
+    spread = df.withColumn("_tiebreak", tiebreak)
+    return (spread.repartitionByRange(partitions, *by, "_tiebreak")
+                  .sortWithinPartitions(*by).drop("_tiebreak"))
+
+
 def create_table_as(df: DataFrame, table: str, layout=None, mode: str = "errorifexists",
                     fmt: str = "parquet", label: str | None = None) -> str:
     """Create (or with ``mode='overwrite'`` replace) a catalog table from a query."""
     layout = layout or Heap()
     writer_df = df
     if isinstance(layout, Hash):
-        writer_df = df.repartition(layout.buckets, layout.key)
+        writer_df = _bucket_tasks(df, layout)
         w = writer_df.write.format(fmt).mode(mode).bucketBy(layout.buckets, layout.key)
         if layout.sort_by:
             w = w.sortBy(*layout.sort_by)
@@ -86,7 +118,7 @@ def create_table_as(df: DataFrame, table: str, layout=None, mode: str = "errorif
     elif isinstance(layout, Ordered):
         cols = list(layout.by)
         n = layout.partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        w = df.repartitionByRange(n, *cols).sortWithinPartitions(*cols).write.format(fmt).mode(mode)
+        w = range_sorted(df, cols, n).write.format(fmt).mode(mode)
         if layout.max_rows_per_file:
             w = w.option("maxRecordsPerFile", layout.max_rows_per_file)
         w.saveAsTable(table)

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.plans.files import data_files, file_rows, row_groups
-from quarry.plans.layout import swap_tables
+from quarry.plans.layout import range_sorted, swap_tables
 
 STATES = ("open", "closed", "compressed")
 
@@ -103,7 +103,7 @@ def rebuild(spark: SparkSession, table: str, target_rows: int, order_by: list[st
     parts = max(1, math.ceil(total / target_rows))
     token = uuid.uuid4().hex[:8]
     staging, backup = f"{table[:-1]}_rebuild_{token}`", f"{table[:-1]}_before_rebuild_{token}`"
-    (df.repartitionByRange(parts, *order_by).sortWithinPartitions(*order_by)
+    (range_sorted(df, order_by, parts)
        .write.option("maxRecordsPerFile", target_rows).format("parquet").saveAsTable(staging))
     swap_tables(spark, table, staging, backup)
     spark.catalog.refreshTable(table)

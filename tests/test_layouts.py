@@ -140,3 +140,28 @@ def test_round_robin_layout_on_handmade_rows(spark):
     create_table_as(df, ws.table("t"), RoundRobin(7))
     counts = [r[1] for r in ws.read("t").groupBy("_metadata.file_path").count().collect()]
     assert len(counts) == 7 and max(counts) - min(counts) <= 1 and sum(counts) == 1003
+
+
+def test_hot_key_is_split_over_write_tasks_but_stays_in_one_bucket(spark):
+    from quarry.plans.layout import Hash
+
+    ws = Workspace(spark, "test_hot_bucket")
+    # key 7 holds a third of the rows
+    df = spark.range(0, 3000, 1, 6).select(F.when(F.col("id") % 3 == 0, F.lit(7)).otherwise(F.col("id")).alias("k"),
+                                            F.col("id").alias("v"))
+    create_table_as(df, ws.table("t"), Hash("k", 8, spread=4))
+    rows = ws.read("t").select("k", F.col("_metadata.file_name").alias("f")).collect()
+
+    def bucket_of(name):
+        return int(name.split("_")[-1].split(".")[0])
+
+    hot_files = {r["f"] for r in rows if r["k"] == 7}
+    assert len({bucket_of(f) for f in hot_files}) == 1 and len(hot_files) > 1
+    per_file = {}
+    for r in rows:
+        per_file.setdefault(r["f"], set()).add(r["k"])
+    keys_bucket = {}
+    for f, ks in per_file.items():
+        for k in ks:
+            keys_bucket.setdefault(k, set()).add(bucket_of(f))
+    assert all(len(b) == 1 for b in keys_bucket.values())
