@@ -140,13 +140,13 @@ class ColumnRule:
 def with_violations(df: DataFrame, rules: Sequence[ColumnRule]) -> DataFrame:
     """Add ``violations``: the broken rules (``<column>_null``, ``<column>_length``) in
     ascending order, empty when the row conforms.  An empty string is not NULL."""
-    rules = []
+    checks = []
     for r in rules:
         c = F.col(r.column)
         if not r.nullable:
-            rules.append((f"{r.column}_null", c.isNull()))
+            checks.append((f"{r.column}_null", c.isNull()))
         if r.max_length is not None:
-            rules.append((f"{r.column}_length", c.isNotNull() & (F.char_length(c) > r.max_length)))
-    rules.sort()
-    found = F.array_compact(F.array(*[F.when(cond, F.lit(name)) for name, cond in rules]))
+            checks.append((f"{r.column}_length", c.isNotNull() & (F.char_length(c) > r.max_length)))
+    checks.sort(key=lambda check: check[0])
+    found = F.array_compact(F.array(*[F.when(cond, F.lit(name)) for name, cond in checks]))
     return df.withColumn("violations", found)
