@@ -103,11 +103,15 @@ def info_points(raw: DataFrame) -> DataFrame:
                          *[F.col(f"_p.{a}").alias(a) for a in INFO_ATTRIBUTES])
 
 
+def dedup_points(points: DataFrame) -> DataFrame:
+    """Per station and snapshot, the point of the latest extraction."""
+    picked = points.groupBy("station_id", "snapshot").agg(F.max(F.struct("extracted", *INFO_ATTRIBUTES)).alias("_p"))
+    return picked.select("station_id", "snapshot", "_p.*")
+
+
 def merge_points(existing: DataFrame, new: DataFrame) -> DataFrame:
     """Union of two point sets keeping, per station and snapshot, the latest extraction."""
-    both = existing.unionByName(new)
-    picked = both.groupBy("station_id", "snapshot").agg(F.max(F.struct("extracted", *INFO_ATTRIBUTES)).alias("_p"))
-    return picked.select("station_id", "snapshot", "_p.*")
+    return dedup_points(existing.unionByName(new))
 
 
 def info_versions(points: DataFrame) -> DataFrame:

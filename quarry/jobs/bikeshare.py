@@ -188,40 +188,74 @@ def station_status_current_upsert_job(spark: SparkSession, data_dir: str) -> Dat
     return ws.read("current_status")
 
 
-def merge_station_history(spark: SparkSession, points_table: str, history_table: str, new_raw: DataFrame) -> None:
+def create_station_history(spark: SparkSession, ws: Workspace, like: DataFrame) -> dict[str, str]:
+    """Empty history tables: append-only observation points, one latest point per station,
+    and the versions themselves."""
+    tables = {"points": ws.table("station_points"), "latest": ws.table("station_latest_point"),
+              "history": ws.table("station_history")}
+    empty = FD.info_points(like).limit(0)
+    empty.write.format("parquet").saveAsTable(tables["points"])
+    empty.write.format("parquet").saveAsTable(tables["latest"])
+    FD.info_versions(empty).write.format("parquet").saveAsTable(tables["history"])
+    return tables
+
+
+def merge_station_history(spark: SparkSession, tables: dict[str, str], new_raw: DataFrame) -> None:
     """Merge newly landed information snapshots into the station history.
 
-    Observation points (one per station and snapshot) are merged first; the
-    versions of the stations in the batch are then recomputed from their points
-    and replace those stations' previous versions.  Merging in any batch split
-    gives the same history.
+    Points are appended.  A station whose new snapshots all come after its
+    latest stored point only extends or closes its open version: its runs are
+    computed from that one latest point plus the new points.  Stations that
+    receive older snapshots, or a repeat poll of their latest one, are
+    recomputed from all their points.  Either way the result equals building
+    the history from every snapshot at once, in any batch split.
     """
     token = uuid.uuid4().hex[:8]
-    new_points = FD.info_points(new_raw)
-    points = FD.merge_points(spark.table(points_table), new_points)
-    staging_p = f"{points_table[:-1]}_staging_{token}`"
-    points.write.format("parquet").saveAsTable(staging_p)
-    swap_tables(spark, points_table, staging_p, f"{points_table[:-1]}_backup_{token}`")
-    touched = new_points.select("station_id").distinct()
-    fresh = FD.info_versions(spark.table(points_table).join(touched, "station_id", "left_semi"))
-    kept = spark.table(history_table).join(touched, "station_id", "left_anti")
-    staging_h = f"{history_table[:-1]}_staging_{token}`"
-    kept.unionByName(fresh).write.format("parquet").saveAsTable(staging_h)
-    swap_tables(spark, history_table, staging_h, f"{history_table[:-1]}_backup_{token}`")
+    new_points = FD.info_points(new_raw).checkpoint(eager=True)
+    latest = spark.table(tables["latest"])
+    first_new = new_points.groupBy("station_id").agg(F.min("snapshot").alias("_first_new"))
+    status = first_new.join(latest.select("station_id", F.col("snapshot").alias("_last")), "station_id", "left")
+    in_order = status.filter(F.col("_last").isNull() | (F.col("_first_new") > F.col("_last"))).select("station_id")
+    reorder = status.filter(F.col("_first_new") <= F.col("_last")).select("station_id")
+
+    new_points.write.insertInto(tables["points"])
+    history = spark.table(tables["history"])
+    # in-order stations: runs over (latest point + new points); the first run continues the open version
+    seeds = latest.join(in_order, "station_id", "left_semi")
+    runs = FD.info_versions(FD.merge_points(seeds, new_points.join(in_order, "station_id", "left_semi")))
+    open_from = history.filter(F.col("valid_to").isNull()).select("station_id", F.col("valid_from").alias("_open_from"))
+    extended = (runs.join(open_from, "station_id", "left")
+                    .join(seeds.select("station_id", F.col("snapshot").alias("_seed")), "station_id", "left")
+                    .withColumn("valid_from", F.when(F.col("valid_from") == F.col("_seed"), F.col("_open_from"))
+                                               .otherwise(F.col("valid_from")))
+                    .drop("_open_from", "_seed"))
+    closed = history.join(in_order, "station_id", "left_semi").filter(F.col("valid_to").isNotNull())
+    # stations with older or repeated snapshots: recompute from all their points
+    recomputed = FD.info_versions(FD.dedup_points(spark.table(tables["points"]).join(reorder, "station_id", "left_semi")))
+    untouched = history.join(first_new.select("station_id"), "station_id", "left_anti")
+    merged = untouched.unionByName(closed).unionByName(extended).unionByName(recomputed)
+    staging = f"{tables['history'][:-1]}_staging_{token}`"
+    merged.write.format("parquet").saveAsTable(staging)
+    swap_tables(spark, tables["history"], staging, f"{tables['history'][:-1]}_backup_{token}`")
+    newest = FD.merge_points(latest, new_points)
+    newest = (newest.groupBy("station_id").agg(F.max(F.struct("snapshot", "extracted", *FD.INFO_ATTRIBUTES)).alias("_l"))
+                    .select("station_id", "_l.*"))
+    staging_l = f"{tables['latest'][:-1]}_staging_{token}`"
+    newest.select(*latest.columns).write.format("parquet").saveAsTable(staging_l)
+    swap_tables(spark, tables["latest"], staging_l, f"{tables['latest'][:-1]}_backup_{token}`")
 
 
 def station_info_validity_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the station attribute history by merging the landed snapshots in two batches
-    (snapshots before and after the median snapshot time)."""
+    """Build the station attribute history by merging the landed snapshots as they would
+    land: the older half, then the newer half."""
     ws = Workspace(spark, "station_history")
     raw = read_table(spark, data_dir, "station_info_raw")
-    empty_points = FD.info_points(raw).limit(0)
-    empty_points.write.format("parquet").saveAsTable(ws.table("station_points"))
-    FD.info_versions(empty_points).write.format("parquet").saveAsTable(ws.table("station_history"))
+    tables = create_station_history(spark, ws, raw)
     cut = raw.agg(F.percentile_approx("last_updated_other", 0.5)).scalar()
-    for batch in (raw.filter(F.col("last_updated_other") > cut), raw.filter(F.col("last_updated_other") <= cut)):
-        merge_station_history(spark, ws.table("station_points"), ws.table("station_history"), batch)
-    return ws.read("station_history")
+    older, newer = raw.filter(F.col("last_updated_other") <= cut), raw.filter(F.col("last_updated_other") > cut)
+    for batch in (older, newer):
+        merge_station_history(spark, tables, batch)
+    return spark.table(tables["history"])
 
 
 def station_external_ctas_load_job(spark: SparkSession, data_dir: str) -> DataFrame:

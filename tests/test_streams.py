@@ -83,3 +83,15 @@ def test_csv_stream_loads_each_valid_line_once_across_restarts(spark):
     assert got == Counter({("exports/a.csv.gz", 2): 1, ("exports/a.csv.gz", 4): 1, ("exports/b.csv.gz", 2): 1})
     quarantine = quarantined_lines(spark, ws.path("tables/trip_lines")).collect()
     assert sorted((r["file_name"], r["line_number"]) for r in quarantine) == [("exports/a.csv.gz", 3), ("exports/b.csv.gz", 3)]
+
+
+def test_station_history_merges_in_any_batch_split(spark, tiny):
+    raw = read_table(spark, tiny, "station_info_raw")
+    snaps = sorted(r[0] for r in raw.select("last_updated_other").distinct().collect())
+    thirds = [snaps[: len(snaps) // 3], snaps[len(snaps) // 3: 2 * len(snaps) // 3], snaps[2 * len(snaps) // 3:]]
+    ws = Workspace(spark, "test_history_split")
+    tables = bikeshare.create_station_history(spark, ws, raw)
+    # newest third first, then the oldest, then the middle, then the newest again (a replay)
+    for part in (thirds[2], thirds[0], thirds[1], thirds[2]):
+        bikeshare.merge_station_history(spark, tables, raw.filter(F.col("last_updated_other").isin(part)))
+    assert diff(spark.table(tables["history"]), tiny, bikeshare.STATION_VALIDITY_SQL) is None
