@@ -15,6 +15,7 @@ Layouts:
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,12 +29,13 @@ LAYOUT_PROPERTY = "quarry.layout"
 
 @dataclass(frozen=True)
 class Hash:
-    """Bucketed on ``key``.  ``spread`` > 1 splits each bucket over that many write tasks
-    (and files), so a key holding a large share of the rows is not written by one task."""
+    """Bucketed on ``key``.  Each bucket is written by as many tasks as it needs to keep
+    every task near ``rows_per_task`` rows, so a key holding a large share of the rows
+    is split over several tasks (and files) instead of overloading one."""
     key: str
     buckets: int
     sort_by: tuple[str, ...] = ()
-    spread: int = 1
+    rows_per_task: int = 4_000_000
 
 
 @dataclass(frozen=True)
@@ -66,19 +68,25 @@ def _spread_evenly(df: DataFrame, outputs: int) -> DataFrame:
 
 
 def _bucket_tasks(df: DataFrame, layout: Hash) -> DataFrame:
-    """Give each write task the rows of exactly one bucket (one file per bucket and task).
+    """Give each write task the rows of exactly one bucket, with as many tasks per bucket
+    as its size needs.
 
     The bucket of a row is ``pmod(hash(key), buckets)``, the number Spark's
-    bucketed writer assigns.  With ``spread`` k, a deterministic hash of the
-    whole row picks one of k tasks per bucket.
+    bucketed writer assigns.  Rows per bucket are counted first (one small
+    aggregate over the key column, ``buckets`` rows to the driver); a bucket of
+    n rows gets ceil(n / rows_per_task) tasks, and a deterministic hash of the
+    whole row picks one of them.
     """
-    if layout.spread <= 1:
-        return df.repartition(layout.buckets, layout.key)
     bucket = F.pmod(F.hash(F.col(layout.key)), F.lit(layout.buckets))
-    salt = F.pmod(F.hash(*[F.col(c) for c in df.columns]), F.lit(layout.spread))
-    slot = (bucket * layout.spread + salt).cast("int")
-    return (df.withColumn("_task", slot).repartitionById(layout.buckets * layout.spread, "_task")
-              .drop("_task"))
+    sizes = {r["b"]: r["n"] for r in df.groupBy(bucket.alias("b")).agg(F.count(F.lit(1)).alias("n")).collect()}
+    tasks = [max(1, math.ceil(sizes.get(b, 0) / layout.rows_per_task)) for b in range(layout.buckets)]
+    if max(tasks) == 1:
+        return df.repartition(layout.buckets, layout.key)
+    offsets = [sum(tasks[:b]) for b in range(layout.buckets)]
+    spread = F.element_at(F.array(*[F.lit(t) for t in tasks]), bucket + 1)
+    first = F.element_at(F.array(*[F.lit(o) for o in offsets]), bucket + 1)
+    slot = (first + F.pmod(F.hash(*[F.col(c) for c in df.columns]), spread)).cast("int")
+    return df.withColumn("_task", slot).repartitionById(sum(tasks), "_task").drop("_task")
 
 
 def range_sorted(df: DataFrame, by: list[str], partitions: int) -> DataFrame:

@@ -149,7 +149,7 @@ def test_hot_key_is_split_over_write_tasks_but_stays_in_one_bucket(spark):
     # key 7 holds a third of the rows
     df = spark.range(0, 3000, 1, 6).select(F.when(F.col("id") % 3 == 0, F.lit(7)).otherwise(F.col("id")).alias("k"),
                                             F.col("id").alias("v"))
-    create_table_as(df, ws.table("t"), Hash("k", 8, spread=4))
+    create_table_as(df, ws.table("t"), Hash("k", 8, rows_per_task=300))
     rows = ws.read("t").select("k", F.col("_metadata.file_name").alias("f")).collect()
 
     def bucket_of(name):
