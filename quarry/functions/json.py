@@ -35,3 +35,11 @@ def is_valid(text: Column | str) -> Column:
     """True when the text is valid JSON, false when it is not, NULL for NULL text."""
     t = F.col(text) if isinstance(text, str) else text
     return F.when(t.isNotNull(), parse(t).isNotNull())
+
+
+def fragment(variant: Column, path: str) -> Column:
+    """The object or array at ``path`` as JSON text; NULL when missing or a scalar."""
+    node = F.try_variant_get(variant, path, "variant")
+    kind = F.schema_of_variant(node)
+    is_container = kind.startswith("OBJECT") | kind.startswith("ARRAY")
+    return F.when(is_container, F.to_json(node))

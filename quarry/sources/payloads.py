@@ -52,3 +52,10 @@ def decode_payloads(df: DataFrame, column: str, fields: dict[str, str], keep: tu
     out += [J.scalar_text(F.col("_doc"), path).alias(name) for name, path in fields.items()]
     out += [(F.col("payload_text").isNotNull() & F.col("_doc").isNotNull()).alias("is_valid")]
     return staged.select(*out)
+
+
+def read_response_files(spark, path: str) -> DataFrame:
+    """Read landed API response files (one JSON document per file, pretty-printed or not)
+    as (fetched_file, payload) rows, ready for ``rate_rows``."""
+    docs = spark.read.text(path, wholetext=True)
+    return docs.select(F.col("_metadata.file_path").alias("fetched_file"), F.col("value").alias("payload"))

@@ -118,3 +118,23 @@ def test_rate_payloads_round_half_up_and_skip_failures(spark):
 def test_base64_decoding_flags_bad_input(spark):
     df = spark.createDataFrame([("eyJhIjoxfQ==",), ("!!x",), ("/w==",), (None,)], "e string")
     assert [r[0] for r in df.select(decode_base64_text(F.col("e"))).collect()] == ['{"a":1}', None, None, None]
+
+
+def test_json_fragment_returns_containers_only(spark):
+    df = spark.createDataFrame([('{"a":{"b":1},"c":[1,2],"d":3}',), ("oops",)], "t string").withColumn("v", J.parse("t"))
+    rows = df.select(J.fragment(F.col("v"), "$.a").alias("a"), J.fragment(F.col("v"), "$.c").alias("c"),
+                     J.fragment(F.col("v"), "$.d").alias("d")).collect()
+    assert (rows[0]["a"], rows[0]["c"], rows[0]["d"]) == ('{"b":1}', "[1,2]", None)
+    assert (rows[1]["a"], rows[1]["c"]) == (None, None)
+
+
+def test_landed_response_files_parse_into_rates(spark):
+    from quarry.sources.payloads import read_response_files
+
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    with open(os.path.join(folder, "r1.json"), "w") as fh:
+        fh.write('{\n "base": "EUR",\n "date": "2024-01-02",\n "rates": {\n  "USD": 1.1,\n  "EUR": 1\n }\n}\n')
+    with open(os.path.join(folder, "r2.json"), "w") as fh:
+        fh.write('{"success": false, "error": {"code": 429}}')
+    got = {r["currencyTo"]: r["rate"] for r in rate_rows(read_response_files(spark, folder)).collect()}
+    assert got == {"USD": decimal.Decimal("1.10000"), "EUR": decimal.Decimal("1.00000")}
