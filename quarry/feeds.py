@@ -117,3 +117,19 @@ def merge_points(existing: DataFrame, new: DataFrame) -> DataFrame:
 def info_versions(points: DataFrame) -> DataFrame:
     """Station attribute versions with validity bounds from the observation points."""
     return version_runs(points, "station_id", "snapshot", INFO_ATTRIBUTES)
+
+
+# A station report older than this, relative to its snapshot, counts as stale.
+STALE_AFTER_SECONDS = 3600
+
+
+def status_freshness(status: DataFrame) -> DataFrame:
+    """Per station and day of the deduplicated polls: snapshots, snapshots with a report time,
+    mean and largest lag (snapshot time minus the station's last report, in seconds) and
+    snapshots whose report lags more than an hour."""
+    lag = F.timestamp_diff("SECOND", F.col("DT_lastreported"), F.col("DT_apitimestamp"))
+    return (status.withColumn("_lag", lag)
+                  .groupBy(F.col("LB_station_id").alias("station_id"), F.to_date("DT_apitimestamp").alias("day"))
+                  .agg(F.count(F.lit(1)).alias("snapshots"), F.count("_lag").alias("reported"),
+                       F.avg("_lag").alias("avg_lag_seconds"), F.max("_lag").alias("max_lag_seconds"),
+                       F.count_if(F.col("_lag") > STALE_AFTER_SECONDS).alias("stale_snapshots")))

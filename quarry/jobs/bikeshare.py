@@ -64,6 +64,15 @@ SELECT LB_station_id AS station_id, CAST(DT_apitimestamp AS DATE) AS day, count(
 FROM s GROUP BY 1, 2
 """
 
+STATION_FRESHNESS_SQL = f"""
+WITH s AS ({STATION_STATUS_SQL}),
+l AS (SELECT *, date_diff('second', DT_lastreported, DT_apitimestamp) AS lag FROM s)
+SELECT LB_station_id AS station_id, CAST(DT_apitimestamp AS DATE) AS day, count(*) AS snapshots,
+       count(lag) AS reported, avg(lag) AS avg_lag_seconds, max(lag) AS max_lag_seconds,
+       count(*) FILTER (WHERE lag > 3600) AS stale_snapshots
+FROM l GROUP BY 1, 2
+"""
+
 STATION_MISSING_SQL = f"""
 WITH newest AS (SELECT max(last_updated_other) AS m FROM station_info_raw),
 present AS (SELECT DISTINCT station_id FROM station_info_raw WHERE last_updated_other = (SELECT m FROM newest)),
@@ -156,6 +165,12 @@ def station_daily_occupancy_job(spark: SparkSession, data_dir: str) -> DataFrame
     return FD.daily_occupancy(FD.station_status(FD.normalize_station_status(raw)))
 
 
+def station_status_freshness_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How stale each station's reports are per day, from the deduplicated status polls."""
+    raw = read_table(spark, data_dir, "station_status_raw")
+    return FD.status_freshness(FD.station_status(FD.normalize_station_status(raw)))
+
+
 def station_missing_from_latest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return FD.missing_from_latest(read_table(spark, data_dir, "station_info_raw"))
 

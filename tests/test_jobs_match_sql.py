@@ -64,6 +64,7 @@ CASES = [
     (rates.rate_gap_report_job, rates.RATE_GAP_SQL),
     (trip_reports.medallion_shift_drivers_job, trip_reports.SHIFT_DRIVERS_SQL),
     (loads.load_duration_report_job, loads.LOAD_DURATION_SQL),
+    (bikeshare.station_status_freshness_job, bikeshare.STATION_FRESHNESS_SQL),
 ]
 
 
