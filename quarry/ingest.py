@@ -72,20 +72,6 @@ def read_checked_lines(spark: SparkSession, root: str, fields: Sequence[Field],
     return checked_lines(numbered_text(raw, root), fields, sep, skip_header)
 
 
-def split_checked(checked: DataFrame, fields: Sequence[Field]) -> tuple[DataFrame, DataFrame]:
-    """(valid typed rows with file_name and line_number, rejected lines with reasons)."""
-    ok = F.size("violations") == 0
-    good = checked.filter(ok).select(*[f.name for f in fields], "file_name", "line_number")
-    bad = checked.filter(~ok).select("file_name", "line_number", F.col("_line").alias("line"), "violations")
-    return good, bad
-
-
-def reject_counts(checked: DataFrame) -> DataFrame:
-    """One row: good_rows and rejected_rows of the checked lines."""
-    return checked.agg(F.count_if(F.size("violations") == 0).alias("good_rows"),
-                       F.count_if(F.size("violations") > 0).alias("rejected_rows"))
-
-
 class LoadRefused(RuntimeError):
     """Raised when a load has more rejected lines than allowed; nothing is written."""
 

@@ -35,7 +35,7 @@ t AS (SELECT CAST(try_strptime(CAST(date_id AS VARCHAR), '%Y%m%d') AS DATE) AS d
       FROM taxi_trip WHERE total_amount IS NOT NULL)
 SELECT strftime(t.d, '%Y-%m') AS year_month, r."currencyTo" AS currency, count(*) AS trip_count,
        CAST(round(sum(t.total_amount * r.rate), 2) AS DECIMAL(38,2)) AS converted_total
-FROM t JOIN r ON t.d = CAST(r.date AS DATE)
+FROM t JOIN r ON t.d = CAST(r.date AS DATE) AND r."currencyFrom" = 'EUR'
 GROUP BY 1, 2
 """
 

@@ -51,7 +51,11 @@ def rate_day(date_col) -> F.Column:
     return F.date_from_unix_date((F.unix_seconds(date_col) / 86400).cast("int"))
 
 
-def revenue_in_currencies(trips: DataFrame, rates: DataFrame) -> DataFrame:
+# Currency that trip amounts are recorded in; only rates from it are used for conversion.
+TRIP_CURRENCY = "EUR"
+
+
+def revenue_in_currencies(trips: DataFrame, rates: DataFrame, base: str = TRIP_CURRENCY) -> DataFrame:
     """Monthly trip revenue converted with each trip day's rate, per target currency.
 
     Trips are first reduced to one row per day (count and exact sum of
@@ -62,7 +66,8 @@ def revenue_in_currencies(trips: DataFrame, rates: DataFrame) -> DataFrame:
     daily = (trips.filter(F.col("total_amount").isNotNull())
                   .groupBy(yyyymmdd_to_date("date_id").alias("day"))
                   .agg(F.count(F.lit(1)).alias("trips"), F.sum("total_amount").alias("total")))
-    day_rates = rates.select(rate_day(F.col("date")).alias("day"), F.col("currencyTo").alias("currency"), "rate")
+    day_rates = (rates.filter(F.col("currencyFrom") == base)
+                      .select(rate_day(F.col("date")).alias("day"), F.col("currencyTo").alias("currency"), "rate"))
     converted = daily.join(day_rates, "day").select(
         year_month("day").alias("year_month"), "currency", "trips",
         (F.col("total").cast("decimal(20,4)") * F.col("rate").cast("decimal(17,5)")).alias("amount"))
