@@ -161,6 +161,7 @@ def station_status_feed_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def station_daily_occupancy_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How full each station was per day across the deduplicated status snapshots."""
     raw = read_table(spark, data_dir, "station_status_raw")
     return FD.daily_occupancy(FD.station_status(FD.normalize_station_status(raw)))
 
@@ -172,6 +173,7 @@ def station_status_freshness_job(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def station_missing_from_latest_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stations absent from the newest information snapshot, with when and how they were last seen."""
     return FD.missing_from_latest(read_table(spark, data_dir, "station_info_raw"))
 
 

@@ -122,11 +122,13 @@ def date_dimension_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def calendar_attributes_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The taxi star schema's date dimension over the trips' date span."""
     start, end = D.date_bounds(read_table(spark, data_dir, "taxi_trip"))
     return D.calendar_attributes(spark, start, end)
 
 
 def fiscal_attributes_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sales schema's date dimension over the trips' date span, fiscal year starting in July."""
     start, end = D.date_bounds(read_table(spark, data_dir, "taxi_trip"))
     return D.fiscal_attributes(spark, start, end, first_month=7)
 

@@ -69,16 +69,19 @@ def load_duration_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Files and whole gigabytes read per trip load command, largest loads first."""
     return A.load_summary(read_table(spark, data_dir, "load_request"), read_table(spark, data_dir, "load_work"),
                           TRIP_LOAD_LABELS)
 
 
 def load_detail_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The distinct per-file work of the compressed-trips load, in start-time order."""
     return A.load_detail(read_table(spark, data_dir, "load_request"), read_table(spark, data_dir, "load_work"),
                          COMPRESSED_TRIPS_LABEL)
 
 
 def load_failure_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requests, work rows, files and bytes per request status and label, to find failed or stuck loads."""
     return A.load_failures(read_table(spark, data_dir, "load_request"), read_table(spark, data_dir, "load_work"))
 
 

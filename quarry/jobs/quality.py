@@ -157,6 +157,7 @@ def contact_quality_sample_then_full_job(spark: SparkSession, data_dir: str) ->
 
 
 def trip_quality_suite_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the trip suite (completeness and lengths, allowing a share of failures) and overwrite the results table."""
     ws = Workspace(spark, "trip_quality")
     trips = read_table(spark, data_dir, "taxi_trip")
     return _overwrite_results(Q.quality_report(Q.validate(trips, TRIP_SUITE)), ws)
@@ -171,6 +172,7 @@ def flatten_validation_results_job(spark: SparkSession, data_dir: str) -> DataFr
 
 
 def emails_per_segment_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Contact rows, present e-mails and distinct contacts per customer segment."""
     return (_contacts(spark, data_dir).groupBy(fold("segment").alias("segment"))
             .agg(F.count(F.lit(1)).alias("row_count"), F.count("user_contact_email").alias("email_count"),
                  F.count_distinct("contact_id").alias("distinct_contacts")))

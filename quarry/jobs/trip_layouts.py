@@ -167,14 +167,17 @@ def trip_join_mixed_key_types_job(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def distribution_sizes_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips per distribution 0-59 under medallion_id, empty distributions included."""
     return P.distribution_sizes(_trips(spark, data_dir), "medallion_id", DISTRIBUTIONS)
 
 
 def table_skew_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How unevenly the trips would spread over 60 distributions under each candidate key."""
     return P.skew_report(_trips(spark, data_dir), SKEW_CANDIDATES, DISTRIBUTIONS)
 
 
 def distribution_key_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct values, NULL share and dominant value of each candidate distribution key."""
     return P.key_profile(_trips(spark, data_dir), PROFILE_CANDIDATES)
 
 

@@ -212,28 +212,34 @@ def trip_join_replicated_calendar_job(spark: SparkSession, data_dir: str) -> Dat
 
 
 def trip_star_join_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly trips, revenue, medallions and drivers per pickup state through every dimension."""
     return R.star_report(_trips(spark, data_dir), read_table(spark, data_dir, "trip_geography"),
                          read_table(spark, data_dir, "medallion"), read_table(spark, data_dir, "hackney_license"),
                          _calendar(spark))
 
 
 def trip_payment_pivot_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each medallion's trips by payment kind, card tips, largest cash fare and truncated average passengers."""
     return R.payment_pivot(_trips(spark, data_dir))
 
 
 def trip_composite_key_join_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Card and cash totals per driver shift, for shifts with both kinds of payment."""
     return R.card_cash_by_shift(_trips(spark, data_dir))
 
 
 def trip_daily_zone_revenue_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips, fares, tips, revenue and mean distance per day and pickup zone."""
     return R.daily_zone_revenue(_trips(spark, data_dir))
 
 
 def medallion_monthly_activity_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each medallion's monthly trips, revenue and drivers, ranked within the month by trips."""
     return R.medallion_monthly_activity(_trips(spark, data_dir))
 
 
 def trip_orphan_keys_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """NULL and unmatched foreign keys of the trips against their dimensions."""
     return R.orphan_keys(_trips(spark, data_dir), read_table(spark, data_dir, "trip_geography"),
                          read_table(spark, data_dir, "medallion"), read_table(spark, data_dir, "hackney_license"))
 
