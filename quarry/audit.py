@@ -56,11 +56,12 @@ def load_failures(requests: DataFrame, work: DataFrame) -> DataFrame:
 
 
 def labelled_load(spark: SparkSession, files: Sequence[str], table: str, label: str, audit_table: str) -> None:
-    """Append the rows of landed Parquet files to ``table``, each carrying ``label`` and its
-    source file, and append (label, source_file, rows) to the audit table."""
+    """Append the rows of landed Parquet files to ``table`` (partitioned by its last column,
+    the label), each carrying its source file and ``label``, and append
+    (label, source_file, rows) to the audit table, counted from the label's partition."""
     rows = (spark.read.parquet(*files)
-                 .withColumn("load_label", F.lit(label))
-                 .withColumn("source_file", F.col("_metadata.file_path")))
+                 .withColumn("source_file", F.col("_metadata.file_path"))
+                 .withColumn("load_label", F.lit(label)))
     append_by_position(rows, table)
     loaded = spark.table(table).filter(F.col("load_label") == label)
     audit = loaded.groupBy("load_label", "source_file").agg(F.count(F.lit(1)).alias("row_count"))

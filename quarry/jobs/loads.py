@@ -179,8 +179,9 @@ def load_audit_by_label(spark: SparkSession, loads: Sequence[tuple[str, Sequence
     ws = Workspace(spark, "labelled_loads")
     first_files = loads[0][1]
     sample = spark.read.parquet(*first_files)
-    (sample.limit(0).withColumn("load_label", F.lit("")).withColumn("source_file", F.lit(""))
-           .write.format("parquet").saveAsTable(ws.table("status_loaded")))
+    # partitioned by label, so each load's audit reads only its own rows
+    (sample.limit(0).withColumn("source_file", F.lit("")).withColumn("load_label", F.lit(""))
+           .write.partitionBy("load_label").format("parquet").saveAsTable(ws.table("status_loaded")))
     spark.sql(f"CREATE TABLE {ws.table('load_audit')} (load_label string, source_file string, row_count bigint) USING parquet")
     for label, files in loads:
         A.labelled_load(spark, files, ws.table("status_loaded"), label, ws.table("load_audit"))
