@@ -161,7 +161,8 @@ def _weekday_view_sql(view: str, calendar: str, trips: str) -> str:
         CREATE OR REPLACE VIEW {view} AS
         SELECT c.Day AS day_of_week, element_at(array({names}), c.Day + 1) AS day_name,
                t.passenger_count, count(*) AS trip_count
-        FROM {trips} t JOIN {calendar} c ON t.date_id = c.DateKey
+        FROM {trips} t, {calendar} c
+        WHERE t.date_id = c.DateKey
         GROUP BY c.Day, t.passenger_count
     """
 
