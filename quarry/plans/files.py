@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.session import ship_quarry
+
 ROW_GROUP_SCHEMA = ("file_path string, row_group int, num_rows bigint, uncompressed_bytes bigint, "
                     "compressed_bytes bigint, codec string, column_count int")
 
@@ -45,6 +47,7 @@ def row_groups(spark: SparkSession, files: list[str]) -> DataFrame:
     """One row per Parquet row group of the given files; footers are read in parallel."""
     if not files:
         return spark.createDataFrame([], ROW_GROUP_SCHEMA)
+    ship_quarry(spark)  # the footer reader runs in executor Python
     paths = spark.createDataFrame([(f,) for f in files], "file_path string")
     paths = paths.repartition(max(1, min(len(files), 512)))
     return paths.mapInPandas(_read_footers, ROW_GROUP_SCHEMA)

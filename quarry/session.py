@@ -46,3 +46,45 @@ def builder_with(settings: dict[str, str], app_name: str = "quarry") -> SparkSes
     for k, v in settings.items():
         b = b.config(k, v)
     return b
+
+
+_SHIPPED: dict[int, set[str]] = {}
+
+
+def ship_packages(spark: SparkSession, *package_dirs: str) -> None:
+    """Make Python packages importable on the executors by zipping each package folder and
+    registering it with ``SparkContext.addPyFile`` (once per context and package).
+
+    Needed when the code runs from a source checkout rather than an installed
+    package and a job runs Python on executors (footer reads, grouped pandas
+    functions).  The zip is written next to the driver and served by Spark.
+    """
+    import os
+    import tempfile
+    import zipfile
+
+    sc = spark.sparkContext
+    done = _SHIPPED.setdefault(id(sc), set())
+    for folder in package_dirs:
+        folder = os.path.abspath(folder)
+        if folder in done:
+            continue
+        name = os.path.basename(folder.rstrip("/"))
+        target = os.path.join(tempfile.mkdtemp(prefix=f"{name}-code-"), f"{name}.zip")
+        with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
+            for root, _, files in os.walk(folder):
+                if "__pycache__" in root:
+                    continue
+                for f in files:
+                    if f.endswith(".py"):
+                        path = os.path.join(root, f)
+                        zf.write(path, os.path.relpath(path, os.path.dirname(folder)))
+        sc.addPyFile(target)
+        done.add(folder)
+
+
+def ship_quarry(spark: SparkSession) -> None:
+    """Ship this library's own package to the executors (see ``ship_packages``)."""
+    import os
+
+    ship_packages(spark, os.path.dirname(os.path.abspath(__file__)))
