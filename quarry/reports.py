@@ -123,11 +123,16 @@ def star_report(trips: DataFrame, zones: DataFrame, medallions: DataFrame, drive
     joined = (trips.join(z, trips["pickup_geography_id"] == z["geography_id"])
                    .join(m, "medallion_id").join(h, "hackney_license_id")
                    .join(c, trips["date_id"] == c["DateKey"]))
-    return (joined.groupBy(F.upper(F.rtrim("state")).alias("state"), "Year", "MonthKey")
-                  .agg(F.count(F.lit(1)).alias("trip_count"),
-                       F.sum("total_amount").alias("total_amount_sum"),
-                       F.count_distinct("medallion_id").alias("medallions"),
-                       F.count_distinct("hackney_license_id").alias("drivers")))
+    # One row per (state, month, medallion, driver) first: the two distinct counts then
+    # expand that small set instead of every trip.
+    keys = [F.upper(F.rtrim("state")).alias("state"), "Year", "MonthKey"]
+    pairs = (joined.groupBy(*keys, "medallion_id", "hackney_license_id")
+                   .agg(F.count(F.lit(1)).alias("_n"), F.sum("total_amount").alias("_total")))
+    return (pairs.groupBy("state", "Year", "MonthKey")
+                 .agg(F.sum("_n").cast("bigint").alias("trip_count"),
+                      F.sum("_total").cast("decimal(29,4)").alias("total_amount_sum"),
+                      F.count_distinct("medallion_id").alias("medallions"),
+                      F.count_distinct("hackney_license_id").alias("drivers")))
 
 
 def orphan_keys(trips: DataFrame, zones: DataFrame, medallions: DataFrame, drivers: DataFrame) -> DataFrame:
