@@ -188,7 +188,6 @@ def merge_current_status(spark: SparkSession, table: str, new_rows: DataFrame) -
     merged = FD.latest_per_station(spark.table(table).unionByName(new_rows.select(*FD.STATUS_COLUMNS)))
     merged.write.format("parquet").saveAsTable(staging)
     swap_tables(spark, table, staging, backup)
-    spark.sql(f"DROP TABLE IF EXISTS {backup}")
 
 
 def station_status_current_upsert_job(spark: SparkSession, data_dir: str) -> DataFrame:

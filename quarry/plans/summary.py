@@ -17,14 +17,13 @@ def materialize(df: DataFrame, table: str, layout) -> str:
 def refresh(spark: SparkSession, table: str, definition: DataFrame, layout) -> None:
     """Rebuild the summary into a staging table and swap it in.
 
-    The previous summary is kept under a backup name until the swap succeeds
-    and dropped afterwards; a failed rebuild leaves the live summary untouched.
+    The previous summary is kept under a backup name (for recovery; operators
+    drop old backups); a failed rebuild leaves the live summary untouched.
     """
     token = uuid.uuid4().hex[:8]
     staging, backup = f"{table[:-1]}_staging_{token}`", f"{table[:-1]}_backup_{token}`"
     create_table_as(definition, staging, layout)
     swap_tables(spark, table, staging, backup)
-    spark.sql(f"DROP TABLE IF EXISTS {backup}")
 
 
 def refresh_additive(spark: SparkSession, table: str, delta: DataFrame, keys: list[str], measures: list[str],

@@ -35,7 +35,8 @@ def merge_rates(spark: SparkSession, table: str, candidates: DataFrame) -> None:
     """Merge candidate rates into the history table by day and currency pair.
 
     The merged table is built in staging and swapped in, so a failed merge
-    leaves the history unchanged; replaying a batch changes nothing.
+    leaves the history unchanged; replaying a batch changes nothing.  The
+    previous version stays under a backup name.
     """
     token = uuid.uuid4().hex[:8]
     staging, backup = f"{table[:-1]}_staging_{token}`", f"{table[:-1]}_backup_{token}`"
@@ -43,7 +44,6 @@ def merge_rates(spark: SparkSession, table: str, candidates: DataFrame) -> None:
     merged = keep_latest(current.unionByName(candidates.select(*RATE_KEY, "rate", "fetched_at")))
     merged.write.format("parquet").saveAsTable(staging)
     swap_tables(spark, table, staging, backup)
-    spark.sql(f"DROP TABLE IF EXISTS {backup}")
 
 
 def rate_day(date_col) -> F.Column:
