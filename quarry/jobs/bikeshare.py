@@ -198,9 +198,9 @@ def station_status_current_upsert_job(spark: SparkSession, data_dir: str) -> Dat
     feed = feed.checkpoint(eager=True)
     spark.createDataFrame([], feed.schema).write.format("parquet").saveAsTable(ws.table("current_status"))
     cut = feed.agg(F.percentile_approx("DT_apitimestamp", 0.5)).scalar()
-    for batch in (feed.filter(F.col("DT_apitimestamp") >= cut), feed.filter(~(F.col("DT_apitimestamp") >= cut) | F.col("DT_apitimestamp").isNull())):
+    newer = F.coalesce(F.col("DT_apitimestamp") >= cut, F.lit(False))
+    for batch in (feed.filter(newer), feed.filter(~newer), feed.filter(newer)):
         merge_current_status(spark, ws.table("current_status"), batch)
-    merge_current_status(spark, ws.table("current_status"), feed.filter(F.col("DT_apitimestamp") >= cut))
     return ws.read("current_status")
 
 
@@ -247,7 +247,8 @@ def merge_station_history(spark: SparkSession, tables: dict[str, str], new_raw:
                     .drop("_open_from", "_seed"))
     closed = history.join(in_order, "station_id", "left_semi").filter(F.col("valid_to").isNotNull())
     # stations with older or repeated snapshots: recompute from all their points
-    recomputed = FD.info_versions(FD.dedup_points(spark.table(tables["points"]).join(reorder, "station_id", "left_semi")))
+    reordered_points = spark.table(tables["points"]).join(reorder, "station_id", "left_semi")
+    recomputed = FD.info_versions(FD.dedup_points(reordered_points))
     untouched = history.join(first_new.select("station_id"), "station_id", "left_anti")
     merged = untouched.unionByName(closed).unionByName(extended).unionByName(recomputed)
     staging = f"{tables['history'][:-1]}_staging_{token}`"
