@@ -12,6 +12,7 @@ from quarry.compare import diff
 from quarry.jobs import bikeshare, rates, streams
 from quarry.jobs.streams import ZONE_HOURLY_SQL
 from quarry.streaming.trip_csv import quarantined_lines
+from quarry.streaming.zone_hourly import fold_partials
 from quarry.tables import read_table
 from quarry.workspace import Workspace
 
@@ -32,6 +33,7 @@ def test_zone_hourly_stream_counts_every_row_once_across_restarts(spark, tiny):
     _land_parquet_parts(trips.filter(F.col("date_id") >= 20240101), folder + "/a", 3)
     ws = Workspace(spark, "test_hourly")
     streams.trip_zone_hourly_stream(spark, folder, pattern="*.parquet", ws=ws)
+    assert fold_partials(spark, ws.path("tables/hourly")) >= 0
     # older trips arrive late, after a restart, and a replay of the first run changes nothing
     _land_parquet_parts(trips.filter(F.col("date_id") < 20240101), folder + "/b", 2)
     streams.trip_zone_hourly_stream(spark, folder, pattern="*.parquet", ws=ws)
