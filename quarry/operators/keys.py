@@ -17,12 +17,20 @@ from pyspark.sql import functions as F
 from quarry.workspace import shared_root
 
 
-def with_row_index(df: DataFrame, name: str = "row_index") -> DataFrame:
-    """Add a 0-based index that follows partition order, then row order within partitions."""
-    shared_root(df.sparkSession)
-    marked = (df.withColumn("_part", F.spark_partition_id())
-                .withColumn("_mono", F.monotonically_increasing_id())
-                .checkpoint(eager=True))
+def with_row_index(df: DataFrame, name: str = "row_index", stable: bool = True) -> DataFrame:
+    """Add a 0-based index that follows partition order, then row order within partitions.
+
+    ``stable=True`` checkpoints the input first, so the counts and the numbered
+    rows come from the same materialized partitions and the index is exactly
+    0..n-1 whatever the input.  ``stable=False`` skips that copy: the counts
+    come from a separate pass that reads no columns, which matches the numbering
+    pass when the input is a deterministic scan (the index then stays dense; for
+    other inputs every row still gets one index, but gaps or repeats may occur).
+    """
+    marked = df.withColumn("_part", F.spark_partition_id()).withColumn("_mono", F.monotonically_increasing_id())
+    if stable:
+        shared_root(df.sparkSession)
+        marked = marked.checkpoint(eager=True)
     counts = marked.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_part", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset"))

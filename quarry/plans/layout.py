@@ -62,7 +62,9 @@ class Heap:
 
 
 def _spread_evenly(df: DataFrame, outputs: int) -> DataFrame:
-    indexed = with_row_index(df, "_slot_index")
+    """Slot i mod ``outputs`` for the i-th row; rows are numbered without copying the input
+    (balance, not correctness, depends on the numbering)."""
+    indexed = with_row_index(df, "_slot_index", stable=False)
     slotted = indexed.withColumn("_slot", F.pmod(F.col("_slot_index"), F.lit(outputs)).cast("int"))
     return slotted.repartitionById(outputs, "_slot").drop("_slot_index", "_slot")
 

@@ -92,3 +92,11 @@ def test_distinct_estimates_within_five_percent(spark):
     got = {r["candidate"]: r for r in distinct_estimates(df, ["a", "b"]).collect()}
     assert abs(got["a"]["distinct_estimate"] - 7000) <= 350
     assert got["b"]["null_rows"] == 20000 and got["b"]["distinct_estimate"] == 0
+
+
+def test_row_index_without_checkpoint_on_a_scan(spark, tiny):
+    from quarry.tables import read_table
+
+    df = read_table(spark, tiny, "taxi_trip")
+    idx = [r["i"] for r in with_row_index(df, "i", stable=False).select("i").collect()]
+    assert sorted(idx) == list(range(df.count()))
