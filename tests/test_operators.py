@@ -64,10 +64,25 @@ def test_pair_counts_equal_brute_force_join(spark):
 
 
 def test_broadcast_if_small_checks_the_row_bound(spark):
-    small = spark.range(5)
-    assert "broadcast" in broadcast_if_small(small, max_rows=5)._jdf.queryExecution().analyzed().toString().lower() \
-        or broadcast_if_small(small, max_rows=5) is not small
-    assert broadcast_if_small(small, max_rows=4) is small
+    import contextlib
+    import io
+
+    def plan(df):
+        out = io.StringIO()
+        with contextlib.redirect_stdout(out):
+            df.explain()
+        return out.getvalue()
+
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        big = spark.range(0, 100000, 1, 4)
+        small = spark.range(5)
+        assert "BroadcastHashJoin" in plan(big.join(broadcast_if_small(small, max_rows=5), "id"))
+        assert broadcast_if_small(small, max_rows=4) is small
+        assert "BroadcastHashJoin" not in plan(big.join(broadcast_if_small(small, max_rows=4), "id"))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
 
 
 def test_version_runs_merge_equal_consecutive_snapshots(spark):
