@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import os
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 
 # The 23 columns of the taxi trip fact, in table order.
@@ -20,4 +23,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def table_path(data_dir: str, name: str) -> str:
-    return f"{data_dir.rstrip('/')}/{name}.parquet"
+    """Absolute location of a landed table, for registering catalog tables over it."""
+    base = data_dir.rstrip("/")
+    if not re.match(r"^[A-Za-z][A-Za-z0-9+.-]*:", base):
+        base = os.path.abspath(base)
+    return f"{base}/{name}.parquet"
