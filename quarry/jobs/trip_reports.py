@@ -266,10 +266,18 @@ def taxi_trip_dedup_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trip_default_key_union_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Union the trips with a copy keyed by the default medallion 999, removing duplicate rows."""
+    """Union the trips with a copy keyed by the default medallion 999, removing duplicate rows.
+
+    Both versions of each row come from one scan (an array of the row and its
+    defaulted copy, exploded); the distinct hashes whole rows, so the 999 key
+    does not concentrate them.
+    """
     trips = _trips(spark, data_dir)
-    defaulted = trips.withColumn("medallion_id", F.lit(999).cast("bigint")).select(*TRIP_COLUMNS)
-    return trips.select(*TRIP_COLUMNS).union(defaulted).distinct()
+    original = F.struct(*[F.col(c) for c in TRIP_COLUMNS])
+    defaulted = F.struct(*[(F.lit(999).cast("bigint") if c == "medallion_id" else F.col(c)).alias(c)
+                           for c in TRIP_COLUMNS])
+    both = trips.select(F.explode(F.array(original, defaulted)).alias("_r")).select("_r.*")
+    return both.distinct()
 
 
 def medallion_shift_drivers_job(spark: SparkSession, data_dir: str) -> DataFrame:

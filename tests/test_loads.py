@@ -32,3 +32,12 @@ def test_copy_into_appends_by_position_and_reset_keeps_one_copy(spark):
     load()
     rows = sorted(tuple(r) for r in ws.read("zone").collect())
     assert rows == [(1, "Alpha County", "Élan ", "AV"), (2, None, "Béta", None), (3, "X", "Y", "Z")]
+
+
+def test_cluster_settings_size_shuffles_to_the_input():
+    from quarry.session import PARTITION_BYTES, cluster_settings, shuffle_partitions_for
+
+    assert shuffle_partitions_for(0) == 8
+    assert shuffle_partitions_for(100 * 1024 ** 4) == 100 * 1024 ** 4 // PARTITION_BYTES
+    conf = cluster_settings(10 * 1024 ** 3)
+    assert conf["spark.sql.adaptive.skewJoin.enabled"] == "true" and conf["spark.sql.shuffle.partitions"] == "40"
