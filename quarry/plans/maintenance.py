@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.plans.files import data_files, file_rows, row_groups
-from quarry.plans.layout import range_sorted, swap_tables
+from quarry.plans.layout import layout_of, range_sorted, swap_tables
 
 STATES = ("open", "closed", "compressed")
 
@@ -111,12 +111,14 @@ def rebuild(spark: SparkSession, table: str, target_rows: int, order_by: list[st
 
 
 def row_group_health(spark: SparkSession, tables: dict[str, str], min_rows: int) -> DataFrame:
-    """Per table: row groups and rows by state (open, closed, compressed), with the
-    count, total, smallest, largest and average rows of each state."""
+    """Per table and its distribution (recorded layout): files, row groups, rows and
+    columns, and per state (open, closed, compressed) the count, total, smallest,
+    largest and average rows of its row groups; deleted rows are always 0."""
     frames = []
     for name, table in tables.items():
         frames.append(row_groups(spark, data_files(spark, table))
-                      .withColumn("table_name", F.lit(name)))
+                      .withColumn("table_name", F.lit(name))
+                      .withColumn("distribution", F.lit(layout_of(spark, table))))
     groups = frames[0]
     for f in frames[1:]:
         groups = groups.unionByName(f)
@@ -136,5 +138,5 @@ def row_group_health(spark: SparkSession, tables: dict[str, str], min_rows: int)
                  F.min(rows).alias(f"{s}_min_rows"),
                  F.max(rows).alias(f"{s}_max_rows"),
                  (F.sum(rows) / F.count(rows)).alias(f"{s}_avg_rows")]
-    return (groups.groupBy("table_name").agg(*aggs)
+    return (groups.groupBy("table_name", "distribution").agg(*aggs)
                   .withColumn("deleted_rows", F.lit(0).cast("bigint")))
