@@ -10,7 +10,7 @@ from quarry.functions.temporal import year_month, yyyymmdd_to_date
 from quarry.jobs.trip_reports import RECENT_FROM_DATE_ID
 from quarry.operators.joins import pair_counts
 from quarry.operators.keys import with_identity
-from quarry.operators.sketches import distinct_estimates, frequent_items
+from quarry.operators.sketches import distinct_estimates, frequent_items, quantiles
 from quarry.plans.layout import Hash, Ordered, RoundRobin, append_by_position, create_table_as
 from quarry.tables import TRIP_COLUMNS, read_table
 from quarry.workspace import Workspace
@@ -188,7 +188,7 @@ def approx_key_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trip_duration_quantiles_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Median, 90th and 99th percentile durations per pickup zone (rank error <= n/10000)."""
-    q = F.percentile_approx("trip_duration_seconds", [0.5, 0.9, 0.99], 10000)
+    q = quantiles("trip_duration_seconds", [0.5, 0.9, 0.99], accuracy=10000)
     out = (_trips(spark, data_dir).groupBy("pickup_geography_id")
            .agg(F.count("trip_duration_seconds").alias("trip_count"), q.alias("_q")))
     return out.select("pickup_geography_id", "trip_count",

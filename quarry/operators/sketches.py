@@ -29,9 +29,9 @@ def distinct_estimates(df: DataFrame, candidates: Sequence[str], rsd: float = 0.
                      F.approx_count_distinct("value", rsd).cast("double").alias("distinct_estimate")))
 
 
-def grouped_quantiles(df: DataFrame, by: Sequence[Column | str], value: str,
-                      probabilities: Sequence[float], accuracy: int = 10000) -> Column:
-    """Approximate quantiles of ``value``; rank error at most n / ``accuracy``."""
+def quantiles(value: str, probabilities: Sequence[float], accuracy: int = 10000) -> Column:
+    """Approximate quantiles of ``value`` as an array, one per probability; the rank of each
+    answer is within n / ``accuracy`` of the exact rank."""
     return F.percentile_approx(value, list(probabilities), accuracy)
 
 
