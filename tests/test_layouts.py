@@ -165,3 +165,10 @@ def test_hot_key_is_split_over_write_tasks_but_stays_in_one_bucket(spark):
         for k in ks:
             keys_bucket.setdefault(k, set()).add(bucket_of(f))
     assert all(len(b) == 1 for b in keys_bucket.values())
+
+
+def test_top_cities_reads_one_trip_column_and_broadcasts_filtered_zones(spark, tiny):
+    plan = _final_plan(TR.top_pickup_cities_report_job(spark, tiny, more_than=10))
+    trip_scan = [l for l in plan.split("\n") if "taxi_trip.parquet" in l or ("Scan" in l and "pickup_geography_id" in l)]
+    assert trip_scan and all("total_amount" not in l and "medallion_id" not in l for l in trip_scan)
+    assert "BroadcastHashJoin" in plan and "WindowGroupLimit" in plan
