@@ -35,6 +35,7 @@ def cluster_settings(input_bytes: int | None = None) -> dict[str, str]:
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.sources.partitionOverwriteMode": "dynamic",
         "spark.ui.showConsoleProgress": "false",
+        "spark.ui.enabled": "false",
     }
     if input_bytes is not None:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions_for(input_bytes))

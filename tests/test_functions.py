@@ -98,6 +98,7 @@ def test_numbered_lines_across_files_and_splits(spark):
 
 
 def test_trip_csv_rules(spark):
+    # A trip export line made up for the test, and broken copies of it.
     good = "1,2024-01-01 09:35:48.4827946,2024-01-01 09:42:18.1189306,0,0.67,1,N,83,6,3,4.68,0.5,0.5,0.00,0.00,0.3,5.98"
     rows = [("f", 1, "VendorID,..."), ("f", 2, good + "\r"), ("f", 3, ""), ("f", 4, good.replace(",4.68", ",\"4.68")),
             ("f", 5, good + ",1"), ("f", 6, good.replace("0.67", "6.7e-1")), ("f", 7, good.replace(",1,N", ",,"))]
@@ -107,6 +108,7 @@ def test_trip_csv_rules(spark):
 
 
 def test_rate_payloads_round_half_up_and_skip_failures(spark):
+    # Exchange-rate responses made up for the test.
     payloads = ['{"success":true,"base":"EUR","date":"2024-01-02","rates":{"EUR":1,"BTC":4.9e-06,"X":5e-06,"Y":12.345675}}',
                 '{"success":false,"error":{"code":1}}', 'not json', '{\n "base": "EUR",\n "date": "2024-01-03",\n "rates": {}\n}']
     df = spark.createDataFrame([(p,) for p in payloads], "payload string")
@@ -132,6 +134,7 @@ def test_landed_response_files_parse_into_rates(spark):
     from quarry.sources.payloads import read_response_files
 
     folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    # Response files made up for the test.
     with open(os.path.join(folder, "r1.json"), "w") as fh:
         fh.write('{\n "base": "EUR",\n "date": "2024-01-02",\n "rates": {\n  "USD": 1.1,\n  "EUR": 1\n }\n}\n')
     with open(os.path.join(folder, "r2.json"), "w") as fh:

@@ -17,6 +17,7 @@ def _write(folder: str, name: str, lines: list[str]) -> str:
 
 def test_copy_into_appends_by_position_and_reset_keeps_one_copy(spark):
     folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    # Zone rows made up for the test.
     path = _write(folder, "zones.txt", ["1|Alpha County|Élan |AV", "2||Béta|", "3|X|Y|Z"])
     ws = Workspace(spark, "test_copy")
     ddl = "id bigint, county string, city string, state string"

@@ -63,6 +63,7 @@ def test_rate_stream_replays_and_backfills_change_nothing(spark, tiny):
 
 
 def test_csv_stream_loads_each_valid_line_once_across_restarts(spark):
+    # The trip export lines below are made up for the test.
     landing = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     header = "VendorID,tpep_pickup_datetime,tpep_dropoff_datetime,passenger_count,trip_distance,RateCodeID," \
              "store_and_fwd_flag,PULocationID,DOLocationID,payment_type,fare_amount,extra,mta_tax,tip_amount," \
