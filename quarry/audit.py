@@ -39,14 +39,21 @@ def load_detail(requests: DataFrame, work: DataFrame, label: str) -> DataFrame:
 
 
 def load_failures(requests: DataFrame, work: DataFrame) -> DataFrame:
-    """Per status and trimmed label: requests, their work rows, distinct files and bytes."""
+    """Per status and trimmed label: requests, their work rows, distinct files and bytes.
+
+    Work rows (one per file, step and distribution) are first reduced to one row
+    per request and file, map-side, so a request with a large share of the work
+    reaches the join as one row per file.
+    """
     req = requests.select("request_id", "status", F.trim("label").alias("label"))
     per_group = req.groupBy("status", "label").agg(F.count(F.lit(1)).alias("requests"))
-    worked = (work.select("request_id", "input_name", "bytes_processed").join(req, "request_id")
-                  .groupBy("status", "label")
-                  .agg(F.count(F.lit(1)).alias("work_rows"), F.count_distinct("input_name").alias("files"),
-                       F.sum("bytes_processed").alias("bytes"))
-                  .withColumnRenamed("status", "_s").withColumnRenamed("label", "_l"))
+    per_file = (work.groupBy("request_id", "input_name")
+                    .agg(F.count(F.lit(1)).alias("_rows"), F.sum("bytes_processed").alias("_bytes")))
+    worked = (per_file.join(req, "request_id")
+                      .groupBy("status", "label")
+                      .agg(F.sum("_rows").alias("work_rows"), F.count_distinct("input_name").alias("files"),
+                           F.sum("_bytes").alias("bytes"))
+                      .withColumnRenamed("status", "_s").withColumnRenamed("label", "_l"))
     cond = (per_group["status"] == worked["_s"]) & per_group["label"].eqNullSafe(worked["_l"])
     return per_group.join(worked, cond, "left").select(
         "status", "label", "requests",
