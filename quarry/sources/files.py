@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -39,18 +40,18 @@ def external_table(spark: SparkSession, name: str, location: str, fmt: str = "pa
     return spark.table(name)
 
 
+_SCHEME_AUTHORITY = r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?"
+
+
 def _strip_scheme(path_col):
-    return F.regexp_replace(path_col, r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?", "")
+    return F.regexp_replace(path_col, _SCHEME_AUTHORITY, "")
 
 
 def relative_name(path_col, root: str):
-    """The part of a file URI below ``root`` (a folder given as a path or URI)."""
-    base = root.rstrip("/")
-    base = base.split(":", 1)[1] if ":" in base.split("/", 1)[0] else base
-    base = base[2:] if base.startswith("//") else base
-    base = "/" + base.lstrip("/")
-    plain = _strip_scheme(path_col)
-    plain = F.regexp_replace(plain, r"^/+", "/")
+    """The part of a file URI below ``root`` (a folder given as a path or URI); scheme and
+    authority (``file:``, ``hdfs://host:port``) are ignored on both sides."""
+    base = "/" + re.sub(_SCHEME_AUTHORITY, "", root.rstrip("/")).lstrip("/")
+    plain = F.regexp_replace(_strip_scheme(path_col), r"^/+", "/")
     return F.when(plain.startswith(base + "/"), F.substring(plain, len(base) + 2, 1 << 20)).otherwise(plain)
 
 

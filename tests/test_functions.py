@@ -141,3 +141,14 @@ def test_landed_response_files_parse_into_rates(spark):
         fh.write('{"success": false, "error": {"code": 429}}')
     got = {r["currencyTo"]: r["rate"] for r in rate_rows(read_response_files(spark, folder)).collect()}
     assert got == {"USD": decimal.Decimal("1.10000"), "EUR": decimal.Decimal("1.00000")}
+
+
+def test_relative_names_ignore_scheme_and_authority(spark):
+    from quarry.sources.files import relative_name
+
+    df = spark.createDataFrame([("hdfs://nn:8020/landing/a/b.csv.gz",), ("file:///tmp/land/x.csv",),
+                                ("file:/tmp/land/y.csv",)], "p string")
+    got = [r[0] for r in df.select(relative_name(F.col("p"), "hdfs://nn:8020/landing")).collect()]
+    assert got[0] == "a/b.csv.gz"
+    got = [r[0] for r in df.select(relative_name(F.col("p"), "/tmp/land/")).collect()]
+    assert got[1:] == ["x.csv", "y.csv"]
