@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry import feeds as FD
-from quarry.plans.layout import RoundRobin, create_table_as, swap_tables
+from quarry.plans.layout import RoundRobin, create_table_as, sibling_table, swap_tables
 from quarry.sources.files import external_table, read_files
 from quarry.tables import read_table
 from quarry.workspace import Workspace
@@ -184,7 +184,7 @@ def merge_current_status(spark: SparkSession, table: str, new_rows: DataFrame) -
     is built in staging and swapped in; replaying a batch changes nothing.
     """
     token = uuid.uuid4().hex[:8]
-    staging, backup = f"{table[:-1]}_staging_{token}`", f"{table[:-1]}_backup_{token}`"
+    staging, backup = sibling_table(table, f"staging_{token}"), sibling_table(table, f"backup_{token}")
     merged = FD.latest_per_station(spark.table(table).unionByName(new_rows.select(*FD.STATUS_COLUMNS)))
     merged.write.format("parquet").saveAsTable(staging)
     swap_tables(spark, table, staging, backup)
@@ -251,15 +251,15 @@ def merge_station_history(spark: SparkSession, tables: dict[str, str], new_raw:
     recomputed = FD.info_versions(FD.dedup_points(reordered_points))
     untouched = history.join(first_new.select("station_id"), "station_id", "left_anti")
     merged = untouched.unionByName(closed).unionByName(extended).unionByName(recomputed)
-    staging = f"{tables['history'][:-1]}_staging_{token}`"
+    staging = sibling_table(tables["history"], f"staging_{token}")
     merged.write.format("parquet").saveAsTable(staging)
-    swap_tables(spark, tables["history"], staging, f"{tables['history'][:-1]}_backup_{token}`")
+    swap_tables(spark, tables["history"], staging, sibling_table(tables["history"], f"backup_{token}"))
     newest = FD.merge_points(latest, new_points)
     newest = (newest.groupBy("station_id").agg(F.max(F.struct("snapshot", "extracted", *FD.INFO_ATTRIBUTES)).alias("_l"))
                     .select("station_id", "_l.*"))
-    staging_l = f"{tables['latest'][:-1]}_staging_{token}`"
+    staging_l = sibling_table(tables["latest"], f"staging_{token}")
     newest.select(*latest.columns).write.format("parquet").saveAsTable(staging_l)
-    swap_tables(spark, tables["latest"], staging_l, f"{tables['latest'][:-1]}_backup_{token}`")
+    swap_tables(spark, tables["latest"], staging_l, sibling_table(tables["latest"], f"backup_{token}"))
 
 
 def station_info_validity_history_job(spark: SparkSession, data_dir: str) -> DataFrame:

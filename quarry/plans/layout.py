@@ -16,6 +16,7 @@ Layouts:
 from __future__ import annotations
 
 import math
+import re
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -168,6 +169,13 @@ def append_by_position(df: DataFrame, table: str) -> None:
     df.write.insertInto(table)
 
 
+def sibling_table(table: str, suffix: str) -> str:
+    """A table name in the same database as ``table`` (quoted or not), with ``suffix`` appended."""
+    parts = [p.strip("`") for p in re.findall(r"`[^`]+`|[^.]+", table)]
+    *database, name = parts
+    return ".".join(f"`{p}`" for p in [*database, f"{name}_{suffix}"])
+
+
 def swap_tables(spark: SparkSession, live: str, replacement: str, backup: str) -> None:
     """Publish ``replacement`` under the ``live`` name, keeping the old table as ``backup``.
 

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.plans.files import data_files, file_rows, row_groups
-from quarry.plans.layout import layout_of, range_sorted, swap_tables
+from quarry.plans.layout import layout_of, range_sorted, sibling_table, swap_tables
 
 STATES = ("open", "closed", "compressed")
 
@@ -76,7 +76,7 @@ def compact(spark: SparkSession, table: str, min_rows: int, target_rows: int) ->
     # so the row cap below never splits off a tiny file.
     parts = max(1, math.ceil(merged_rows / (0.9 * target_rows)))
     token = uuid.uuid4().hex[:8]
-    staging, backup = f"{table[:-1]}_compact_{token}`", f"{table[:-1]}_before_compact_{token}`"
+    staging, backup = sibling_table(table, f"compact_{token}"), sibling_table(table, f"before_compact_{token}")
     (spark.read.schema(schema).parquet(*[r["file_path"] for r in merge])
           .repartition(parts)
           .write.option("maxRecordsPerFile", target_rows).format("parquet").saveAsTable(staging))
@@ -102,7 +102,7 @@ def rebuild(spark: SparkSession, table: str, target_rows: int, order_by: list[st
     total = df.count()
     parts = max(1, math.ceil(total / target_rows))
     token = uuid.uuid4().hex[:8]
-    staging, backup = f"{table[:-1]}_rebuild_{token}`", f"{table[:-1]}_before_rebuild_{token}`"
+    staging, backup = sibling_table(table, f"rebuild_{token}"), sibling_table(table, f"before_rebuild_{token}")
     (range_sorted(df, order_by, parts)
        .write.option("maxRecordsPerFile", target_rows).format("parquet").saveAsTable(staging))
     swap_tables(spark, table, staging, backup)

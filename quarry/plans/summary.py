@@ -6,7 +6,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quarry.plans.layout import create_table_as, swap_tables
+from quarry.plans.layout import create_table_as, sibling_table, swap_tables
 
 
 def materialize(df: DataFrame, table: str, layout) -> str:
@@ -21,7 +21,7 @@ def refresh(spark: SparkSession, table: str, definition: DataFrame, layout) -> N
     drop old backups); a failed rebuild leaves the live summary untouched.
     """
     token = uuid.uuid4().hex[:8]
-    staging, backup = f"{table[:-1]}_staging_{token}`", f"{table[:-1]}_backup_{token}`"
+    staging, backup = sibling_table(table, f"staging_{token}"), sibling_table(table, f"backup_{token}")
     create_table_as(definition, staging, layout)
     swap_tables(spark, table, staging, backup)
 

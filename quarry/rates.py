@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.temporal import year_month, yyyymmdd_to_date
-from quarry.plans.layout import swap_tables
+from quarry.plans.layout import sibling_table, swap_tables
 from quarry.sources.payloads import rate_rows
 
 RATE_KEY = ["date", "currencyFrom", "currencyTo"]
@@ -39,7 +39,7 @@ def merge_rates(spark: SparkSession, table: str, candidates: DataFrame) -> None:
     previous version stays under a backup name.
     """
     token = uuid.uuid4().hex[:8]
-    staging, backup = f"{table[:-1]}_staging_{token}`", f"{table[:-1]}_backup_{token}`"
+    staging, backup = sibling_table(table, f"staging_{token}"), sibling_table(table, f"backup_{token}")
     current = spark.table(table).select(*RATE_KEY, "rate", "fetched_at")
     merged = keep_latest(current.unionByName(candidates.select(*RATE_KEY, "rate", "fetched_at")))
     merged.write.format("parquet").saveAsTable(staging)

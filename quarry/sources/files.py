@@ -8,6 +8,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from quarry.plans.layout import sibling_table
+
 
 def read_files(spark: SparkSession, pattern: str) -> DataFrame:
     """Read every Parquet file matching a glob such as ``landing/*.parquet``; the
@@ -30,7 +32,7 @@ def external_table(spark: SparkSession, name: str, location: str, fmt: str = "pa
         return spark.table(name)
     if bind != "position":
         raise ValueError("bind must be 'name' or 'position'")
-    raw = name[:-1] + "_files`" if name.endswith("`") else name + "_files"
+    raw = sibling_table(name, "files")
     spark.sql(f"CREATE TABLE {raw} USING {fmt} LOCATION '{location}'")
     file_cols = spark.table(raw).columns
     if len(file_cols) < len(columns):
