@@ -84,6 +84,53 @@ def staged_lines(checked: DataFrame, fields: Sequence[Field]) -> DataFrame:
                           F.when(~ok, F.col("_line")).alias("line"), "violations", ok.alias("accepted"))
 
 
+def table_location(spark: SparkSession, table: str) -> str:
+    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").collect()
+    return next(r["data_type"] for r in rows if r["col_name"] == "Location")
+
+
+def table_over_partition(spark: SparkSession, table: str, staged_table: str, partition: str,
+                         columns: Sequence[str]) -> None:
+    """Register ``table`` over one partition folder of ``staged_table`` (such as
+    ``accepted=true``), declared with ``columns`` only: a real table, no rewrite."""
+    types = {f.name: f.dataType.simpleString() for f in spark.table(staged_table).schema.fields}
+    declared = ", ".join(f"`{c}` {types[c]}" for c in columns)
+    location = table_location(spark, staged_table).rstrip("/") + "/" + partition
+    spark.sql(f"CREATE TABLE {table} ({declared}) USING parquet LOCATION '{location}'")
+
+
+def publish_checked(spark: SparkSession, staged_table: str, fields: Sequence[Field], typed_table: str,
+                    quarantine_view: str) -> None:
+    """Publish the staged lines: the typed table is a catalog table over the accepted
+    partition's folder (declared with the typed columns only, so nothing is rewritten);
+    the quarantine is a view of the rejected lines with file name, line number and reasons."""
+    table_over_partition(spark, typed_table, staged_table, "accepted=true", [f.name for f in fields])
+    spark.sql(f"CREATE OR REPLACE VIEW {quarantine_view} AS SELECT file_name, line_number, line, violations "
+              f"FROM {staged_table} WHERE NOT accepted")
+
+
+class LoadRefused(RuntimeError):
+    """Raised when a load has more rejected lines than allowed; nothing is written."""
+
+
+def staged_lines(checked: DataFrame, fields: Sequence[Field]) -> DataFrame:
+    """One row per checked line for a single staged write, partitioned by ``accepted``:
+    typed values for every line, the raw text and reasons only for rejected ones."""
+    ok = F.size("violations") == 0
+    return checked.select(*[f.name for f in fields], "file_name", "line_number",
+                          F.when(~ok, F.col("_line")).alias("line"), "violations", ok.alias("accepted"))
+
+
+def table_over_partition(spark: SparkSession, table: str, staged_table: str, partition: str,
+                         columns: Sequence[str]) -> None:
+    """Register ``table`` over one partition folder of ``staged_table`` (such as
+    ``accepted=true``), declared with ``columns`` only: a real table, no rewrite."""
+    types = {f.name: f.dataType.simpleString() for f in spark.table(staged_table).schema.fields}
+    declared = ", ".join(f"`{c}` {types[c]}" for c in columns)
+    location = table_location(spark, staged_table).rstrip("/") + "/" + partition
+    spark.sql(f"CREATE TABLE {table} ({declared}) USING parquet LOCATION '{location}'")
+
+
 def publish_checked(spark: SparkSession, staged_table: str, fields: Sequence[Field], typed_view: str,
                     quarantine_view: str) -> None:
     """Views over the staged lines: the typed rows (accepted partition only) and the

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from quarry import quality as Q
 from quarry.functions.text import fold
+from quarry.ingest import table_over_partition
 from quarry.tables import read_table
 from quarry.workspace import Workspace
 
@@ -180,14 +181,14 @@ def emails_per_segment_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def typed_table_conform_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check every contact row against the declared rules in one pass and write it once,
-    partitioned by acceptance: the typed table (conforming rows) and the quarantine (rows
-    with their reasons) are views that read only their partition."""
+    partitioned by acceptance: the typed table is a catalog table over the conforming
+    partition, the quarantine (rows with their reasons) a view of the other."""
     ws = Workspace(spark, "typed_conform")
     checked = Q.with_violations(_contacts(spark, data_dir), CONTACT_TABLE_RULES)
     staged = ws.table("contact_checked")
     (checked.withColumn("accepted", F.size("violations") == 0)
             .write.partitionBy("accepted").format("parquet").saveAsTable(staged))
-    cols = ", ".join(c for c in checked.columns if c != "violations")
-    spark.sql(f"CREATE VIEW {ws.table('contact_typed')} AS SELECT {cols} FROM {staged} WHERE accepted")
+    table_over_partition(spark, ws.table("contact_typed"), staged, "accepted=true",
+                         [c for c in checked.columns if c != "violations"])
     spark.sql(f"CREATE VIEW {ws.table('contact_quarantine')} AS SELECT * FROM {staged} WHERE NOT accepted")
     return spark.table(staged).select(*checked.columns)

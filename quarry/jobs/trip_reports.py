@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry import reports as R
+from quarry.ingest import table_over_partition
 from quarry.jobs.calendars import TRIP_CALENDAR_END, TRIP_CALENDAR_START
 from quarry import dimensions as D
 from quarry.plans.layout import Hash, Replicate, RoundRobin, create_table_as, read_dimension
@@ -247,13 +248,14 @@ def trip_orphan_keys_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def trip_amount_consistency_check_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count trips breaking each sense rule; quarantine them with their rules and publish the
     rest as the clean trip table.  Trips are checked and written once, partitioned by
-    whether they pass; the clean table and the quarantine read only their partition."""
+    whether they pass; the clean table is a catalog table over the passing partition and
+    the quarantine a view of the other."""
     ws = Workspace(spark, "trip_amount_check")
     checked = R.with_broken_rules(_trips(spark, data_dir))
     staged = ws.table("trip_checked")
     (checked.withColumn("passed", F.size("broken_rules") == 0)
             .write.partitionBy("passed").format("parquet").saveAsTable(staged))
-    spark.sql(f"CREATE VIEW {ws.table('trip_clean')} AS SELECT {', '.join(TRIP_COLUMNS)} FROM {staged} WHERE passed")
+    table_over_partition(spark, ws.table("trip_clean"), staged, "passed=true", TRIP_COLUMNS)
     spark.sql(f"CREATE VIEW {ws.table('trip_quarantine')} AS SELECT * FROM {staged} WHERE NOT passed")
     return R.rule_failures(spark.table(staged))
 
