@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from quarry.llm.bpe import encode_documents
 from quarry.llm.near_duplicates import near_duplicates
 from quarry.tables import read_table
 
@@ -11,3 +15,12 @@ from quarry.tables import read_table
 def near_duplicates_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share 85 % of their three-word shingles."""
     return near_duplicates(read_table(spark, data_dir, "documents"), shingle_words=3, percent=85)
+
+
+def encode_documents_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Length and digests of every document's BPE tokens and of their decoded text."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    encoded = encode_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    ids = F.array_join(F.col("token_ids").cast("array<string>"), " ")
+    return encoded.select("doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
+                          F.sha2(ids, 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
