@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm.bpe import encode_documents
+from quarry.llm.languages import fit_languages, identify_languages
 from quarry.llm.near_duplicates import near_duplicates
 from quarry.tables import read_table
 
@@ -24,3 +25,11 @@ def encode_documents_job(spark: SparkSession, data_dir: str) -> DataFrame:
     ids = F.array_join(F.col("token_ids").cast("array<string>"), " ")
     return encoded.select("doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
                           F.sha2(ids, 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def identify_languages_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main language of every document, learned from two thirds of the labelled ones."""
+    docs = read_table(spark, data_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    model = fit_languages(docs.where(~held_out))
+    return identify_languages(docs.select("doc_id", "text", held_out.alias("held_out")), model).drop("text")
