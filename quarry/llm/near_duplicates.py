@@ -10,13 +10,15 @@
    task returns a spanning forest of the links it found, never all of them.
 5. The components of the confirmed links label the documents.
 
-With the default 44 bands of 8 minima, a pair at the threshold of 0.85 is missed with probability
-(1 - 0.85^8)^44 = 8e-7; pairs below 0.25 hardly ever meet.
+A pair with similarity s shares one of b bands of r minima with probability 1 - (1 - s^r)^b.
+``banding`` takes r and b so that a pair at the threshold is missed once in a million times; for 0.85
+these are 8 and 44, and pairs below 0.25 hardly ever meet.
 """
 
 from __future__ import annotations
 
 import hashlib
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -29,7 +31,8 @@ from quarry.llm.scratch import broadcast_if_few, stored
 from quarry.llm.words import mixed, shingle_set
 from quarry.session import ship_quarry
 
-ROWS = 8
+MISSED = 1e-6
+HASHES = 360  # most minima taken of a document
 BLOCK = 600_000  # shingles, and 1,000 more per document, in a block of a large candidate group
 _COLUMNS = 1 << 13  # shingles compared at a time
 
@@ -38,6 +41,13 @@ MEMBERS = pa.schema([("doc_id", pa.int64()), ("candidate", pa.int64()), ("blocks
                      ("signature", pa.binary()), ("shingles", pa.binary())])
 
 
+def banding(percent: int) -> tuple[int, int]:
+    """Minima in a band, and bands, for a threshold: as many minima as HASHES allows."""
+    bands = lambda rows: math.ceil(math.log(MISSED) / math.log1p(-min(0.999, percent / 100) ** rows))
+    rows = max([1, *(r for r in range(1, 17) if r * bands(r) <= HASHES)])
+    return rows, bands(rows)
+
+
 def minima(shingles: np.ndarray, count: int) -> np.ndarray:
     """The least value of ``count`` universal hash functions a * x + b over the shingles."""
     seeds = mixed(np.arange(1, 2 * count + 1, dtype=np.uint64)).astype(np.uint32)
@@ -62,13 +72,13 @@ def _batch(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, schema, strict=True)], schema=schema)
 
 
-def _signed(size: int, bands: int):
+def _signed(size: int, rows: int, bands: int):
     def row(doc_id: int | None, text: str | None) -> tuple:
         shingles = shingle_set(text, size)
         if not len(shingles) or doc_id is None:
             return doc_id, len(shingles), None, None
         keys = np.arange(1, bands + 1, dtype=np.uint64)
-        for column in minima(shingles, bands * ROWS).reshape(bands, ROWS).T:
+        for column in minima(shingles, bands * rows).reshape(bands, rows).T:
             keys = mixed(keys * np.uint64(0x9E3779B97F4A7C15) + column)
         return doc_id, len(shingles), hashlib.blake2b(shingles.tobytes(), digest_size=16).digest(), keys.view(np.int64)
 
@@ -78,14 +88,14 @@ def _signed(size: int, bands: int):
     return signed
 
 
-def _with_sets(size: int, bands: int):
+def _with_sets(size: int, hashes: int):
     def added(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in _sliced(batches, 500):
             rows = []
             for doc_id, candidate, blocks, text in zip(*(part[c].to_pylist() for c in ("doc_id", "candidate", "blocks", "text")), strict=True):
                 shingles = shingle_set(text, size)
                 if len(shingles):
-                    signature = minima(shingles, bands * ROWS) >> np.uint32(24)
+                    signature = minima(shingles, hashes) >> np.uint32(24)
                     rows.append((doc_id, candidate, blocks, signature.astype(np.uint8).tobytes(), shingles.tobytes()))
             if rows:
                 yield _batch(rows, MEMBERS)
@@ -149,7 +159,7 @@ def _confirm(percent: int):
     return confirmed
 
 
-def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80, bands: int = 44) -> DataFrame:
+def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """Group documents whose shingle sets share at least ``percent`` percent of their union.
 
     ``docs`` needs ``doc_id`` (long) and ``text``; other columns are ignored.  Returns a row per
@@ -160,8 +170,9 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
     component_id is null and they are kept.  An empty table gives an empty result.
     """
     ship_quarry(docs.sparkSession)
+    rows, bands = banding(percent)
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    signed = stored(docs.mapInArrow(_signed(shingle_words, bands),
+    signed = stored(docs.mapInArrow(_signed(shingle_words, rows, bands),
                                     "doc_id long, n_shingles long, digest binary, keys array<long>"), "signatures")
     several = (signed.where("digest is not null").groupBy("digest").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
                .where("first < last").select("digest", "first"))
@@ -178,7 +189,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
 
     mine = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
     dealt = (docs.join(broadcast_if_few(members), "doc_id")
-             .mapInArrow(_with_sets(shingle_words, bands),
+             .mapInArrow(_with_sets(shingle_words, rows * bands),
                          "doc_id long, candidate long, blocks int, signature binary, shingles binary")
              .withColumn("mine", mine).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
              .select("doc_id", "signature", "shingles", "candidate",
@@ -190,3 +201,18 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
     return (signed.select("doc_id", "n_shingles").join(broadcast_if_few(labels.withColumnRenamed("node", "doc_id")), "doc_id", "left")
             .select("doc_id", "n_shingles", component.alias("component_id"),
                     F.coalesce(F.col("doc_id") == component, F.lit(True)).alias("kept")))
+
+
+def without_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
+    """The rows of ``docs`` with one document of each group of near duplicates: that with the smallest doc_id.
+
+    Of rows that repeat a kept doc_id one stays; rows without a doc_id all stay.
+    """
+    found = near_duplicates(docs, shingle_words, percent)
+    counts = stored(found.where("doc_id is not null").groupBy("doc_id").agg(F.first("kept").alias("kept"), F.count("*").alias("n"))
+                    .where("not kept or n > 1"), "dropped")
+    rest = docs.join(broadcast_if_few(counts.select("doc_id")), "doc_id", "left_anti").select(*docs.columns)
+    repeated = counts.where("kept").select("doc_id")
+    if repeated.isEmpty():
+        return rest
+    return rest.union(docs.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns))

@@ -2,7 +2,7 @@ import random
 import re
 
 from quarry.llm.components import connected_components
-from quarry.llm.near_duplicates import near_duplicates
+from quarry.llm.near_duplicates import banding, near_duplicates, without_near_duplicates
 from quarry.llm.words import shingle_set, word_hashes
 
 
@@ -66,3 +66,18 @@ def test_hashes_of_long_texts_do_not_depend_on_parts():
     hashes = word_hashes(text)
     assert len(hashes) == 400_000 and len(set(hashes.tolist())) == 2
     assert len(shingle_set(text, 3)) == 2
+
+
+def test_banding_misses_one_pair_in_a_million():
+    assert banding(85) == (8, 44)
+    for percent in (30, 50, 80, 95, 100):
+        rows, bands = banding(percent)
+        assert (1 - (min(percent, 99.9) / 100) ** rows) ** bands <= 1.01e-6 and rows * bands <= 360
+
+
+def test_one_document_of_each_group_stays(spark):
+    text = " ".join(f"w{i}" for i in range(80))
+    rows = [("x", 3, text), ("x", 2, text + " more"), ("x", 2, text + " more"), ("y", 9, "other"), ("y", None, text), ("z", 10, None)]
+    kept = without_near_duplicates(spark.createDataFrame(rows, "source string, doc_id long, text string"))
+    assert kept.columns == ["source", "doc_id", "text"]
+    assert sorted((r["doc_id"] or 0) for r in kept.collect()) == [0, 2, 9, 10]
