@@ -174,14 +174,16 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     signed = stored(docs.mapInArrow(_signed(shingle_words, rows, bands),
                                     "doc_id long, n_shingles long, digest binary, keys array<long>"), "signatures")
-    several = (signed.where("digest is not null").groupBy("digest").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-               .where("first < last").select("digest", "first"))
-    copies = stored(signed.select("doc_id", "digest").join(several, "digest").where("doc_id > first"), "copies")
+    # Stored, these tables are broadcast while they are few; beyond that the planner can split hot keys of the joins.
+    several = stored(signed.where("digest is not null").groupBy("digest").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+                     .where("first < last").select("digest", "first"), "equal-sets")
+    copies = stored(signed.select("doc_id", "digest").join(broadcast_if_few(several), "digest").where("doc_id > first"), "copies")
 
     single = signed.join(broadcast_if_few(copies.select("doc_id", "digest")), ["doc_id", "digest"], "left_anti")
     keyed = single.select("doc_id", F.explode("keys").alias("key"))
-    buckets = keyed.groupBy("key").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
-    met = connected_components(keyed.join(buckets.select("key", "first"), "key").select("doc_id", "first"))
+    buckets = stored(keyed.groupBy("key").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+                     .where("first < last").select("key", "first"), "buckets")
+    met = connected_components(keyed.join(broadcast_if_few(buckets), "key").select("doc_id", "first"))
     members = met.union(met.select("component", "component").distinct())
     sizes = (members.join(signed.select(F.col("doc_id").alias("node"), "n_shingles"), "node")
              .groupBy("component").agg(F.ceil(F.sum(F.col("n_shingles") + 1000) / BLOCK).cast("int").alias("blocks")))
