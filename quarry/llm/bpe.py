@@ -14,22 +14,23 @@ import tempfile
 from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, repeat
 
+import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import regex
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.llm.lexicon import Lexicon, build
+from quarry.llm.scratch import stored
 from quarry.session import ship_quarry
 
-LEXICON_WORDS = 1 << 16
-_FLUSH = 400_000  # distinct words counted in a worker before it passes them on
-_CACHE = 1 << 17  # words whose ids a worker keeps at hand
-_BEYOND_LATIN = regex.compile(r"[^\u0000-\u024F]")
+SHARE = 200_000  # a word is frequent if it is at least one of so many; the lexicon has no more words than this
+_FLUSH = 300_000  # distinct chunks counted in a worker before it passes them on
+_CACHE = 1 << 18  # chunks whose ids a worker keeps at hand
+_SPACE = regex.compile(r"\s+")
 
 
 class WordBpe:
@@ -54,28 +55,47 @@ class WordBpe:
         self.byte_of = {c: b for b, c in self.letters.items()}
 
     def parts(self, text: str | None) -> Iterator[tuple[int | None, list[str]]]:
-        """The text's words, in runs that end with a special token's id or the text's end."""
+        """The text's chunks between white space, in runs that end with a special token's id or the text's end."""
         pieces = self.specials.split(text or "") if self.specials else [text or ""]
         for k in range(0, len(pieces), 2):
-            plain = self.normalizer.normalize_str(pieces[k]) if pieces[k] else ""
-            if _BEYOND_LATIN.search(plain):  # the library's own table says which other characters are letters
-                words = [bytes(self.byte_of[c] for c in w).decode() for w, _ in self.splitter.pre_tokenize_str(plain)]
-            else:
-                words = self.word.findall(plain)
-            yield self.special.get(pieces[k + 1]) if k + 1 < len(pieces) else None, words
+            yield self.special.get(pieces[k + 1]) if k + 1 < len(pieces) else None, self.chunks(pieces[k])
+
+    def chunks(self, text: str) -> list[str]:
+        """Normalized text between white space; no word reaches over it."""
+        try:
+            plain = text.encode("latin-1")
+        except UnicodeEncodeError:
+            return _SPACE.split(self.normalizer.normalize_str(text).strip(" "))
+        # These characters are already composed.  str.split() also parts at four separators that aren't white space here.
+        if len(plain.translate(None, b"\x1c\x1d\x1e\x1f")) < len(plain):
+            return [c for c in _SPACE.split(text.lower()) if c]
+        return text.lower().split()
+
+    def words(self, chunk: str) -> list[str]:
+        if chunk.isalpha() and chunk.isascii():
+            return [chunk]
+        try:
+            chunk.encode("latin-1")
+        except UnicodeEncodeError:  # the library's own table says which other characters are letters
+            return [bytes(self.byte_of[c] for c in w).decode() for w, _ in self.splitter.pre_tokenize_str(chunk)] if chunk else []
+        return self.word.findall(chunk)
 
     def merged(self, word: str) -> list[int]:
         """Ids of one word: the pair of lowest rank, the leftmost first, is merged until none is left."""
         parts = [self.letters[b] for b in word.encode()]
         parts[-1] += self.end
-        rank = self.rank
-        if len(parts) > 40:
+        if len(parts) > 60:
             parts = self._merged_by_heap(parts)
-        while len(parts) > 1:
-            best, at = min((rank.get(pair, len(rank)), i) for i, pair in enumerate(zip(parts, parts[1:])))
-            if best == len(rank):
-                break
-            parts[at:at + 2] = [parts[at] + parts[at + 1]]
+        rank, none = self.rank.get, len(self.rank)
+        ranks = list(map(rank, zip(parts, parts[1:]), repeat(none)))
+        while ranks and (best := min(ranks)) < none:
+            i = ranks.index(best)
+            parts[i] += parts.pop(i + 1)
+            del ranks[i]
+            if i:
+                ranks[i - 1] = rank((parts[i - 1], parts[i]), none)
+            if i < len(ranks):
+                ranks[i] = rank((parts[i], parts[i + 1]), none)
         return [self.ids[p] for p in parts]
 
     def _merged_by_heap(self, parts: list[str]) -> list[str]:
@@ -108,34 +128,42 @@ def _tokenizer(config: str) -> WordBpe:
 
 @lru_cache(maxsize=2)
 def _encoder(config: str, lexicon: str):
-    """Ids of a word, from the lexicon or else by merging; a worker keeps it between tasks."""
+    """Ids and decoded text of a chunk, from the lexicon or else by merging; a worker keeps it between tasks."""
     bpe, known = _tokenizer(config), Lexicon(SparkFiles.get(lexicon))
 
     @lru_cache(maxsize=_CACHE)
-    def encode(word: str) -> list[int]:
-        return known.get(word) or bpe.merged(word)
+    def encode(chunk: str) -> tuple[list[int], str]:
+        ids = list(chain.from_iterable(known.get(word) or bpe.merged(word) for word in bpe.words(chunk)))
+        return ids, bpe.decoded(ids)
     return encode
 
 
 def _counted(config):
+    def rows(bpe: WordBpe, chunks: Counter) -> pa.RecordBatch:
+        words = Counter()
+        for chunk, n in chunks.items():
+            for word in bpe.words(chunk):
+                words[word] += n
+        return pa.RecordBatch.from_arrays([pa.array(list(words), pa.string()), pa.array(list(words.values()), pa.int64())], ["word", "n"])
+
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe, counts = _tokenizer(config.value), Counter()
-        rows = lambda: pa.RecordBatch.from_arrays([pa.array(list(counts), pa.string()), pa.array(list(counts.values()), pa.int64())], ["word", "n"])
         for batch in batches:
             for text in batch["text"].to_pylist():
-                for _, words in bpe.parts(text):
-                    counts.update(words)
+                for _, chunks in bpe.parts(text):
+                    counts.update(chunks)
                 if len(counts) > _FLUSH:
-                    yield rows()
+                    yield rows(bpe, counts)
                     counts.clear()
-        yield rows()
+        yield rows(bpe, counts)
     return counted
 
 
-def frequent_words(docs: DataFrame, config, n: int) -> list[str]:
-    """The ``n`` most frequent words of all texts, ties to the smaller word."""
-    counts = docs.select("text").mapInArrow(_counted(config), "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    return [r["word"] for r in counts.orderBy(F.desc("n"), "word").limit(n).collect()]
+def frequent_words(docs: DataFrame, config, share: int) -> list[str]:
+    """The words that make up at least one in ``share`` of all words of all texts, so at most ``share`` words."""
+    counts = stored(docs.select("text").mapInArrow(_counted(config), "word string, n long").groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
+    total = counts.agg(F.sum("n")).first()[0] or 0
+    return [r["word"] for r in counts.where(F.col("n") * share >= total).select("word").collect()]
 
 
 def _encoded(config, lexicon: str, schema: pa.Schema):
@@ -146,20 +174,20 @@ def _encoded(config, lexicon: str, schema: pa.Schema):
                 part = batch.slice(at, 1000)
                 ids, texts = [], []
                 for text in part["text"].to_pylist():
-                    own: list[int] = []
-                    for special, words in bpe.parts(text):
-                        own.extend(chain.from_iterable(map(encode, words)))
+                    found: list[tuple[list[int], str]] = []
+                    for special, chunks in bpe.parts(text):
+                        found.extend(map(encode, chunks))
                         if special is not None:
-                            own.append(special)
-                    ids.append(pa.array(own, pa.int32()))
-                    texts.append(bpe.decoded(own))
-                lengths = pa.array([0, *(len(x) for x in ids)], pa.int32())
-                tokens = pa.ListArray.from_arrays(pc.cumulative_sum(lengths), pa.concat_arrays(ids))
+                            found.append(([special], bpe.pieces[special]))
+                    ids.append(np.fromiter(chain.from_iterable(x[0] for x in found), np.int32))
+                    texts.append(" ".join([x[1] for x in found if x[1]]))
+                ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
+                tokens = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(ids)))
                 yield pa.RecordBatch.from_arrays([*part.columns, tokens, pa.array(texts, pa.string())], schema=schema)
     return encoded
 
 
-def encode_documents(docs: DataFrame, tokenizer_file: str, lexicon_words: int = LEXICON_WORDS) -> DataFrame:
+def encode_documents(docs: DataFrame, tokenizer_file: str, share: int = SHARE) -> DataFrame:
     """Add ``token_ids`` (array of int) and ``decoded`` (their decoded text) to every row of ``docs``.
 
     ``docs`` needs a string column ``text``; its other columns are kept, but for columns named as the
@@ -177,7 +205,7 @@ def encode_documents(docs: DataFrame, tokenizer_file: str, lexicon_words: int =
     folder = tempfile.mkdtemp(prefix="lexicon-")
     path = os.path.join(folder, os.path.basename(folder) + ".bin")
     with open(path, "wb") as f:
-        f.write(build((word, bpe.merged(word)) for word in frequent_words(docs, config, lexicon_words)))
+        f.write(build((word, bpe.merged(word)) for word in frequent_words(docs, config, share)))
     spark.sparkContext.addFile(path)
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)
     schema = f"{fields}, token_ids array<int>, decoded string"

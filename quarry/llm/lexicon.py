@@ -11,27 +11,29 @@ import mmap
 from array import array
 from collections.abc import Iterable
 
-HEADER = 4  # counts: transitions, states, words, ids
+HEADER = 5  # transitions, twice the states, words + 1, ids, number of the first state
 
 
 def build(entries: Iterable[tuple[str, list[int]]]) -> bytes:
     """Compile (word, ids) pairs, whose words are distinct, into the bytes of a lexicon file."""
     coded = sorted((word.encode(), ids) for word, ids in entries)
     states: dict[tuple, int] = {}
-    first, edges, words_below = array("I"), array("I"), array("I")
+    first, targets, passed_over, words_below, labels = array("I"), array("I"), array("I"), array("I"), bytearray()
 
     def closed(node: list) -> int:
         """Number of the stored state equal to ``node``: [is a word's end, {byte: state}]."""
         key = (node[0], tuple(node[1].items()))
         if key not in states:
             states[key] = len(states)
-            first.append(len(edges) // 3)
+            first.append(len(labels))
             passed = int(node[0])
             for byte, target in node[1].items():
-                edges.extend((byte, target, passed))
+                labels.append(byte)
+                targets.append(target)
+                passed_over.append(passed)
                 passed += words_below[target]
             words_below.append(passed)
-            first.append(len(edges) // 3 << 1 | node[0])
+            first.append(len(labels) << 1 | node[0])
         return states[key]
 
     path, before = [[False, {}]], b""
@@ -49,7 +51,8 @@ def build(entries: Iterable[tuple[str, list[int]]]) -> bytes:
     for _, own in coded:
         ids.extend(own)
         starts.append(len(ids))
-    return b"".join(x.tobytes() for x in (array("I", [len(edges), len(first), len(starts), root]), edges, first, starts, ids))
+    header = array("I", [len(labels), len(first), len(starts), len(ids), root])
+    return b"".join(x.tobytes() for x in (header, targets, passed_over, first, starts, ids)) + labels + bytes(-len(labels) % 4)
 
 
 class Lexicon:
@@ -57,25 +60,24 @@ class Lexicon:
 
     def __init__(self, path: str):
         with open(path, "rb") as f:
-            data = memoryview(mmap.mmap(f.fileno(), 0, access=mmap.ACCESS_READ)).cast("I")
-        n_edges, n_first, n_starts, self.root = data[:HEADER]
-        at = [HEADER, HEADER + n_edges, HEADER + n_edges + n_first, HEADER + n_edges + n_first + n_starts]
-        self.edges, self.first, self.starts, self.ids = data[at[0]:at[1]], data[at[1]:at[2]], data[at[2]:at[3]], data[at[3]:]
+            self.file = mmap.mmap(f.fileno(), 0, access=mmap.ACCESS_READ)
+        data = memoryview(self.file).cast("I")
+        edges, first, starts, ids, self.root = data[:HEADER]
+        regions, at = [], HEADER
+        for size in (edges, edges, first, starts, ids):
+            regions.append(data[at:at + size])
+            at += size
+        self.targets, self.passed_over, self.first, self.starts, self.ids = regions
+        self.labels = 4 * at
 
     def get(self, word: str) -> list[int] | None:
         """The word's ids; None if the lexicon doesn't hold it."""
-        state, number, edges, first = self.root, 0, self.edges, self.first
-        for byte in word.encode():
-            low, high = first[2 * state], first[2 * state + 1] >> 1
-            while low < high:
-                middle = (low + high) // 2
-                if edges[3 * middle] < byte:
-                    low = middle + 1
-                else:
-                    high = middle
-            if low == first[2 * state + 1] >> 1 or edges[3 * low] != byte:
+        state, number, coded, first, labels, find = self.root, 0, word.encode(), self.first, self.labels, self.file.find
+        for k in range(len(coded)):
+            edge = find(coded[k:k + 1], labels + first[2 * state], labels + (first[2 * state + 1] >> 1)) - labels
+            if edge < 0:
                 return None
-            state, number = edges[3 * low + 1], number + edges[3 * low + 2]
+            state, number = self.targets[edge], number + self.passed_over[edge]
         if not first[2 * state + 1] & 1:
             return None
         return self.ids[self.starts[number]:self.starts[number + 1]].tolist()

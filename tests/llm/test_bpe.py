@@ -10,7 +10,8 @@ from quarry.llm.lexicon import Lexicon, build
 # Invented texts with letters of many scripts, long words, special tokens and odd spaces.
 TEXTS = [None, "", " \n\t", "The cat's  hat, isn't it?", "ÀÉÎ straße İstanbul ΣΟΦΟΣ ﬁ K", "é café", "你好 世界 １２３ ½ Ⅷ",
          "a<|endoftext|>b <|startoftext|>", "<|endoftext|>", "x" * 3000, "ab" * 50 + "!" * 77, "👩‍👩‍👧 ​  emoji\u0085end", "مرحبا हिन्दी ไทย",
-         "in" * 30, "\x00\x01 ctrl \x1f", "don't we'LL I'M", "tail "]
+         "in" * 30, "\x00\x01 ctrl \x1f", "don't we'LL I'M", "tail ", "'s't're", "a'sb 12'3",
+         "".join(map(chr, range(1, 0x250))), " ".join(map(chr, range(1, 0x3000))), "a\x1cb\x1f \x85c\xa0d", "\u3000x\u2003y\u200bz"]
 
 
 @pytest.fixture(scope="module")
@@ -18,13 +19,14 @@ def file():
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
-def test_ids_and_decoded_text_equal_the_library(spark, file):
+@pytest.mark.parametrize("share", [50, 100_000])
+def test_ids_and_decoded_text_equal_the_library(spark, file, share):
     rng = random.Random(3)
     alphabet = "abcdeghinorstuABC  ,.'éßñ0189-\n"
     texts = TEXTS + ["".join(rng.choices(alphabet, k=rng.randint(1, 400))) for _ in range(300)]
     library = Tokenizer.from_file(file)
     df = spark.createDataFrame(list(enumerate(texts)), "token_ids int, text string").withColumnRenamed("token_ids", "n")
-    found = {r["n"]: (r["token_ids"], r["decoded"]) for r in encode_documents(df, file, 50).collect()}
+    found = {r["n"]: (r["token_ids"], r["decoded"]) for r in encode_documents(df, file, share).collect()}
     for n, text in enumerate(texts):
         ids = library.encode(text or "", add_special_tokens=False).ids
         assert found[n] == (ids, library.decode(ids, skip_special_tokens=False)), text
