@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.plans.layout import append_by_position
@@ -65,13 +65,12 @@ def load_failures(requests: DataFrame, work: DataFrame) -> DataFrame:
 def labelled_load(spark: SparkSession, files: Sequence[str], table: str, label: str, audit_table: str) -> None:
     """Append the rows of landed Parquet files to ``table`` (partitioned by its last column,
     the label), each carrying its source file and ``label``, and append
-    (label, source_file, rows) to the audit table, counted from the label's partition."""
+    (label, source_file, rows) to the audit table, counted from the files of this load."""
     rows = (spark.read.parquet(*files)
                  .withColumn("source_file", F.col("_metadata.file_path"))
                  .withColumn("load_label", F.lit(label)))
     append_by_position(rows, table)
-    loaded = spark.table(table).filter(F.col("load_label") == label)
-    audit = loaded.groupBy("load_label", "source_file").agg(F.count(F.lit(1)).alias("row_count"))
+    audit = rows.groupBy("load_label", "source_file").agg(F.count(F.lit(1)).alias("row_count"))
     append_by_position(audit, audit_table)
 
 
@@ -89,3 +88,16 @@ def load_durations(requests: DataFrame) -> DataFrame:
     return (req.groupBy("status", "label")
                .agg(F.count("end_time").alias("finished"), F.count_if(F.col("end_time").isNull()).alias("running"),
                     F.avg("_s").alias("avg_seconds"), F.max("_s").alias("max_seconds")))
+
+
+def load_duration_quantiles(requests: DataFrame) -> DataFrame:
+    """Per trimmed label: finished requests and the durations in seconds at rank ceil(q * n) for the
+    median and the 95th percentile.  Equal durations are counted first, so a busy label is one row per
+    distinct duration."""
+    micros = F.timestamp_diff("MICROSECOND", F.col("submit_time"), F.col("end_time"))
+    counts = (requests.filter(F.col("end_time").isNotNull())
+                      .groupBy(F.trim("label").alias("label"), (micros / 1e6).alias("_s")).agg(F.count(F.lit(1)).alias("_n")))
+    label = Window.partitionBy("label")
+    ranked = (counts.withColumn("_upto", F.sum("_n").over(label.orderBy("_s"))).withColumn("finished", F.sum("_n").over(label)))
+    at = lambda percent: F.min(F.when(F.col("_upto") * 100 >= F.col("finished") * percent, F.col("_s")))
+    return ranked.groupBy("label", "finished").agg(at(50).alias("p50_seconds"), at(95).alias("p95_seconds"))

@@ -43,3 +43,10 @@ def fragment(variant: Column, path: str) -> Column:
     kind = F.schema_of_variant(node)
     is_container = kind.startswith("OBJECT") | kind.startswith("ARRAY")
     return F.when(is_container, F.to_json(node))
+
+
+def array_fragment(text: Column | str, index: int) -> Column:
+    """The object or array at ``index`` of a JSON array, as compact JSON text in its own key order; else NULL."""
+    text = F.col(text) if isinstance(text, str) else text
+    kind = F.schema_of_variant(F.try_variant_get(parse(text), f"$[{index}]", "variant"))
+    return F.when(kind.startswith("OBJECT") | kind.startswith("ARRAY"), F.get_json_object(text, f"$[{index}]"))

@@ -45,11 +45,12 @@ TRIP_CSV_COLUMNS = [f.name for f in TRIP_CSV_FIELDS]
 def copy_into(spark: SparkSession, table: str, path: str | Sequence[str], sep: str = ",",
               line_sep: str = "\n") -> None:
     """Append unquoted delimited files (gzip detected from the file suffix) to ``table`` by
-    position, reading them with the table's schema; empty fields load as NULL."""
+    position, reading them with the table's schema; empty fields load as NULL.  A value of another
+    type, a short line or a long line fails the load, and nothing is written."""
     schema = spark.table(table).schema
     paths = [path] if isinstance(path, str) else list(path)
     df = (spark.read.schema(schema).option("sep", sep).option("quote", "").option("header", "false")
-               .option("lineSep", line_sep).option("mode", "PERMISSIVE").csv(paths))
+               .option("lineSep", line_sep).option("mode", "FAILFAST").csv(paths))
     df.write.insertInto(table)
 
 
@@ -107,35 +108,3 @@ def publish_checked(spark: SparkSession, staged_table: str, fields: Sequence[Fie
     table_over_partition(spark, typed_table, staged_table, "accepted=true", [f.name for f in fields])
     spark.sql(f"CREATE OR REPLACE VIEW {quarantine_view} AS SELECT file_name, line_number, line, violations "
               f"FROM {staged_table} WHERE NOT accepted")
-
-
-class LoadRefused(RuntimeError):
-    """Raised when a load has more rejected lines than allowed; nothing is written."""
-
-
-def staged_lines(checked: DataFrame, fields: Sequence[Field]) -> DataFrame:
-    """One row per checked line for a single staged write, partitioned by ``accepted``:
-    typed values for every line, the raw text and reasons only for rejected ones."""
-    ok = F.size("violations") == 0
-    return checked.select(*[f.name for f in fields], "file_name", "line_number",
-                          F.when(~ok, F.col("_line")).alias("line"), "violations", ok.alias("accepted"))
-
-
-def table_over_partition(spark: SparkSession, table: str, staged_table: str, partition: str,
-                         columns: Sequence[str]) -> None:
-    """Register ``table`` over one partition folder of ``staged_table`` (such as
-    ``accepted=true``), declared with ``columns`` only: a real table, no rewrite."""
-    types = {f.name: f.dataType.simpleString() for f in spark.table(staged_table).schema.fields}
-    declared = ", ".join(f"`{c}` {types[c]}" for c in columns)
-    location = table_location(spark, staged_table).rstrip("/") + "/" + partition
-    spark.sql(f"CREATE TABLE {table} ({declared}) USING parquet LOCATION '{location}'")
-
-
-def publish_checked(spark: SparkSession, staged_table: str, fields: Sequence[Field], typed_view: str,
-                    quarantine_view: str) -> None:
-    """Views over the staged lines: the typed rows (accepted partition only) and the
-    quarantined lines with file name, line number and reasons."""
-    cols = ", ".join(f"`{f.name}`" for f in fields)
-    spark.sql(f"CREATE OR REPLACE VIEW {typed_view} AS SELECT {cols} FROM {staged_table} WHERE accepted")
-    spark.sql(f"CREATE OR REPLACE VIEW {quarantine_view} AS SELECT file_name, line_number, line, violations "
-              f"FROM {staged_table} WHERE NOT accepted")

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry import feeds as FD
+from quarry.functions.json import array_fragment
 from quarry.plans.layout import RoundRobin, create_table_as, sibling_table, swap_tables
 from quarry.sources.files import external_table, read_files
 from quarry.tables import read_table
@@ -304,3 +305,10 @@ def external_table_positional(spark: SparkSession, folder: str) -> DataFrame:
 def scan_parquet_glob(spark: SparkSession, pattern: str) -> DataFrame:
     """Read landed gzip Parquet status files matching a glob, with the files' schema."""
     return read_files(spark, pattern)
+
+
+def bike_type_fragments_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first two bike-type objects of every status poll as JSON text, to inspect swapped, missing or broken ones."""
+    polls = read_table(spark, data_dir, "station_status_raw")
+    return polls.select("station_id", "tch_extract_timestamp", *[array_fragment("num_bikes_available_types", n).alias(name)
+                                                                for n, name in enumerate(("first_fragment", "second_fragment"))])

@@ -142,7 +142,7 @@ def time_dimension_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     ws = Workspace(spark, "time_dimension")
     dim = D.time_dimension(spark)
-    create_table_as(dim, ws.table("time"), Replicate(max_rows=86400))
+    create_table_as(dim, ws.table("time"), Replicate())
     trips = read_table(spark, data_dir, "taxi_trip")
     (trips.agg(F.count_if(~F.col("pickup_time_id").between(0, 86399)).alias("pickup_outside"),
                F.count_if(~F.col("dropoff_time_id").between(0, 86399)).alias("dropoff_outside"))

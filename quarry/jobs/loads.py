@@ -211,3 +211,8 @@ def trip_row_group_health(spark: SparkSession, table: str, min_rows: int, target
               compacted.select(F.lit("after_compaction").alias("phase"), "*"),
               rebuilt.select(F.lit("after_rebuild").alias("phase"), "*")]
     return phases[0].unionByName(phases[1]).unionByName(phases[2])
+
+
+def load_duration_quantiles_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Median and 95th percentile duration of finished requests per label, for alerts on slow loads."""
+    return A.load_duration_quantiles(read_table(spark, data_dir, "load_request"))

@@ -184,7 +184,7 @@ def build_location_summary(spark: SparkSession, data_dir: str, ws: Workspace) ->
     materialize(R.location_counts(older, zones), summary, _summary_layout())
     appended = trips.filter(F.col("date_id") >= RECENT_FROM_DATE_ID)
     refresh_additive(spark, summary, R.location_counts(appended, zones), ["county", "city", "state"],
-                     ["trip_count"], _summary_layout())
+                     ["trip_count"], _summary_layout(), batch_id=f"trips from {RECENT_FROM_DATE_ID}")
     return summary
 
 

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from quarry.masking import MaskPolicy, publish_masked
-from quarry.tables import table_path
+from quarry.plans.layout import create_table_as, insert_values
+from quarry.tables import read_table, table_path
 from quarry.workspace import Workspace
 
 # Masks applied to user accounts: random login ids, partial e-mails, hidden passwords.
@@ -34,3 +35,17 @@ def unmask_column_job(spark: SparkSession, data_dir: str) -> DataFrame:
     view = ws.table("app_user_masked")
     publish_masked(spark, table, view, USER_POLICY)
     return publish_masked(spark, table, view, USER_POLICY.without("email"))
+
+
+# Invented accounts, with their columns in another order than the table's.
+NEW_USER_COLUMNS = ["username", "email", "first_name", "user_pwd", "user_login_id"]
+NEW_USERS = [("renka7", "renka7@example.org", "Ren", "first-one", 51001), ("velos8", None, "Vel", "second-one", 51002),
+             ("lumis9", "lumis9@example.org", "Élu", "third-one", 51003)]
+
+
+def insert_values_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Add accounts given as literal values to a stored copy of the accounts, which generates their ids."""
+    ws = Workspace(spark, "insert_values")
+    table = create_table_as(read_table(spark, data_dir, "app_user"), ws.table("app_user"))
+    insert_values(spark, table, NEW_USER_COLUMNS, NEW_USERS, identity="user_id")
+    return spark.table(table)

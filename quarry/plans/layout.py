@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import math
 import re
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -46,7 +47,7 @@ class RoundRobin:
 
 @dataclass(frozen=True)
 class Replicate:
-    max_rows: int = 2_000_000
+    """A dimension for broadcast joins; ``read_dimension`` hints the broadcast only while it is small."""
 
 
 @dataclass(frozen=True)
@@ -121,10 +122,7 @@ def create_table_as(df: DataFrame, table: str, layout=None, mode: str = "errorif
         _spread_evenly(df, layout.outputs).write.format(fmt).mode(mode).saveAsTable(table)
         desc = f"round_robin({layout.outputs})"
     elif isinstance(layout, Replicate):
-        n = df.limit(layout.max_rows + 1).count()
-        if n > layout.max_rows:
-            raise ValueError(f"{table}: more than {layout.max_rows} rows cannot be replicated")
-        df.repartition(1).write.format(fmt).mode(mode).saveAsTable(table)
+        df.hint("rebalance").write.format(fmt).mode(mode).saveAsTable(table)
         desc = "replicated"
     elif isinstance(layout, Ordered):
         cols = list(layout.by)
@@ -199,3 +197,17 @@ def reset_tables(spark: SparkSession, database: str, tables: list[str] = (), vie
     for t in tables:
         spark.sql(f"DROP TABLE IF EXISTS `{database}`.`{t}`")
     return [r["tableName"] for r in spark.sql(f"SHOW TABLES IN `{database}`").collect()]
+
+
+def insert_values(spark: SparkSession, table: str, columns: Sequence[str], rows: Sequence[tuple], identity: str | None = None) -> None:
+    """Append literal rows, matched to the table by column name; columns without a value are NULL.
+
+    ``identity`` names a column that gets the largest stored value plus 1, 2, ... in the order of ``rows``.
+    """
+    columns, rows = list(columns), [tuple(r) for r in rows]
+    if identity:
+        last = spark.table(table).agg(F.max(identity)).first()[0] or 0
+        columns, rows = [*columns, identity], [(*r, last + n) for n, r in enumerate(rows, start=1)]
+    schema = spark.table(table).schema
+    given = spark.createDataFrame(rows, ", ".join(f"`{c}` {schema[c].dataType.simpleString()}" for c in columns))
+    given.select(*[F.col(f.name) if f.name in columns else F.lit(None).cast(f.dataType).alias(f.name) for f in schema]).write.insertInto(table)

@@ -13,13 +13,15 @@ Deleted rows do not exist in Parquet and are always reported as 0.
 from __future__ import annotations
 
 import math
+import re
 import uuid
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.plans.files import data_files, file_rows, row_groups
-from quarry.plans.layout import layout_of, range_sorted, sibling_table, swap_tables
+from quarry.plans.layout import LAYOUT_PROPERTY, layout_of, range_sorted, sibling_table, swap_tables
 
 STATES = ("open", "closed", "compressed")
 
@@ -38,22 +40,48 @@ def _table_location(spark: SparkSession, table: str) -> str:
     raise ValueError(f"{table} has no location")
 
 
-def _move_files(spark: SparkSession, files: list[str], folder: str) -> list[tuple[str, str]]:
-    moved = []
+def _copy_files(spark: SparkSession, files: list[str], folder: str) -> None:
+    """Copy files as they are; the table they belong to stays whole."""
     for f in files:
         fs, jvm = _hadoop_fs(spark, f)
         src = jvm.org.apache.hadoop.fs.Path(f)
         dst = jvm.org.apache.hadoop.fs.Path(folder.rstrip("/") + "/" + src.getName())
-        if not fs.rename(src, dst):
-            raise OSError(f"could not move {f} to {folder}")
-        moved.append((str(dst.toUri()), f))
-    return moved
+        target, _ = _hadoop_fs(spark, folder)
+        if not jvm.org.apache.hadoop.fs.FileUtil.copy(fs, src, target, dst, False, spark.sparkContext._jsc.hadoopConfiguration()):
+            raise OSError(f"could not copy {f} to {folder}")
 
 
-def _undo_moves(spark: SparkSession, moved: list[tuple[str, str]]) -> None:
-    for dst, src in reversed(moved):
-        fs, jvm = _hadoop_fs(spark, dst)
-        fs.rename(jvm.org.apache.hadoop.fs.Path(dst), jvm.org.apache.hadoop.fs.Path(src))
+def _laid_out_like(writer: DataFrameWriter, spark: SparkSession, table: str) -> DataFrameWriter:
+    """Give the writer the partition and bucket columns of an existing table."""
+    about = {r["col_name"]: r["data_type"] for r in spark.sql(f"DESCRIBE TABLE EXTENDED {table}").collect()}
+    columns = spark.catalog.listColumns(table)
+    if partitions := [c.name for c in columns if c.isPartition]:
+        writer = writer.partitionBy(*partitions)
+    if buckets := [c.name for c in columns if c.isBucket]:
+        writer = writer.bucketBy(int(about["Num Buckets"]), *buckets)
+        if sort := re.findall(r"`([^`]+)`", about.get("Sort Columns", "")):
+            writer = writer.sortBy(*sort)
+    return writer
+
+
+def _swap_in(spark: SparkSession, table: str, staging: str, backup: str) -> None:
+    """Publish ``staging`` as ``table`` and point both tables' partitions to where their folders are now.
+
+    A rename moves a table's folder, but not every catalog moves its partitions' locations along.
+    """
+    swap_tables(spark, table, staging, backup)
+    for name in (table, backup):
+        if any(c.isPartition for c in spark.catalog.listColumns(name)):
+            root = _table_location(spark, name).rstrip("/")
+            for r in spark.sql(f"SHOW PARTITIONS {name}").collect():
+                parts = [p.partition("=") for p in r["partition"].split("/")]
+                values = ", ".join("`{}` = '{}'".format(k, unquote(v).replace("\\", "\\\\").replace("'", "\\'")) for k, _, v in parts)
+                spark.sql(f"ALTER TABLE {name} PARTITION ({values}) SET LOCATION '{root}/{r['partition']}'")
+        spark.catalog.refreshTable(name)
+
+
+def _keep_layout_property(spark: SparkSession, table: str, staging: str) -> None:
+    spark.sql(f"ALTER TABLE {staging} SET TBLPROPERTIES ('{LAYOUT_PROPERTY}' = '{layout_of(spark, table)}')")
 
 
 def compact(spark: SparkSession, table: str, min_rows: int, target_rows: int) -> dict:
@@ -61,7 +89,9 @@ def compact(spark: SparkSession, table: str, min_rows: int, target_rows: int) ->
     ``target_rows`` rows; files below ``min_rows`` (open) and full files stay as they are.
 
     The merged files are written to a staging table, the untouched files are
-    moved next to them, and the staging table is swapped in under the live name.
+    copied next to them, and the staging table is swapped in under the live name:
+    a failure before the swap changes nothing, and the backup holds every row.
+    A partitioned or bucketed table is written anew in its layout.
     Returns counts of files merged and left alone.
     """
     stats = file_rows(spark, table).collect()  # one row per file: metadata, not data
@@ -77,16 +107,18 @@ def compact(spark: SparkSession, table: str, min_rows: int, target_rows: int) ->
     parts = max(1, math.ceil(merged_rows / (0.9 * target_rows)))
     token = uuid.uuid4().hex[:8]
     staging, backup = sibling_table(table, f"compact_{token}"), sibling_table(table, f"before_compact_{token}")
-    (spark.read.schema(schema).parquet(*[r["file_path"] for r in merge])
-          .repartition(parts)
-          .write.option("maxRecordsPerFile", target_rows).format("parquet").saveAsTable(staging))
-    moved = _move_files(spark, [r["file_path"] for r in keep], _table_location(spark, staging))
-    try:
-        swap_tables(spark, table, staging, backup)
-    except Exception:
-        _undo_moves(spark, moved)
-        raise
-    spark.catalog.refreshTable(table)
+    laid_out = [c.name for c in spark.catalog.listColumns(table) if c.isPartition or c.isBucket]
+    if laid_out:
+        report = {"merged_files": len(stats), "kept_files": 0}
+        rows = spark.table(table).hint("rebalance", *laid_out)
+        _laid_out_like(rows.write.option("maxRecordsPerFile", target_rows).format("parquet"), spark, table).saveAsTable(staging)
+    else:
+        (spark.read.schema(schema).parquet(*[r["file_path"] for r in merge])
+              .repartition(parts)
+              .write.option("maxRecordsPerFile", target_rows).format("parquet").saveAsTable(staging))
+        _copy_files(spark, [r["file_path"] for r in keep], _table_location(spark, staging))
+    _keep_layout_property(spark, table, staging)
+    _swap_in(spark, table, staging, backup)
     return report
 
 
@@ -103,10 +135,10 @@ def rebuild(spark: SparkSession, table: str, target_rows: int, order_by: list[st
     parts = max(1, math.ceil(total / target_rows))
     token = uuid.uuid4().hex[:8]
     staging, backup = sibling_table(table, f"rebuild_{token}"), sibling_table(table, f"before_rebuild_{token}")
-    (range_sorted(df, order_by, parts)
-       .write.option("maxRecordsPerFile", target_rows).format("parquet").saveAsTable(staging))
-    swap_tables(spark, table, staging, backup)
-    spark.catalog.refreshTable(table)
+    writer = range_sorted(df, order_by, parts).write.option("maxRecordsPerFile", target_rows).format("parquet")
+    _laid_out_like(writer, spark, table).saveAsTable(staging)
+    _keep_layout_property(spark, table, staging)
+    _swap_in(spark, table, staging, backup)
     return {"rows": total, "write_tasks": parts, "backup": backup}
 
 
