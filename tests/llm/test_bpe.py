@@ -43,8 +43,8 @@ def test_lexicon_holds_its_words_and_shares_endings(tmp_path):
     path = tmp_path / "words.bin"
     path.write_bytes(build(words.items()))
     lexicon = Lexicon(str(path))
-    assert {w: lexicon.get(w) for w in words} == words
-    assert [lexicon.get(w) for w in ("", "wal", "walks", "ings", "z", "ingé")] == [None] * 6
-    assert len(lexicon.first) // 2 < 20
+    assert {w: lexicon.ids_of(n).tolist() for w, n in zip(words, lexicon.numbers(list(words)))} == words
+    assert lexicon.numbers(["", "wal", "walks", "ings", "z", "ingé"]).tolist() == [-1] * 6
+    assert len(lexicon.ends) < 20
     path.write_bytes(build([]))
-    assert Lexicon(str(path)).get("a") is None
+    assert Lexicon(str(path)).numbers(["a", ""]).tolist() == [-1, -1]
