@@ -11,6 +11,7 @@ from quarry import feeds as FD
 from quarry.functions.json import array_fragment
 from quarry.plans.layout import RoundRobin, create_table_as, sibling_table, swap_tables
 from quarry.sources.files import external_table, read_files
+from quarry.streaming.station_status import merge_status_batch
 from quarry.tables import read_table
 from quarry.workspace import Workspace
 
@@ -178,30 +179,43 @@ def station_missing_from_latest_job(spark: SparkSession, data_dir: str) -> DataF
     return FD.missing_from_latest(read_table(spark, data_dir, "station_info_raw"))
 
 
-def merge_current_status(spark: SparkSession, table: str, new_rows: DataFrame) -> None:
-    """Merge deduplicated polls into the one-row-per-station current-status table.
+def merge_current_status(spark: SparkSession, table: str, polls_path: str, new_polls: DataFrame) -> None:
+    """Merge normalized polls into the one-row-per-station current-status table.
 
-    The merged table (current rows plus the batch, newest snapshot per station)
-    is built in staging and swapped in; replaying a batch changes nothing.
+    The polls first enter the deduplicated polls at ``polls_path``, of which
+    only the snapshot days of the batch are rewritten and read.  A station
+    whose current row came from a poll that now proves to be a repeat is looked
+    up in all stored polls.  So the table is the same for any order or split of
+    the polls, and after replays.  Polls without a snapshot time take no part.
     """
+    merge_status_batch(spark, polls_path, new_polls)
+    day = F.to_date("DT_apitimestamp").alias("snapshot_day")
+    days = new_polls.select(day).distinct()
+    stored = spark.read.parquet(polls_path)
+    fresh = stored.join(days, "snapshot_day", "left_semi").select(*FD.STATUS_COLUMNS)
+    current = spark.table(table)
+    withdrawn = (current.select("*", day).join(days, "snapshot_day", "left_semi")
+                        .join(fresh, ["LB_station_id", "DT_apitimestamp", "ID_tch_extractTimestamp"], "left_anti")
+                        .select("LB_station_id").checkpoint(eager=True))
+    rows = current.join(withdrawn, "LB_station_id", "left_anti").unionByName(fresh)
+    if not withdrawn.isEmpty():
+        rows = rows.unionByName(stored.where("snapshot_day IS NOT NULL").select(*FD.STATUS_COLUMNS).join(withdrawn, "LB_station_id", "left_semi"))
     token = uuid.uuid4().hex[:8]
     staging, backup = sibling_table(table, f"staging_{token}"), sibling_table(table, f"backup_{token}")
-    merged = FD.latest_per_station(spark.table(table).unionByName(new_rows.select(*FD.STATUS_COLUMNS)))
-    merged.write.format("parquet").saveAsTable(staging)
+    FD.latest_per_station(rows).write.format("parquet").saveAsTable(staging)
     swap_tables(spark, table, staging, backup)
 
 
 def station_status_current_upsert_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Maintain the current status per station by merging the deduplicated polls in two
-    batches (older and newer snapshots, each merged twice to show replays are harmless)."""
+    """Maintain the current status per station by merging the polls in two batches, the
+    newer snapshots first, as late polls arrive."""
     ws = Workspace(spark, "station_current")
-    feed = FD.station_status(FD.normalize_station_status(read_table(spark, data_dir, "station_status_raw")))
-    feed = feed.checkpoint(eager=True)
-    spark.createDataFrame([], feed.schema).write.format("parquet").saveAsTable(ws.table("current_status"))
-    cut = feed.agg(F.percentile_approx("DT_apitimestamp", 0.5)).scalar()
+    polls = FD.normalize_station_status(read_table(spark, data_dir, "station_status_raw"))
+    polls.limit(0).write.format("parquet").saveAsTable(ws.table("current_status"))
+    cut = polls.agg(F.percentile_approx("DT_apitimestamp", 0.5)).scalar()
     newer = F.coalesce(F.col("DT_apitimestamp") >= cut, F.lit(False))
-    for batch in (feed.filter(newer), feed.filter(~newer), feed.filter(newer)):
-        merge_current_status(spark, ws.table("current_status"), batch)
+    for batch in (polls.filter(newer), polls.filter(~newer)):
+        merge_current_status(spark, ws.table("current_status"), ws.path("tables/status_polls"), batch)
     return ws.read("current_status")
 
 
@@ -226,6 +240,10 @@ def merge_station_history(spark: SparkSession, tables: dict[str, str], new_raw:
     receive older snapshots, or a repeat poll of their latest one, are
     recomputed from all their points.  Either way the result equals building
     the history from every snapshot at once, in any batch split.
+
+    Latest points are published before the history.  A merge that stops in
+    between is repeated before any other: its stations then count as repeats
+    and are recomputed from all their points.
     """
     token = uuid.uuid4().hex[:8]
     new_points = FD.info_points(new_raw).checkpoint(eager=True)
@@ -254,13 +272,13 @@ def merge_station_history(spark: SparkSession, tables: dict[str, str], new_raw:
     merged = untouched.unionByName(closed).unionByName(extended).unionByName(recomputed)
     staging = sibling_table(tables["history"], f"staging_{token}")
     merged.write.format("parquet").saveAsTable(staging)
-    swap_tables(spark, tables["history"], staging, sibling_table(tables["history"], f"backup_{token}"))
     newest = FD.merge_points(latest, new_points)
     newest = (newest.groupBy("station_id").agg(F.max(F.struct("snapshot", "extracted", *FD.INFO_ATTRIBUTES)).alias("_l"))
                     .select("station_id", "_l.*"))
     staging_l = sibling_table(tables["latest"], f"staging_{token}")
     newest.select(*latest.columns).write.format("parquet").saveAsTable(staging_l)
     swap_tables(spark, tables["latest"], staging_l, sibling_table(tables["latest"], f"backup_{token}"))
+    swap_tables(spark, tables["history"], staging, sibling_table(tables["history"], f"backup_{token}"))
 
 
 def station_info_validity_history_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,8 +26,9 @@ def merge_status_batch(spark: SparkSession, table_path: str, batch: DataFrame) -
     incoming = batch.withColumn("snapshot_day", day)
     days = incoming.select("snapshot_day").distinct()
     try:
-        stored = spark.read.parquet(table_path).join(days, "snapshot_day", "left_semi")
-        candidates = stored.unionByName(incoming)
+        stored = spark.read.parquet(table_path)
+        undated = stored.where("snapshot_day IS NULL")  # a join on the day never finds these
+        candidates = stored.join(days, "snapshot_day", "left_semi").unionByName(undated).unionByName(incoming)
     except Exception as exc:
         if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
             raise

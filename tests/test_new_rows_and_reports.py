@@ -1,13 +1,16 @@
 """Expected rows worked out by hand, on small invented tables."""
 
 import datetime as dt
+from itertools import permutations
 
 import pytest
+from pyspark.sql import functions as F
 
 from quarry.audit import labelled_load, load_duration_quantiles
 from quarry.functions.json import array_fragment
 from quarry.ingest import copy_into
-from quarry.jobs import streams, users
+from quarry.feeds import STATUS_COLUMNS
+from quarry.jobs import bikeshare, streams, users
 from quarry.plans.layout import Hash, create_table_as, insert_values
 from quarry.plans.maintenance import compact, rebuild
 from quarry.plans.summary import refresh_additive
@@ -94,3 +97,45 @@ def test_fragments_keep_key_order_and_text(spark):
              '[{"mechanical": 4}, {"eb': (None, None), '{"a":{}}': (None, None), None: (None, None), "": (None, None), '["{}", null]': (None, None)}
     df = spark.createDataFrame([(t,) for t in cases], "t string")
     assert {r[0]: (r[1], r[2]) for r in df.select("t", array_fragment("t", 0), array_fragment("t", 1)).collect()} == cases
+
+
+def test_current_status_is_the_same_for_any_order_of_polls(spark):
+    def poll(extracted, hour, stations):  # (station, bikes); the other columns don't matter here
+        rows = [(s, bikes, dt.datetime(2024, 3, 1 + hour // 24, hour % 24), extracted) for s, bikes in stations]
+        given = spark.createDataFrame(rows, "LB_station_id long, ID_num_bikes_available int, DT_apitimestamp timestamp_ntz, ID_tch_extractTimestamp string")
+        types = {"BT": "int", "ID": "int", "DT": "timestamp_ntz"}
+        return given.select(*[given[c] if c in given.columns else F.lit(None).cast(types[c[:2]]).alias(c) for c in STATUS_COLUMNS])
+
+    polls = [poll("a", 5, [(1, 10), (2, 20)]), poll("b", 30, [(1, 11)]), poll("c", 30, [(1, 12), (2, 22)])]  # c repeats b
+    for order in permutations(polls):
+        ws = Workspace(spark, "current")
+        polls[0].limit(0).write.saveAsTable(ws.table("t"))
+        for batch in (*order, order[0]):
+            bikeshare.merge_current_status(spark, ws.table("t"), ws.path("polls"), batch)
+        found = ws.read("t").select("LB_station_id", "ID_num_bikes_available", "ID_tch_extractTimestamp").collect()
+        assert sorted(map(tuple, found)) == [(1, 11, "b"), (2, 20, "a")]
+
+
+def test_station_history_survives_a_stop_while_publishing(spark, monkeypatch):
+    def info(n, name):
+        return spark.createDataFrame([(1, name, 1.0, 2.0, 5, n * 3600, f"t{n}")], "station_id long, name string, lat double, lon double, "
+                                     "capacity long, last_updated_other long, tch_extract_timestamp string")
+
+    ws = Workspace(spark, "history")
+    tables = bikeshare.create_station_history(spark, ws, info(1, "x"))
+    bikeshare.merge_station_history(spark, tables, info(1, "x"))
+    swap, calls = bikeshare.swap_tables, []
+
+    def stop_at_second(*args):
+        calls.append(args)
+        if len(calls) == 2:
+            raise RuntimeError("stopped")
+        swap(*args)
+
+    monkeypatch.setattr(bikeshare, "swap_tables", stop_at_second)
+    with pytest.raises(RuntimeError):
+        bikeshare.merge_station_history(spark, tables, info(2, "y"))
+    bikeshare.merge_station_history(spark, tables, info(2, "y"))
+    found = spark.table(tables["history"]).orderBy("valid_from").select("name", "valid_from", "valid_to").collect()
+    one, two = dt.datetime(1970, 1, 1, 1), dt.datetime(1970, 1, 1, 2)
+    assert list(map(tuple, found)) == [("x", one, two), ("y", two, None)]
