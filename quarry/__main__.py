@@ -17,7 +17,8 @@ from pyspark.sql import SparkSession
 
 from quarry.session import cluster_settings
 
-JOB_MODULES = ["calendars", "trip_reports", "trip_layouts", "bikeshare", "rates", "quality", "users", "loads", "streams"]
+JOB_MODULES = ["calendars", "trip_reports", "trip_layouts", "bikeshare", "rates", "quality", "users", "loads", "streams",
+               "trip_changes", "trip_facts", "sales"]
 
 
 def jobs() -> dict:

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 SOURCE_TABLES = [
     "taxi_trip", "trip_geography", "medallion", "hackney_license", "trip_csv_line",
     "station_info_raw", "station_status_raw", "rate_payload", "contact_fact", "app_user",
-    "load_request", "load_work",
+    "load_request", "load_work", "holiday", "trip_change", "lineitem", "orders",
 ]
 
 

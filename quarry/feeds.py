@@ -7,7 +7,7 @@ extraction text (ISO-8601, so text order is time order).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.functions import json as J
@@ -133,3 +133,34 @@ def status_freshness(status: DataFrame) -> DataFrame:
                   .agg(F.count(F.lit(1)).alias("snapshots"), F.count("_lag").alias("reported"),
                        F.avg("_lag").alias("avg_lag_seconds"), F.max("_lag").alias("max_lag_seconds"),
                        F.count_if(F.col("_lag") > STALE_AFTER_SECONDS).alias("stale_snapshots")))
+
+
+def capacity_usage(status: DataFrame, versions: DataFrame) -> DataFrame:
+    """Every deduplicated status with its station's name and capacity at that moment, and how full it was.
+
+    A station's versions don't overlap, so a status meets one at most; without one it keeps its row.
+    """
+    versions = versions.select(F.col("station_id").alias("_station"), "name", "capacity", "valid_from", "valid_to")
+    then = F.col("DT_apitimestamp")
+    in_force = (F.col("LB_station_id") == F.col("_station")) & (F.col("valid_from") <= then) & (F.col("valid_to").isNull() | (F.col("valid_to") > then))
+    bikes = F.col("ID_num_bikes_available")
+    return (status.join(versions, in_force, "left")
+                  .select(F.col("LB_station_id").alias("station_id"), then.alias("snapshot_time"), bikes.alias("bikes"),
+                          "name", "capacity", F.try_divide(bikes, F.col("capacity")).alias("fill_share")))
+
+
+def outage_spells(status: DataFrame) -> DataFrame:
+    """Runs of consecutive snapshots in which a station was empty (no bikes) or full (no docks).
+
+    A spell ends at the station's next snapshot, or is open.  Snapshots that lack the station don't split a run.
+    """
+    kinds = {"empty": "ID_num_bikes_available", "full": "ID_num_docks_available"}
+    seen = status.select(F.col("LB_station_id").alias("station_id"), F.col("DT_apitimestamp").alias("_at"), F.inline(F.array(*[
+        F.struct(F.lit(kind).alias("kind"), F.coalesce(F.col(c) == 0, F.lit(False)).alias("_out")) for kind, c in kinds.items()])))
+    order = Window.partitionBy("station_id", "kind").orderBy("_at")
+    # Snapshots of a run have the same number of other snapshots before them.
+    run = F.count_if(~F.col("_out")).over(order.rowsBetween(Window.unboundedPreceding, 0))
+    return (seen.withColumn("_run", run).withColumn("_next", F.lead("_at").over(order)).where("_out")
+                .groupBy("station_id", "kind", "_run")
+                .agg(F.min("_at").alias("started_at"), F.max_by("_next", "_at").alias("ended_at"), F.count("*").alias("snapshots"))
+                .select("station_id", "kind", "started_at", "ended_at", "snapshots"))

@@ -330,3 +330,36 @@ def bike_type_fragments_job(spark: SparkSession, data_dir: str) -> DataFrame:
     polls = read_table(spark, data_dir, "station_status_raw")
     return polls.select("station_id", "tch_extract_timestamp", *[array_fragment("num_bikes_available_types", n).alias(name)
                                                                 for n, name in enumerate(("first_fragment", "second_fragment"))])
+
+
+CAPACITY_USAGE_SQL = f"""
+WITH s AS ({STATION_STATUS_SQL}), v AS ({STATION_VALIDITY_SQL})
+SELECT LB_station_id AS station_id, DT_apitimestamp AS snapshot_time, ID_num_bikes_available AS bikes, v.name, v.capacity,
+       CASE WHEN v.capacity <> 0 THEN ID_num_bikes_available / v.capacity END AS fill_share
+FROM s LEFT JOIN v ON v.station_id = LB_station_id AND valid_from <= DT_apitimestamp AND (valid_to IS NULL OR valid_to > DT_apitimestamp)
+"""
+
+OUTAGE_SPELLS_SQL = f"""
+WITH s AS ({STATION_STATUS_SQL}),
+k AS (SELECT LB_station_id AS station_id, 'empty' AS kind, DT_apitimestamp AS t, coalesce(ID_num_bikes_available = 0, false) AS o FROM s
+      UNION ALL SELECT LB_station_id, 'full', DT_apitimestamp, coalesce(ID_num_docks_available = 0, false) FROM s),
+n AS (SELECT *, lead(t) OVER w AS next, row_number() OVER w - row_number() OVER (PARTITION BY station_id, kind, o ORDER BY t) AS run
+      FROM k WINDOW w AS (PARTITION BY station_id, kind ORDER BY t))
+SELECT station_id, kind, min(t) AS started_at, arg_max_null(next, t) AS ended_at, count(*) AS snapshots
+FROM n WHERE o GROUP BY station_id, kind, run
+"""
+
+
+def _deduplicated_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    return FD.station_status(FD.normalize_station_status(read_table(spark, data_dir, "station_status_raw")))
+
+
+def station_capacity_usage_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How full each station was in every status snapshot, by its capacity at that moment."""
+    versions = FD.info_versions(FD.info_points(read_table(spark, data_dir, "station_info_raw")))
+    return FD.capacity_usage(_deduplicated_status(spark, data_dir), versions)
+
+
+def station_outage_spells_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Periods in which a station had no bikes to rent or no docks free, for planning van rounds."""
+    return FD.outage_spells(_deduplicated_status(spark, data_dir))

@@ -5,7 +5,7 @@ import os
 import pytest
 
 from quarry.compare import diff
-from quarry.jobs import bikeshare, calendars, loads, quality, rates, streams, trip_layouts, trip_reports
+from quarry.jobs import bikeshare, calendars, loads, quality, rates, sales, streams, trip_changes, trip_facts, trip_layouts, trip_reports
 
 CASES = [
     (calendars.date_dimension_job, calendars.DATE_DIMENSION_SQL),
@@ -98,3 +98,26 @@ def test_job_matches_sql_on_odd_tables(spark, data_root, job, sql):
     if not os.path.isdir(odd):
         pytest.skip("no odd tables next to the scale folders")
     assert diff(job(spark, odd), odd, sql) is None
+
+
+NEWER_CASES = [
+    (trip_changes.trip_change_merge_job, trip_changes.CURRENT_TRIPS_SQL),
+    (trip_changes.trip_revenue_restatement_job, trip_changes.RESTATEMENT_SQL),
+    (trip_facts.trip_fact_publish_job, trip_facts.PUBLISHED_TRIPS_SQL),
+    (trip_facts.driver_work_shifts_job, trip_facts.DRIVER_SHIFTS_SQL),
+    (trip_facts.trip_city_flows_job, trip_facts.CITY_FLOWS_SQL),
+    (trip_facts.holiday_demand_report_job, trip_facts.HOLIDAY_DEMAND_SQL),
+    (sales.sales_fact_build_job, sales.SALES_FACT_SQL),
+    (sales.product_inventory_balance_job, sales.INVENTORY_BALANCE_SQL),
+    (bikeshare.station_capacity_usage_job, bikeshare.CAPACITY_USAGE_SQL),
+    (bikeshare.station_outage_spells_job, bikeshare.OUTAGE_SPELLS_SQL),
+]
+
+
+@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
+@pytest.mark.parametrize("job,sql", NEWER_CASES, ids=[c[0].__name__ for c in NEWER_CASES])
+def test_newer_job_matches_sql(spark, data_root, tables, job, sql):
+    folder = os.path.join(data_root, tables)
+    if not os.path.isdir(folder):
+        pytest.skip("no odd tables next to the scale folders")
+    assert diff(job(spark, folder), folder, sql) is None
