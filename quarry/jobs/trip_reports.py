@@ -9,7 +9,7 @@ from quarry import reports as R
 from quarry.ingest import table_over_partition
 from quarry.jobs.calendars import TRIP_CALENDAR_END, TRIP_CALENDAR_START
 from quarry import dimensions as D
-from quarry.plans.layout import Hash, Replicate, RoundRobin, create_table_as, read_dimension
+from quarry.plans.layout import Hash, Replicate, RoundRobin, create_table_as
 from quarry.plans.summary import materialize, refresh_additive
 from quarry.tables import TRIP_COLUMNS, read_table
 from quarry.workspace import Workspace
@@ -206,7 +206,7 @@ def trip_join_replicated_calendar_job(spark: SparkSession, data_dir: str) -> Dat
     ws = Workspace(spark, "replicated_calendar_join")
     create_table_as(_trips(spark, data_dir), ws.table("trip"), RoundRobin(60))
     create_table_as(_calendar(spark), ws.table("calendar"), Replicate())
-    trips, cal = ws.read("trip"), read_dimension(spark, ws.table("calendar"))
+    trips, cal = ws.read("trip"), ws.read("calendar")
     return (trips.join(cal, trips["date_id"] == cal["DateKey"])
                  .groupBy("Year", "YearMonth")
                  .agg(F.count(F.lit(1)).alias("trip_count"), F.sum("total_amount").alias("total_amount_sum")))

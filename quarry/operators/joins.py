@@ -1,24 +1,10 @@
-"""Join helpers: size-checked broadcast and per-key pair counting."""
+"""Counting the pairs of an equi-join per key."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest dimension, in rows, that is ever broadcast on a hint.
-BROADCAST_ROW_LIMIT = 2_000_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Hint a broadcast only after proving the side has at most ``max_rows`` rows.
-
-    The proof reads at most ``max_rows + 1`` rows.  Larger sides are returned
-    unhinted, so the planner falls back to a shuffle join (and adaptive
-    execution may still broadcast them if they turn out small).
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
 
 def key_counts(df: DataFrame, key: str, name: str) -> DataFrame:
     """Rows per non-NULL key (NULL keys never match in an inner join)."""

@@ -8,7 +8,7 @@ Layouts:
   write task produces exactly one file per bucket.
 * ``RoundRobin(outputs)``: rows spread over exactly ``outputs`` files whose row
   counts differ by at most one, without a key.
-* ``Replicate()``: one compact file, marked so readers broadcast it.
+* ``Replicate()``: few compact files, which the planner broadcasts while they are small.
 * ``Ordered(by)``: range-partitioned and sorted within each file, so min/max
   statistics let range filters skip files and row groups.
 """
@@ -23,7 +23,6 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.operators.joins import broadcast_if_small
 from quarry.operators.keys import with_row_index
 
 LAYOUT_PROPERTY = "quarry.layout"
@@ -47,7 +46,7 @@ class RoundRobin:
 
 @dataclass(frozen=True)
 class Replicate:
-    """A dimension for broadcast joins; ``read_dimension`` hints the broadcast only while it is small."""
+    """A dimension for joins, in few files; the planner broadcasts it while its size in bytes allows."""
 
 
 @dataclass(frozen=True)
@@ -151,14 +150,6 @@ def layout_of(spark: SparkSession, table: str) -> str:
     return props.get(LAYOUT_PROPERTY, "heap")
 
 
-def read_dimension(spark: SparkSession, table: str) -> DataFrame:
-    """Read a table for joining; replicated tables are broadcast once their size is proven."""
-    df = spark.table(table)
-    if layout_of(spark, table) == "replicated":
-        return broadcast_if_small(df)
-    return df
-
-
 def append_by_position(df: DataFrame, table: str) -> None:
     """Append a query's rows to an existing table, matching columns by position."""
     target = df.sparkSession.table(table)

@@ -1,7 +1,7 @@
 """Reports over the taxi star schema.
 
 Dimensions (zones, medallions, drivers, calendar) are small and fixed in size;
-they are joined with ``broadcast_if_small`` so the trip fact never shuffles for
+the planner broadcasts them by their size, so the trip fact rarely shuffles for
 a join.  Aggregates combine map-side before their single exchange.
 """
 
@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from quarry.functions.temporal import year_month, yyyymmdd_to_date
 from quarry.functions.text import fold, trim_fold
-from quarry.operators.joins import broadcast_if_small
 from quarry.operators.ranking import rank_within, top_n_per_group
 
 CARD, CASH = "crd", "csh"
@@ -26,7 +25,7 @@ def payment_kind(c: Column | str = "payment_type") -> Column:
 
 def pickup_locations(trips: DataFrame, zones: DataFrame, keep_unmatched: bool = False) -> DataFrame:
     """Trips with their pickup zone's county, city and state (raw text)."""
-    z = broadcast_if_small(zones.select(F.col("geography_id"), "county", "city", "state"))
+    z = zones.select(F.col("geography_id"), "county", "city", "state")
     how = "left" if keep_unmatched else "inner"
     return trips.join(z, trips["pickup_geography_id"] == z["geography_id"], how)
 
@@ -116,10 +115,10 @@ def medallion_monthly_activity(trips: DataFrame) -> DataFrame:
 def star_report(trips: DataFrame, zones: DataFrame, medallions: DataFrame, drivers: DataFrame,
                 calendar: DataFrame) -> DataFrame:
     """Monthly trips, revenue, medallions and drivers per pickup state through all dimensions."""
-    z = broadcast_if_small(zones.select("geography_id", "state"))
-    m = broadcast_if_small(medallions.select("medallion_id"))
-    h = broadcast_if_small(drivers.select("hackney_license_id"))
-    c = broadcast_if_small(calendar.select("DateKey", "Year", "MonthKey"))
+    z = zones.select("geography_id", "state")
+    m = medallions.select("medallion_id")
+    h = drivers.select("hackney_license_id")
+    c = calendar.select("DateKey", "Year", "MonthKey")
     joined = (trips.join(z, trips["pickup_geography_id"] == z["geography_id"])
                    .join(m, "medallion_id").join(h, "hackney_license_id")
                    .join(c, trips["date_id"] == c["DateKey"]))
@@ -143,7 +142,7 @@ def orphan_keys(trips: DataFrame, zones: DataFrame, medallions: DataFrame, drive
               ("hackney_license_id", drivers, "hackney_license_id")]
     flagged = trips.select(*[c for c, _, _ in checks])
     for i, (col, dim, key) in enumerate(checks):
-        keys = broadcast_if_small(dim.select(F.col(key).alias(f"_k{i}")).distinct())
+        keys = dim.select(F.col(key).alias(f"_k{i}")).distinct()
         flagged = flagged.join(keys, flagged[col] == keys[f"_k{i}"], "left")
     aggs = []
     for i, (col, _, _) in enumerate(checks):

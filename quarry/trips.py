@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from quarry.functions.temporal import date_to_key, midnight_ntz, yyyymmdd_to_date
 from quarry.functions.text import fold
-from quarry.operators.joins import broadcast_if_small
 
 UNKNOWN_MEMBER = -1  # the dimension row that stands for a missing or unmatched key
 
@@ -18,7 +17,7 @@ def with_known_keys(trips: DataFrame, dimensions: dict[str, DataFrame], where: C
     ``dimensions`` maps a key column of ``trips`` to a table whose first column holds the known keys.
     """
     for key, dimension in dimensions.items():
-        known = broadcast_if_small(dimension.select(F.col(dimension.columns[0]).alias("_known")).distinct())
+        known = dimension.select(F.col(dimension.columns[0]).alias("_known")).distinct()
         found = F.when(where & F.col("_known").isNull(), F.lit(UNKNOWN_MEMBER)).otherwise(F.col(key))
         trips = trips.join(known, F.col(key) == F.col("_known"), "left").withColumn(key, found.cast(trips.schema[key].dataType)).drop("_known")
     return trips
@@ -62,7 +61,7 @@ def city_flows(trips: DataFrame, zones: DataFrame) -> DataFrame:
     """
     pairs = trips.groupBy("pickup_geography_id", "dropoff_geography_id").agg(F.count("*").alias("n"), F.sum("total_amount").alias("total"))
     for side in ("pickup", "dropoff"):
-        city = broadcast_if_small(zones.select(F.col("geography_id").alias(f"{side}_geography_id"), fold("state").alias(f"{side}_state"), fold("city").alias(f"{side}_city")))
+        city = zones.select(F.col("geography_id").alias(f"{side}_geography_id"), fold("state").alias(f"{side}_state"), fold("city").alias(f"{side}_city"))
         pairs = pairs.join(city, f"{side}_geography_id")
     place = ["pickup_state", "pickup_city", "dropoff_state", "dropoff_city"]
     there = F.struct(*place, F.col("n").alias("there"), F.lit(0).cast("long").alias("back"), "total")

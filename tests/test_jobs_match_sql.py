@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from quarry.compare import diff
+from compare import diff
 from quarry.jobs import bikeshare, calendars, loads, quality, rates, sales, streams, trip_changes, trip_facts, trip_layouts, trip_reports
 
 CASES = [

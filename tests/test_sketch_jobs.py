@@ -3,7 +3,7 @@
 import math
 from collections import defaultdict
 
-from quarry.compare import duckdb_rows
+from compare import duckdb_rows
 from quarry.jobs import trip_layouts as TL
 
 

@@ -8,7 +8,7 @@ from collections import Counter
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from quarry.compare import diff
+from compare import diff
 from quarry.jobs import bikeshare, rates, streams
 from quarry.jobs.streams import ZONE_HOURLY_SQL
 from quarry.streaming.trip_csv import quarantined_lines
