@@ -3,7 +3,8 @@
 All rolling word 3-grams of the texts are joined to their places in license templates.  Matches with
 the same offset between text and template lie on one diagonal; a full diagonal is a verbatim copy.
 Neighbouring diagonals are merged, which bridges inserted and missing words, and a merged span
-counts if it covers enough of its template.
+counts if it covers enough of its template.  Licenses of one family share most of their wording, so
+of the notices that cover the same words only the best covered one counts.
 """
 
 from __future__ import annotations
@@ -19,11 +20,19 @@ WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 #: Phrases that name a license on their own, wherever they stand.
 PHRASES = {"under the mit license": "mit", "apache license version 2": "apache-2", "cc by nc": "cc-by-nc"}
 
-#: Notices that are recognised with small changes.
+#: Notices that are recognised with small changes.  The GNU licenses name their version before the license, after it or later on.
 NOTICES = {
     "licensed under the gnu general public license version": "gpl",
     "licensed under the gnu lesser general public license version": "lgpl",
     "licensed under the gnu affero general public license version": "agpl",
+    "under the terms of the gnu general public license": "gpl",
+    "under the terms of the gnu lesser general public license": "lgpl",
+    "under the terms of the gnu library general public license": "lgpl",
+    "under the terms of the gnu affero general public license": "agpl",
+    "of the gnu general public license as published by": "gpl",
+    "of the gnu lesser general public license as published by": "lgpl",
+    "of the gnu library general public license as published by": "lgpl",
+    "of the gnu affero general public license as published by": "agpl",
     "subject to the terms of the mozilla public license version": "mpl",
     "licensed under the apache license version": "apache",
     "licensed under a creative commons attribution sharealike international license": "cc-by-sa",
@@ -74,8 +83,8 @@ def scan_licenses(docs: DataFrame, phrases: Mapping[str, str] = PHRASES, notices
     ``docs`` needs ``doc_id`` and ``text``; other columns are ignored.  Returns a row per row of ``docs``:
     doc_id, n_words, n_base (verbatim places of ``phrases``), first_word and last_word (smallest and
     largest start of one, in words from 0; else null), base_labels (their labels), labels (with those of
-    templates covered by ``coverage`` or more; both distinct, sorted, comma-joined) and score (the best
-    cover of a template, 0 without matches).  Diagonals up to ``gap`` words apart are merged.  Null and
+    notices covered by ``coverage`` or more, and by no less than others at the same words; both distinct,
+    sorted, comma-joined) and score (the best cover of a template, 0 without matches).  Diagonals up to ``gap`` words apart are merged.  Null and
     empty texts have no words and no labels; an empty table gives an empty result.
     """
     templates = F.broadcast(template_grams(docs.sparkSession, phrases, notices).withColumnRenamed("gram", "template_gram"))
@@ -86,18 +95,24 @@ def scan_licenses(docs: DataFrame, phrases: Mapping[str, str] = PHRASES, notices
     text = ["row", "doc_id", "n_words"]
     template = ["template", "label", "phrase", "grams"]
     diagonals = (matches.groupBy(*text, *template, (F.col("at") - F.col("place")).alias("start"))
-                 .agg(F.count("place").alias("votes")))
+                 .agg(F.count("place").alias("votes"), F.min("at").alias("from"), F.max("at").alias("to")))
     one = Window.partitionBy("row", "template").orderBy("start")
     away = F.col("start") - F.lag("start").over(one)
     spans = (diagonals.withColumn("new", F.when(away <= gap, 0).otherwise(1)).withColumn("span", F.sum("new").over(one))
              .withColumn("exact", F.col("phrase") & (F.col("votes") == F.col("grams")))
              .groupBy(*text, *template, "span")
              .agg(F.least(F.sum("votes") / F.first("grams"), F.lit(1.0)).alias("covered"), F.count_if("exact").alias("places"),
-                  F.min(F.when(F.col("exact"), F.col("start"))).alias("first"), F.max(F.when(F.col("exact"), F.col("start"))).alias("last")))
+                  F.min(F.when(F.col("exact"), F.col("start"))).alias("first"), F.max(F.when(F.col("exact"), F.col("start"))).alias("last"),
+                  F.min("from").alias("from"), F.max("to").alias("to"))
+             .withColumn("notice", F.coalesce(~F.col("phrase") & (F.col("covered") >= coverage), F.lit(False))))
+    notices_found = Window.partitionBy("row", "notice").orderBy("from", "to")
+    reached = F.max("to").over(notices_found.rowsBetween(Window.unboundedPreceding, -1))
+    spans = (spans.withColumn("apart", F.when(F.col("from") <= reached, 0).otherwise(1)).withColumn("spot", F.sum("apart").over(notices_found))
+             .withColumn("notice", F.col("notice") & (F.col("covered") == F.max("covered").over(Window.partitionBy("row", "notice", "spot")))))
     labels = lambda found: F.array_join(F.array_sort(F.collect_set(F.when(found, F.col("label")))), ",")
     base = F.col("places") > 0
     return (spans.groupBy(*text)
             .agg(F.sum("places").alias("n_base"), F.min("first").cast("long").alias("first_word"), F.max("last").cast("long").alias("last_word"),
-                 labels(base).alias("base_labels"), labels(base | (~F.col("phrase") & (F.col("covered") >= coverage))).alias("labels"),
+                 labels(base).alias("base_labels"), labels(base | F.col("notice")).alias("labels"),
                  F.coalesce(F.max("covered"), F.lit(0.0)).alias("score"))
             .drop("row"))

@@ -39,6 +39,22 @@ def test_changed_notices_are_covered_and_others_are_not(spark):
         "verbatim": "mit", "word missing": "mit", "word more": "mit", "gpl": "gpl", "start": "", "scattered": "", "clean": ""}
 
 
+def test_gnu_headers_name_their_license(spark):
+    header = ("This program is free software: you can redistribute it and/or modify\n * it under the terms of the GNU {} as published by\n"
+              " * the Free Software Foundation, either version 3 of the License, or\n * (at your option) any later version.")
+    versioned = "it under the terms of version {} as published by the Free Software Foundation."
+    gpl, lgpl, agpl = (f"{kind}General Public License" for kind in ("", "Lesser ", "Affero "))
+    rows = [("gpl", header.format(gpl)), ("lgpl", header.format(lgpl)), ("agpl", header.format(agpl)), ("lgpl", header.format("Library " + gpl)),
+            ("gpl", header.format(gpl + " version 2")), ("lgpl", header.format(lgpl + " version 2.1")),
+            ("gpl", versioned.format("2 of the GNU " + gpl)), ("lgpl", versioned.format("2.1 of the GNU " + lgpl)),
+            ("lgpl", "Licensed under the GNU Lesser General Public License, version 3."), ("gpl,lgpl", header.format(gpl) + "\n" + header.format(lgpl)),
+            ("", "You may copy it under the terms of the GNU Free Documentation License, published by the Free Software Foundation."),
+            ("", "The GNU General Public License was written in 1989.")]
+    df = spark.createDataFrame([(n, text) for n, (_, text) in enumerate(rows)], "doc_id long, text string")
+    found = {r["doc_id"]: r["labels"] for r in scan_licenses(df).collect()}
+    assert [found[n] for n in range(len(rows))] == [labels for labels, _ in rows]
+
+
 def test_empty_table_and_short_templates(spark):
     df = spark.createDataFrame([], "doc_id long, text string")
     assert scan_licenses(df).collect() == []
