@@ -21,13 +21,13 @@ from quarry.session import ship_quarry
 BUCKETS = 1 << 15  # n-gram hashes; bounds the model whatever the corpus
 UNKNOWN = "und"
 _N = 3
-_LETTER = np.array([chr(i).isalpha() for i in range(0x10000)])
+_LETTER = np.char.isalpha(np.arange(0x110000, dtype=np.uint32).view("U1"))  # of every code point
 
 
 def ngrams(text: str | None) -> np.ndarray:
     """Buckets of the text's lower-cased letter trigrams, where any run of other characters is one gap; empty without letters."""
     points = np.frombuffer((text or "").lower().encode("utf-32-le"), np.uint32)
-    letter = (points > 0xFFFF) | _LETTER[np.minimum(points, 0xFFFF)]
+    letter = _LETTER[points]
     if not letter.any():
         return np.empty(0, np.int64)
     points = np.where(letter, points, 0)

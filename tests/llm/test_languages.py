@@ -18,14 +18,15 @@ def test_shares_of_mixed_texts(spark):
     names, logs = fit_languages(spark.createDataFrame(labelled, "lang string, text string"))
     assert names == ["aa", "bb", "cc"]
     rows = [("aa", text("aa", 30, rng)), ("bb", text("BB".lower(), 30, rng).upper()), ("mix", text("aa", 60, rng) + " " + text("cc", 20, rng)),
-            ("none", None), ("blank", ""), ("digits", "12 ½ -- 4"), ("odd", "漢字 😀 ж"), ("short", "ä")]
+            ("none", None), ("blank", ""), ("digits", "12 ½ -- 4"), ("emoji", "😀👍🏽 12 🇫🇷"), ("odd", "漢字 😀 ж"), ("high", "𐐷𠀀"), ("short", "ä")]
     df = spark.createDataFrame([(k, t, 1) for k, t in rows], "id string, text string, score int")
     found = {r["id"]: r for r in identify_languages(df, (names, logs)).collect()}
     assert found["aa"]["lang_pred"] == "aa" and found["aa"]["languages"] == {"aa": 1.0}
     assert found["bb"]["lang_pred"] == "bb" and found["short"]["lang_pred"] == "bb"
     assert set(found["mix"]["languages"]) == {"aa", "cc"} and abs(found["mix"]["score"] - 0.72) < 0.12
-    assert {k: (found[k]["lang_pred"], found[k]["score"]) for k in ("none", "blank", "digits")} == dict.fromkeys(("none", "blank", "digits"), (UNKNOWN, 0.0))
-    assert found["odd"]["lang_pred"] in names
+    without = ("none", "blank", "digits", "emoji")
+    assert {k: (found[k]["lang_pred"], found[k]["score"]) for k in without} == dict.fromkeys(without, (UNKNOWN, 0.0))
+    assert found["odd"]["lang_pred"] in names and found["high"]["lang_pred"] in names
     assert found["aa"].asDict().keys() == {"id", "text", "lang_pred", "score", "languages"}
 
 
