@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from quarry.llm.bpe import encode_documents
-from quarry.llm.languages import UNKNOWN, fit_languages, identify_languages
+from quarry.llm.languages import UNKNOWN, fit_languages, identify_languages, with_letters
 from quarry.llm.mixing import mix_sources, mixed_documents
 from quarry.llm.near_duplicates import without_near_duplicates
 from quarry.llm.scratch import stored
@@ -18,8 +18,14 @@ from quarry.tables import read_table
 
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents without any letter, whose language can't be told."""
-    found = identify_languages(docs, fit_languages(docs))
+    """Drop documents without any letter, whose language can't be told.
+
+    Without a labelled document there is no language to learn, and all documents with a letter stay.
+    """
+    model = fit_languages(docs)
+    if not model[0]:
+        return with_letters(docs)
+    found = identify_languages(docs, model)
     return found.where(found["lang_pred"] != UNKNOWN).select(*docs.columns)
 
 

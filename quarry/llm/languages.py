@@ -39,6 +39,17 @@ def ngrams(text: str | None) -> np.ndarray:
     return (mixed(total) % np.uint64(BUCKETS)).astype(np.int64)
 
 
+def with_letters(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose ``text`` has a letter."""
+    ship_quarry(docs.sparkSession)
+
+    def lettered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array([len(ngrams(text)) > 0 for text in batch["text"].to_pylist()], pa.bool_()))
+
+    return docs.mapInArrow(lettered, docs.schema)
+
+
 def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counts = defaultdict(lambda: np.zeros(BUCKETS, np.int64))
     for batch in batches:

@@ -17,6 +17,13 @@ def test_stages_keep_clean_documents(spark):
     assert docs.count() and docs.where("size(token_ids) = 0").isEmpty()
 
 
+def test_documents_without_labels_stay(spark):
+    rows = [(1, "some words", None, "s1", 10), (2, "12 😀", None, "s1", 4), (3, None, None, "s2", None), (4, "ж", None, None, 1)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    kept = corpus_pipeline.known_language(spark, docs, "")
+    assert kept.columns == docs.columns and sorted(map(tuple, kept.collect())) == [rows[0], rows[3]]
+
+
 def test_empty_documents(spark):
     docs = spark.createDataFrame([], "doc_id long, text string, lang string, source string, n_chars long")
     for _, stage in corpus_pipeline.STAGES:
