@@ -27,7 +27,7 @@ from quarry.session import ship_quarry
 
 SHARE = 200_000  # a word is frequent if it fills at least one in so many characters; the lexicon has no more words than this
 _CACHE = 400_000  # words whose ids a worker keeps at hand
-_LONG = 60  # bytes from which a word is merged by itself
+_LONG = 60  # most bytes of words in the lexicon and of parts that are merged together
 _SPACE = regex.compile(r"\s+")
 
 
@@ -194,9 +194,13 @@ def _encoder(config: str, lexicon: str) -> _Encoder:
 
 
 def frequent_words(docs: DataFrame, share: int) -> list[str]:
-    """The lower-case words that fill at least one in ``share`` characters of all texts, so at most ``share`` words."""
+    """The lower-case words that fill at least one in ``share`` characters of all texts, so at most ``share`` words.
+
+    Words of more than _LONG bytes are left out: in texts without white space they would be whole texts.
+    """
     total = docs.agg(F.sum(F.length("text"))).first()[0] or 0
-    counts = docs.select(F.explode(F.split(F.lower("text"), r"\s+")).alias("word")).where("word != ''").groupBy("word").count()
+    counts = docs.select(F.explode(F.split(F.lower("text"), r"\s+")).alias("word"))
+    counts = counts.where(F.octet_length("word").between(1, _LONG)).groupBy("word").count()
     return [r["word"] for r in counts.where(F.col("count") * F.length("word") * share >= total).select("word").collect()]
 
 

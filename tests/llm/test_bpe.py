@@ -4,7 +4,7 @@ import random
 import pytest
 from tokenizers import Tokenizer
 
-from quarry.llm.bpe import encode_documents
+from quarry.llm.bpe import encode_documents, frequent_words
 from quarry.llm.lexicon import Lexicon, build
 
 # Invented texts with letters of many scripts, long words, special tokens and odd spaces.
@@ -32,6 +32,11 @@ def test_ids_and_decoded_text_equal_the_library(spark, file, share):
         assert found[n] == (ids, library.decode(ids, skip_special_tokens=False)), text
 
 
+def test_frequent_words_are_short(spark):
+    texts = ["the cat the " + "x" * 60, "你好世界" * 500, "é" * 31, "QUJD" * 300, None]  # invented texts, some without white space
+    assert sorted(frequent_words(spark.createDataFrame([(t,) for t in texts], "text string"), 200_000)) == ["cat", "the", "x" * 60]
+
+
 def test_empty_table(spark, file):
     df = spark.createDataFrame([], "text string, decoded int")
     found = encode_documents(df, file)
