@@ -95,8 +95,8 @@ def _with_sets(size: int, hashes: int):
             for doc_id, candidate, blocks, text in zip(*(part[c].to_pylist() for c in ("doc_id", "candidate", "blocks", "text")), strict=True):
                 shingles = shingle_set(text, size)
                 if len(shingles):
-                    signature = minima(shingles, hashes) >> np.uint32(24)
-                    rows.append((doc_id, candidate, blocks, signature.astype(np.uint8).tobytes(), shingles.tobytes()))
+                    signature = minima(shingles, hashes).astype(np.uint8)  # the low bytes; the high ones of large sets are all 0
+                    rows.append((doc_id, candidate, blocks, signature.tobytes(), shingles.tobytes()))
             if rows:
                 yield _batch(rows, MEMBERS)
     return added

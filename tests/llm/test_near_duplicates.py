@@ -1,8 +1,11 @@
 import random
 import re
 
+import numpy as np
+import pyarrow as pa
+
 from quarry.llm.components import connected_components
-from quarry.llm.near_duplicates import banding, near_duplicates, without_near_duplicates
+from quarry.llm.near_duplicates import _with_sets, banding, near_duplicates, without_near_duplicates
 from quarry.llm.words import shingle_set, word_hashes
 
 
@@ -75,6 +78,13 @@ def test_banding_misses_one_pair_in_a_million():
         assert (1 - (min(percent, 99.9) / 100) ** rows) ** bands <= 1.01e-6 and rows * bands <= 360
 
 
+def test_signatures_tell_long_texts_apart():
+    rows = [{"doc_id": n, "candidate": 0, "blocks": 1, "text": " ".join(f"{kind}{i}" for i in range(5000))} for n, kind in enumerate("ab")]
+    found = [r for batch in _with_sets(5, 352)(iter([pa.RecordBatch.from_pylist(rows)])) for r in batch.to_pylist()]
+    one, other = (np.frombuffer(r["signature"], np.uint8) for r in found)
+    assert (one == other).mean() < 0.05
+
+
 def test_one_document_of_each_group_stays(spark):
     text = " ".join(f"w{i}" for i in range(80))
     rows = [("x", 3, text), ("x", 2, text + " more"), ("x", 2, text + " more"), ("y", 9, "other"), ("y", None, text), ("z", 10, None)]
