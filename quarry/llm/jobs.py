@@ -9,10 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm.bpe import encode_documents
+from quarry.llm.collocations import mine_collocations
 from quarry.llm.languages import fit_languages, identify_languages
 from quarry.llm.licenses import scan_licenses
 from quarry.llm.mixing import mix_sources
 from quarry.llm.near_duplicates import near_duplicates
+from quarry.llm.personal_data import find_personal_data
 from quarry.llm.token_counts import count_tokens, read_pieces, zipf_scores
 from quarry.llm.urls import judge_urls
 from quarry.llm.vector_search import top_k, whole_numbers
@@ -84,3 +86,19 @@ def mix_sources_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def scan_licenses_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """License phrases and notices in every document."""
     return scan_licenses(read_table(spark, data_dir, "documents"))
+
+
+def personal_data_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mail and network addresses, card and phone numbers of every document, and all spans of personal data."""
+    found = find_personal_data(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    kinds = ("email", "ip", "card", "phone")
+    of_kind = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    return found.select("doc_id", *[of_kind(k) for k in kinds],
+                        F.sha2(listed(F.filter("spans", lambda s: s["kind"].isin(*kinds))), 256).alias("base_sha256"),
+                        listed(F.col("spans")).alias("spans"))
+
+
+def collocations_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The phrases of each language that hold together best."""
+    return mine_collocations(read_table(spark, data_dir, "documents"))
