@@ -8,12 +8,10 @@ without it an older change that lands later would bring the trip back.
 
 from __future__ import annotations
 
-import uuid
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quarry.plans.layout import sibling_table, swap_tables
+from quarry.plans.file_table import FILE, FileTable
 
 CURRENT_COLUMNS = ["trip_id", "change_number", "date_id", "medallion_id", "pickup_geography_id", "payment_type",
                    "fare_amount", "tip_amount", "total_amount"]
@@ -22,21 +20,28 @@ CANCELLED = "delete"
 
 def newest_changes(changes: DataFrame) -> DataFrame:
     """Per trip, its change with the largest number; changes landed twice are equal and count once."""
-    whole = F.struct("operation", *CURRENT_COLUMNS)
-    return changes.groupBy(F.col("trip_id").alias("_trip")).agg(F.max_by(whole, "change_number").alias("_c")).select("_c.*")
+    rest = [c for c in CURRENT_COLUMNS if c not in ("trip_id", "change_number")]
+    newest = F.max(F.struct("change_number", "operation", *rest)).alias("_c")
+    return changes.groupBy("trip_id").agg(newest).select("_c.operation", *[c if c == "trip_id" else f"_c.{c}" for c in CURRENT_COLUMNS])
 
 
-def merge_changes(spark: SparkSession, table: str, landed: DataFrame) -> None:
+def merge_changes(table: FileTable, landed: DataFrame) -> int:
     """Merge landed changes, of one batch or of all that landed since the last merge, into the stored trips.
 
-    The merged table is written aside and swapped in, so a merge that stops leaves the old one in
-    place.  Merging batches in another order, or again, gives the same table.
+    Only changes that are newer than the stored ones count.  The files that hold their trips are written
+    anew together with new trips; all others stay as they are.  Merging batches in another order, or again, gives the
+    same rows, and a batch without news leaves the table alone.  Returns the number of trips changed or added.
     """
-    merged = newest_changes(spark.table(table).unionByName(landed.select("operation", *CURRENT_COLUMNS)))
-    token = uuid.uuid4().hex[:8]
-    staging = sibling_table(table, f"staging_{token}")
-    merged.write.format("parquet").saveAsTable(staging)
-    swap_tables(spark, table, staging, sibling_table(table, f"backup_{token}"))
+    stored = table.read_with_files().select(F.col("trip_id").alias("_trip"), F.col("change_number").alias("_stored"), FILE)
+    newest = newest_changes(landed.select("operation", *CURRENT_COLUMNS))
+    newer = F.col(FILE).isNull() | (F.coalesce("change_number", F.lit(-1)) > F.coalesce("_stored", F.lit(-1)))
+    news = newest.join(stored, F.col("trip_id").eqNullSafe(F.col("_trip")), "left").where(newer).select(*newest.columns, FILE).checkpoint()
+    count = news.count()
+    if count:
+        files = [r[0] for r in news.select(FILE).where(F.col(FILE).isNotNull()).distinct().collect()]
+        merged = newest_changes(table.read(files).unionByName(news.drop(FILE)))
+        table.replace(files, merged.repartitionByRange("trip_id"))
+    return count
 
 
 def current_trips(newest: DataFrame) -> DataFrame:

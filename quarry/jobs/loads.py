@@ -4,6 +4,7 @@ reports and table maintenance."""
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,8 +12,9 @@ from pyspark.sql import functions as F
 from quarry import audit as A
 from quarry.ingest import (TRIP_CSV_FIELDS, LoadRefused, copy_into, publish_checked, read_checked_lines,
                            staged_lines)
+from quarry.plans.file_table import FileTable
 from quarry.plans.layout import Replicate, create_table_as, reset_tables
-from quarry.plans.maintenance import compact, rebuild, row_group_health
+from quarry.plans.maintenance import row_group_health
 from quarry.sources.delimited import Field
 from quarry.tables import read_table
 from quarry.workspace import Workspace
@@ -188,29 +190,26 @@ def load_audit_by_label(spark: SparkSession, loads: Sequence[tuple[str, Sequence
     return A.audit_by_label(ws.read("load_audit"))
 
 
-def trip_table_compaction(spark: SparkSession, table: str, min_rows: int, target_rows: int) -> DataFrame:
+def trip_table_compaction(table: FileTable, min_rows: int, target_rows: int) -> DataFrame:
     """Compact the stored trip table (files below ``min_rows`` stay open and untouched)."""
-    compact(spark, table, min_rows, target_rows)
-    return spark.table(table)
+    table.compact(min_rows, target_rows)
+    return table.read()
 
 
-def trip_table_rebuild(spark: SparkSession, table: str, target_rows: int) -> DataFrame:
+def trip_table_rebuild(table: FileTable, target_rows: int) -> DataFrame:
     """Rebuild the stored trip table into sorted files of ``target_rows`` rows."""
-    rebuild(spark, table, target_rows, PICKUP_ORDER)
-    return spark.table(table)
+    table.rebuild(target_rows, PICKUP_ORDER)
+    return table.read()
 
 
-def trip_row_group_health(spark: SparkSession, table: str, min_rows: int, target_rows: int) -> DataFrame:
+def trip_row_group_health(table: FileTable, min_rows: int, target_rows: int) -> DataFrame:
     """Row-group health of the stored trip table before and after compaction and rebuild."""
-    before = row_group_health(spark, {"trip": table}, min_rows).checkpoint(eager=True)
-    compact(spark, table, min_rows, target_rows)
-    compacted = row_group_health(spark, {"trip": table}, min_rows).checkpoint(eager=True)
-    rebuild(spark, table, target_rows, PICKUP_ORDER)
-    rebuilt = row_group_health(spark, {"trip": table}, min_rows)
-    phases = [before.select(F.lit("before").alias("phase"), "*"),
-              compacted.select(F.lit("after_compaction").alias("phase"), "*"),
-              rebuilt.select(F.lit("after_rebuild").alias("phase"), "*")]
-    return phases[0].unionByName(phases[1]).unionByName(phases[2])
+    phases = []
+    for phase, change in (("before", lambda: None), ("after_compaction", lambda: table.compact(min_rows, target_rows)),
+                          ("after_rebuild", lambda: table.rebuild(target_rows, PICKUP_ORDER))):
+        change()
+        phases.append(row_group_health(table.spark, {"trip": table}, min_rows).select(F.lit(phase).alias("phase"), "*"))
+    return reduce(DataFrame.unionByName, phases)
 
 
 def load_duration_quantiles_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -91,3 +91,19 @@ def rate_gap_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def decode_base64_payloads(encoded: DataFrame) -> DataFrame:
     """Decode base64 payloads (column ``encoded``), parse their JSON and flag rows that fail."""
     return decode_payloads(encoded, "encoded", {"base": "$.base", "rate_date": "$.date"}, keep=("fetched_at",))
+
+
+TRIP_TOTALS_IN_DOLLARS_SQL = f"""
+WITH r AS (SELECT CAST(date AS DATE) AS rate_date, rate FROM ({EXCHANGE_RATE_UPSERT_SQL})
+           WHERE "currencyFrom" = 'EUR' AND "currencyTo" = 'USD' AND rate IS NOT NULL),
+t AS (SELECT *, CAST(try_strptime(CAST(date_id AS VARCHAR), '%Y%m%d') AS DATE) AS d FROM taxi_trip)
+SELECT date_id, medallion_id, hackney_license_id, pickup_time_id, total_amount, rate_date, rate,
+       CAST(round(CAST(total_amount AS DECIMAL(19,4)) * CAST(rate AS DECIMAL(18,5)), 4) AS DECIMAL(38,4)) AS converted_total
+FROM t ASOF LEFT JOIN r ON t.d >= r.rate_date
+"""
+
+
+def trip_totals_in_dollars_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every trip's total in US dollars at the last exchange rate known by its day, also where days lack a rate."""
+    ws = Workspace(spark, "trip_totals_in_dollars")
+    return RT.totals_in_currency(read_table(spark, data_dir, "taxi_trip"), spark.table(build_rate_table(spark, data_dir, ws)), "USD")

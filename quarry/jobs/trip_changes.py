@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry import changes as C
+from quarry.plans.file_table import FileTable
 from quarry.tables import read_table
 from quarry.workspace import Workspace
 
@@ -33,13 +34,12 @@ def trip_change_merge_job(spark: SparkSession, data_dir: str) -> DataFrame:
     older half of the batches, then the rest."""
     ws = Workspace(spark, "trip_changes")
     landed = read_table(spark, data_dir, "trip_change")
-    table = ws.table("trip_newest_change")
-    C.newest_changes(landed.limit(0)).write.format("parquet").saveAsTable(table)
+    table = FileTable.create(C.newest_changes(landed.limit(0)), ws.path("trip_newest_change"))
     middle = landed.agg(F.percentile_approx("batch_id", 0.5)).scalar()
     older = F.coalesce(F.col("batch_id") <= middle, F.lit(True))
     for batches in (landed.where(older), landed.where(~older)):
-        C.merge_changes(spark, table, batches)
-    return C.current_trips(spark.table(table))
+        C.merge_changes(table, batches)
+    return C.current_trips(table.read())
 
 
 def trip_revenue_restatement_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from quarry.session import ship_quarry
 
@@ -51,11 +50,3 @@ def row_groups(spark: SparkSession, files: list[str]) -> DataFrame:
     paths = spark.createDataFrame([(f,) for f in files], "file_path string")
     paths = paths.repartition(max(1, min(len(files), 512)))
     return paths.mapInPandas(_read_footers, ROW_GROUP_SCHEMA)
-
-
-def file_rows(spark: SparkSession, table: str) -> DataFrame:
-    """Rows and bytes per data file of a table."""
-    groups = row_groups(spark, data_files(spark, table))
-    return (groups.groupBy("file_path")
-                  .agg(F.sum("num_rows").alias("rows"), F.sum("compressed_bytes").alias("bytes"),
-                       F.count(F.lit(1)).alias("row_groups")))

@@ -1,7 +1,8 @@
-"""Table maintenance: compaction, full rebuild and row-group health.
+"""Maintenance of partitioned and bucketed catalog tables, and row-group health.
 
-Parquet tables are not transactional, so replacements are written to a staging
-table and published with ``swap_tables``.  Row groups are classified as:
+Replacements are written to a staging table in the layout of the old one and
+published with ``swap_tables``; tables without a layout are kept as file lists
+(``quarry.plans.file_table``), which replace single files.  Row groups are classified as:
 
 * open: fewer than ``min_rows`` rows (a small append that maintenance leaves alone);
 * closed: at least ``min_rows`` rows but stored uncompressed;
@@ -12,26 +13,19 @@ Deleted rows do not exist in Parquet and are always reported as 0.
 
 from __future__ import annotations
 
-import math
-import re
 import uuid
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.plans.files import data_files, file_rows, row_groups
-from quarry.plans.layout import LAYOUT_PROPERTY, layout_of, range_sorted, sibling_table, swap_tables
+from quarry.plans.file_table import FileTable
+from quarry.plans.files import data_files, row_groups
+from quarry.plans.layout import LAYOUT_PROPERTY, layout_of, sibling_table, swap_tables
 
 STATES = ("open", "closed", "compressed")
 
 
-def _hadoop_fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jvm
-
-
 def _table_location(spark: SparkSession, table: str) -> str:
     rows = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").collect()
     for r in rows:
@@ -40,30 +34,6 @@ def _table_location(spark: SparkSession, table: str) -> str:
     raise ValueError(f"{table} has no location")
 
 
-def _copy_files(spark: SparkSession, files: list[str], folder: str) -> None:
-    """Copy files as they are; the table they belong to stays whole."""
-    for f in files:
-        fs, jvm = _hadoop_fs(spark, f)
-        src = jvm.org.apache.hadoop.fs.Path(f)
-        dst = jvm.org.apache.hadoop.fs.Path(folder.rstrip("/") + "/" + src.getName())
-        target, _ = _hadoop_fs(spark, folder)
-        if not jvm.org.apache.hadoop.fs.FileUtil.copy(fs, src, target, dst, False, spark.sparkContext._jsc.hadoopConfiguration()):
-            raise OSError(f"could not copy {f} to {folder}")
-
-
-def _laid_out_like(writer: DataFrameWriter, spark: SparkSession, table: str) -> DataFrameWriter:
-    """Give the writer the partition and bucket columns of an existing table."""
-    about = {r["col_name"]: r["data_type"] for r in spark.sql(f"DESCRIBE TABLE EXTENDED {table}").collect()}
-    columns = spark.catalog.listColumns(table)
-    if partitions := [c.name for c in columns if c.isPartition]:
-        writer = writer.partitionBy(*partitions)
-    if buckets := [c.name for c in columns if c.isBucket]:
-        writer = writer.bucketBy(int(about["Num Buckets"]), *buckets)
-        if sort := re.findall(r"`([^`]+)`", about.get("Sort Columns", "")):
-            writer = writer.sortBy(*sort)
-    return writer
-
-
 def _swap_in(spark: SparkSession, table: str, staging: str, backup: str) -> None:
     """Publish ``staging`` as ``table`` and point both tables' partitions to where their folders are now.
 
@@ -80,77 +50,43 @@ def _swap_in(spark: SparkSession, table: str, staging: str, backup: str) -> None
         spark.catalog.refreshTable(name)
 
 
-def _keep_layout_property(spark: SparkSession, table: str, staging: str) -> None:
-    spark.sql(f"ALTER TABLE {staging} SET TBLPROPERTIES ('{LAYOUT_PROPERTY}' = '{layout_of(spark, table)}')")
-
-
-def compact(spark: SparkSession, table: str, min_rows: int, target_rows: int) -> dict:
-    """Merge the table's files of ``min_rows`` to ``target_rows`` rows into files of up to
-    ``target_rows`` rows; files below ``min_rows`` (open) and full files stay as they are.
-
-    The merged files are written to a staging table, the untouched files are
-    copied next to them, and the staging table is swapped in under the live name:
-    a failure before the swap changes nothing, and the backup holds every row.
-    A partitioned or bucketed table is written anew in its layout.
-    Returns counts of files merged and left alone.
-    """
-    stats = file_rows(spark, table).collect()  # one row per file: metadata, not data
-    merge = [r for r in stats if min_rows <= r["rows"] < target_rows]
-    keep = [r for r in stats if not (min_rows <= r["rows"] < target_rows)]
-    report = {"merged_files": len(merge), "kept_files": len(keep)}
-    if len(merge) < 2:
-        return report
-    schema = spark.table(table).schema
-    merged_rows = sum(r["rows"] for r in merge)
-    # Round-robin partitions differ by a few rows; a 10% margin keeps each under the target,
-    # so the row cap below never splits off a tiny file.
-    parts = max(1, math.ceil(merged_rows / (0.9 * target_rows)))
-    token = uuid.uuid4().hex[:8]
-    staging, backup = sibling_table(table, f"compact_{token}"), sibling_table(table, f"before_compact_{token}")
-    laid_out = [c.name for c in spark.catalog.listColumns(table) if c.isPartition or c.isBucket]
-    if laid_out:
-        report = {"merged_files": len(stats), "kept_files": 0}
-        rows = spark.table(table).hint("rebalance", *laid_out)
-        _laid_out_like(rows.write.option("maxRecordsPerFile", target_rows).format("parquet"), spark, table).saveAsTable(staging)
-    else:
-        (spark.read.schema(schema).parquet(*[r["file_path"] for r in merge])
-              .repartition(parts)
-              .write.option("maxRecordsPerFile", target_rows).format("parquet").saveAsTable(staging))
-        _copy_files(spark, [r["file_path"] for r in keep], _table_location(spark, staging))
-    _keep_layout_property(spark, table, staging)
-    _swap_in(spark, table, staging, backup)
-    return report
-
-
 def rebuild(spark: SparkSession, table: str, target_rows: int, order_by: list[str]) -> dict:
-    """Rewrite the whole table into files of ``target_rows`` rows sorted by ``order_by``.
+    """Rewrite a partitioned or bucketed table into files of up to ``target_rows`` rows sorted by ``order_by``.
 
-    Range partitioning puts neighbouring keys in the same task; each task sorts
-    its rows and cuts files at ``target_rows``, so at most one file per task is
-    smaller.  The result is published through a staging table and a swap; the
-    previous table is kept under a backup name.
+    Rows of one partition or bucket meet in one task, and only those that are large are split, so small files
+    don't multiply with the number of tasks.  Bucketed tables record the order.  The result is published through
+    a staging table and a swap; the previous table is kept under a backup name.
     """
-    df = spark.table(table)
-    total = df.count()
-    parts = max(1, math.ceil(total / target_rows))
+    columns = spark.catalog.listColumns(table)
+    partitions, buckets = [c.name for c in columns if c.isPartition], [c.name for c in columns if c.isBucket]
+    if not partitions and not buckets:
+        raise ValueError(f"{table} has neither partitions nor buckets; keep it as a file table")
     token = uuid.uuid4().hex[:8]
     staging, backup = sibling_table(table, f"rebuild_{token}"), sibling_table(table, f"before_rebuild_{token}")
-    writer = range_sorted(df, order_by, parts).write.option("maxRecordsPerFile", target_rows).format("parquet")
-    _laid_out_like(writer, spark, table).saveAsTable(staging)
-    _keep_layout_property(spark, table, staging)
+    about = {r["col_name"]: r["data_type"] for r in spark.sql(f"DESCRIBE TABLE EXTENDED {table}").collect()}
+    bucket = F.pmod(F.hash(*buckets), F.lit(int(about["Num Buckets"]))) if buckets else F.lit(0)
+    rows = spark.table(table).withColumn("_bucket", bucket).hint("rebalance", *partitions, "_bucket").drop("_bucket")
+    if not buckets:
+        rows = rows.sortWithinPartitions(*partitions, *order_by)
+    writer = rows.write.option("maxRecordsPerFile", target_rows).format("parquet")
+    if partitions:
+        writer = writer.partitionBy(*partitions)
+    if buckets:
+        writer = writer.bucketBy(int(about["Num Buckets"]), *buckets).sortBy(*order_by)
+    writer.saveAsTable(staging)
+    spark.sql(f"ALTER TABLE {staging} SET TBLPROPERTIES ('{LAYOUT_PROPERTY}' = '{layout_of(spark, table)}')")
     _swap_in(spark, table, staging, backup)
-    return {"rows": total, "write_tasks": parts, "backup": backup}
+    return {"backup": backup}
 
 
-def row_group_health(spark: SparkSession, tables: dict[str, str], min_rows: int) -> DataFrame:
+def row_group_health(spark: SparkSession, tables: dict[str, str | FileTable], min_rows: int) -> DataFrame:
     """Per table and its distribution (recorded layout): files, row groups, rows and
     columns, and per state (open, closed, compressed) the count, total, smallest,
     largest and average rows of its row groups; deleted rows are always 0."""
     frames = []
     for name, table in tables.items():
-        frames.append(row_groups(spark, data_files(spark, table))
-                      .withColumn("table_name", F.lit(name))
-                      .withColumn("distribution", F.lit(layout_of(spark, table))))
+        files, layout = (table.paths(), "heap") if isinstance(table, FileTable) else (data_files(spark, table), layout_of(spark, table))
+        frames.append(row_groups(spark, files).withColumn("table_name", F.lit(name)).withColumn("distribution", F.lit(layout)))
     groups = frames[0]
     for f in frames[1:]:
         groups = groups.unionByName(f)

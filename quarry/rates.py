@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.temporal import year_month, yyyymmdd_to_date
+from quarry.operators.asof import as_of_join
 from quarry.plans.layout import sibling_table, swap_tables
 from quarry.sources.payloads import rate_rows
 
@@ -88,3 +89,17 @@ def rate_gaps(history: DataFrame) -> DataFrame:
                              F.explode(F.sequence("_lo", "_hi", F.expr("INTERVAL 1 DAY"))).alias("missing_day"))
     present = days.withColumnRenamed("day", "missing_day")
     return every_day.join(present, ["currencyFrom", "currencyTo", "missing_day"], "left_anti")
+
+
+def totals_in_currency(trips: DataFrame, rates: DataFrame, currency: str, base: str = TRIP_CURRENCY) -> DataFrame:
+    """Every trip's total in another currency, at the last rate known by its day.
+
+    Trips before the first rate keep NULLs; amounts are exact and rounded half away from zero to 4 decimals.
+    """
+    known = (rates.where((F.col("currencyFrom") == base) & (F.col("currencyTo") == currency) & F.col("rate").isNotNull())
+                  .select(rate_day(F.col("date")).alias("day"), "rate"))
+    dated = trips.select("date_id", "medallion_id", "hackney_license_id", "pickup_time_id", "total_amount", yyyymmdd_to_date("date_id").alias("day"))
+    converted = F.round(F.col("total_amount") * F.col("rate"), 4).cast("decimal(38,4)")
+    return (as_of_join(dated, known, "day", ["rate"], known_at="rate_date").drop("day")
+            .select("date_id", "medallion_id", "hackney_license_id", "pickup_time_id", "total_amount", "rate_date", "rate",
+                    converted.alias("converted_total")))

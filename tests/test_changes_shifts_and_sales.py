@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from quarry import changes as C
 from quarry import feeds, sales, trips
+from quarry.plans.file_table import FileTable
 from quarry.tables import TRIP_COLUMNS
 from quarry.workspace import Workspace
 
@@ -31,10 +32,10 @@ def landed(spark):
 @pytest.mark.parametrize("order", [(1, 2, 3), (3, 2, 1), (2, 1, 1, 3, 2)])
 def test_changes_merge_in_any_order_and_again(spark, landed, order):
     ws = Workspace(spark, "changes_test")
-    C.newest_changes(landed.limit(0)).write.saveAsTable(ws.table("trip"))
+    table = FileTable.create(C.newest_changes(landed.limit(0)), ws.path("trip"))
     for batch in order:
-        C.merge_changes(spark, ws.table("trip"), landed.where(F.col("batch_id") == batch))
-    found = C.current_trips(ws.read("trip")).select("trip_id", "change_number", "date_id", "total_amount").collect()
+        C.merge_changes(table, landed.where(F.col("batch_id") == batch))
+    found = C.current_trips(table.read()).select("trip_id", "change_number", "date_id", "total_amount").collect()
     assert sorted(map(tuple, found)) == [(1, 2, 20240102, None), (3, 4, 20240102, Decimal(7))]
 
 

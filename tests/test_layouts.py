@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from quarry.jobs import trip_layouts as TL
 from quarry.jobs import trip_reports as TR
-from quarry.plans.files import file_rows
+from quarry.plans.file_table import FileTable
 from quarry.plans.layout import RoundRobin, create_table_as, swap_tables
-from quarry.plans.maintenance import compact, rebuild, row_group_health
+from quarry.plans.maintenance import row_group_health
 from quarry.tables import TRIP_COLUMNS, read_table
 from quarry.workspace import Workspace
 
@@ -62,33 +62,29 @@ def test_identity_keys_law(spark, tiny):
 
 
 def _stored_trips(spark, tiny, purpose):
-    ws = Workspace(spark, purpose)
     trips = read_table(spark, tiny, "taxi_trip")
-    table = ws.table("trip")
-    trips.repartition(12).write.format("parquet").saveAsTable(table)
-    trips.filter(F.col("date_id") >= 20241201).repartition(3).write.insertInto(table)
+    table = FileTable.create(trips.repartition(12), Workspace(spark, purpose).path("trip"))
+    table.replace([], trips.filter(F.col("date_id") >= 20241201).repartition(3))
     return table, trips.count()
 
 
 def test_compaction_keeps_rows_and_open_files(spark, tiny):
     table, n = _stored_trips(spark, tiny, "test_compaction")
-    before = _multiset(spark.table(table))
+    before, stored = _multiset(table.read()), set(table.files())
     min_rows, target = n // 24, n // 3
-    open_before = sorted(r["rows"] for r in file_rows(spark, table).collect() if r["rows"] < min_rows)
-    report = compact(spark, table, min_rows, target)
-    assert report["merged_files"] == 12
-    stats = [r["rows"] for r in file_rows(spark, table).collect()]
-    assert sorted(r for r in stats if r < min_rows) == open_before
-    assert len(stats) < 15 and _multiset(spark.table(table)) == before
+    report = table.compact(min_rows, target)
+    assert report == {"merged_files": 12, "kept_files": 3}
+    assert len(stored & set(table.files())) == 3 and len(table.files()) < 15  # the small files are the very same ones
+    assert _multiset(table.read()) == before
 
 
 def test_rebuild_sorts_files_and_cuts_them_at_target(spark, tiny):
     table, n = _stored_trips(spark, tiny, "test_rebuild")
-    before = _multiset(spark.table(table))
+    before = _multiset(table.read())
     target = max(2, n // 5)
-    info = rebuild(spark, table, target, ["date_id", "pickup_time_id"])
-    assert _multiset(spark.table(table)) == before
-    rows = spark.table(table).select("_metadata.file_path", "_metadata.row_index", "date_id", "pickup_time_id").collect()
+    info = table.rebuild(target, ["date_id", "pickup_time_id"])
+    assert _multiset(table.read()) == before
+    rows = table.read().select("_metadata.file_path", "_metadata.row_index", "date_id", "pickup_time_id").collect()
     by_file = {}
     for r in rows:
         by_file.setdefault(r[0], []).append((r[1], r[2], r[3]))
@@ -102,7 +98,7 @@ def test_rebuild_sorts_files_and_cuts_them_at_target(spark, tiny):
 def test_row_group_health_counts_every_row(spark, tiny):
     table, n = _stored_trips(spark, tiny, "test_health")
     report = row_group_health(spark, {"trip": table}, min_rows=n // 24).collect()[0]
-    assert report["total_rows"] == spark.table(table).count()
+    assert report["total_rows"] == table.read().count()
     assert report["open_rows"] + report["closed_rows"] + report["compressed_rows"] == report["total_rows"]
     assert report["open_row_groups"] >= 3 and report["deleted_rows"] == 0
 

@@ -12,7 +12,8 @@ from quarry.ingest import copy_into
 from quarry.feeds import STATUS_COLUMNS
 from quarry.jobs import bikeshare, streams, users
 from quarry.plans.layout import Hash, create_table_as, insert_values
-from quarry.plans.maintenance import compact, rebuild
+from quarry.plans.files import data_files
+from quarry.plans.maintenance import rebuild
 from quarry.plans.summary import refresh_additive
 from quarry.tables import read_table
 from quarry.workspace import Workspace
@@ -43,16 +44,16 @@ def test_maintenance_keeps_partitions_buckets_and_backup(spark):
     rows = spark.range(4000).selectExpr("id", "id % 3 AS k", "cast(id % 2 AS int) AS p")
     rows.repartition(6).write.partitionBy("p").saveAsTable(ws.table("parted"))
     create_table_as(rows, ws.table("bucketed"), Hash("k", 4))
-    create_table_as(rows.repartition(6), ws.table("plain"))
-    insert_values(spark, ws.table("plain"), ["id"], [(-1,)])
-    for name in ("parted", "bucketed", "plain"):
+    files = {}
+    for name in ("parted", "bucketed"):
         before = ws.read(name).select("id", "k", "p").collect()
-        compact(spark, ws.table(name), 2, 3000)
         rebuild(spark, ws.table(name), 3000, ["id"])
+        files[name] = len(data_files(spark, ws.table(name)))
         assert sorted(ws.read(name).select("id", "k", "p").collect(), key=str) == sorted(before, key=str)
         for t in spark.catalog.listTables(ws.database):
             if t.name.startswith(name):
                 assert spark.table(f"{ws.database}.{t.name}").count() == len(before)
+    assert files == {"parted": 2, "bucketed": len({r[0] for r in rows.selectExpr("pmod(hash(k), 4)").distinct().collect()})}
     assert [c.name for c in spark.catalog.listColumns(ws.table("parted")) if c.isPartition] == ["p"]
     assert [c.name for c in spark.catalog.listColumns(ws.table("bucketed")) if c.isBucket] == ["k"]
 
