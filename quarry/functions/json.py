@@ -13,8 +13,15 @@ from pyspark.sql import functions as F
 
 
 def parse(text: Column | str) -> Column:
-    """Parse JSON text into a VARIANT, NULL when the text is NULL or not valid JSON."""
-    return F.try_parse_json(F.col(text) if isinstance(text, str) else text)
+    """Parse JSON text into a VARIANT, NULL when the text is NULL or not one valid JSON value.
+
+    Spark's parser stops after the first value, so the text is read as the first element of an array; a hash of the
+    text must follow as the second, which shows that nothing else stood behind the value.
+    """
+    text = F.col(text) if isinstance(text, str) else text
+    end = F.xxhash64(text).cast("string")
+    read = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), end, F.lit('"]')))
+    return F.when(F.try_variant_get(read, "$[1]", "string") == end, F.try_variant_get(read, "$[0]", "variant"))
 
 
 def scalar_text(variant: Column, path: str) -> Column:
@@ -45,8 +52,15 @@ def fragment(variant: Column, path: str) -> Column:
     return F.when(is_container, F.to_json(node))
 
 
+# A character for private use, which marks numbers while a fragment is cut out.
+_MARK = "\uE000"
+
+
 def array_fragment(text: Column | str, index: int) -> Column:
-    """The object or array at ``index`` of a JSON array, as compact JSON text in its own key order; else NULL."""
+    """The object or array at ``index`` of a JSON array, as compact JSON text with its keys, order and numbers as written; else NULL."""
     text = F.col(text) if isinstance(text, str) else text
     kind = F.schema_of_variant(F.try_variant_get(parse(text), f"$[{index}]", "variant"))
-    return F.when(kind.startswith("OBJECT") | kind.startswith("ARRAY"), F.get_json_object(text, f"$[{index}]"))
+    # Numbers would be written in another form; as marked strings they stay.
+    marked = F.regexp_replace(text, r'("(?:[^"\\]|\\.)*+")|(-?[0-9][0-9.eE+-]*+)', f'$1"{_MARK}$2{_MARK}"')
+    cut = F.get_json_object(F.replace(marked, F.lit(f'"{_MARK}{_MARK}"'), F.lit("")), f"$[{index}]")
+    return F.when(kind.startswith("OBJECT") | kind.startswith("ARRAY"), F.regexp_replace(cut, f'"{_MARK}([^{_MARK}]*){_MARK}"', "$1"))

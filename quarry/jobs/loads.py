@@ -3,7 +3,10 @@ reports and table maintenance."""
 
 from __future__ import annotations
 
+import re
+import uuid
 from collections.abc import Sequence
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +16,7 @@ from quarry import audit as A
 from quarry.ingest import (TRIP_CSV_FIELDS, LoadRefused, copy_into, publish_checked, read_checked_lines,
                            staged_lines)
 from quarry.plans.file_table import FileTable
-from quarry.plans.layout import Replicate, create_table_as, reset_tables
+from quarry.plans.layout import Replicate, append_by_position, create_table_as, reset_tables
 from quarry.plans.maintenance import row_group_health
 from quarry.sources.delimited import Field
 from quarry.tables import read_table
@@ -176,6 +179,50 @@ def dimension_pipe_load(spark: SparkSession, path: str, max_rejects: int = 0) ->
     return table
 
 
+@dataclass(frozen=True)
+class LabelledLoad:
+    """Delimited text files below ``root`` whose names match ``pattern``, to load under ``label`` into a table with ``fields``."""
+    label: str
+    root: str
+    fields: Sequence[Field]
+    pattern: str = "*"
+    sep: str = ","
+    skip_header: bool = False
+
+    @property
+    def table(self) -> str:
+        """The name of the typed table: the label in lower case, other characters as one underscore."""
+        return re.sub("[^a-z0-9]+", "_", self.label.lower()).strip("_")
+
+
+def labelled_copy_load(spark: SparkSession, loads: Sequence[LabelledLoad], max_rejects: int = 0, ws: Workspace | None = None) -> DataFrame:
+    """Append each load's files to its typed table, unless more than ``max_rejects`` of its lines are rejected.
+
+    A refused load writes nothing.  Every load leaves a row in the table ``load_audit``; the result has the newest
+    one of each label, so a load that is repeated appends again but reports the same.
+    """
+    ws = ws or Workspace(spark, "labelled_copy")
+    audit = ws.table("load_audit")
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {audit} (label string, good_rows bigint, rejected_rows bigint, loaded boolean, loaded_rows bigint, "
+              "loaded_at timestamp) USING parquet")
+    for load in loads:
+        target, columns = ws.table(load.table), [f.name for f in load.fields]
+        staged = _stage_lines(spark, read_checked_lines(spark, load.root, load.fields, load.sep, load.pattern, load.skip_header), load.fields, ws,
+                              f"staged_{uuid.uuid4().hex}")
+        good, bad = _accepted_counts(spark, staged)
+        accepted = spark.table(staged).where("accepted").select(*columns)
+        if not spark.catalog.tableExists(target.replace("`", "")):
+            accepted.limit(0).write.format("parquet").saveAsTable(target)
+        if bad <= max_rejects:
+            append_by_position(accepted, target)
+        spark.sql(f"DROP TABLE {staged}")
+        entry = spark.createDataFrame([(load.label, good, bad, bad <= max_rejects, good if bad <= max_rejects else 0)],
+                                      "label string, good_rows bigint, rejected_rows bigint, loaded boolean, loaded_rows bigint")
+        append_by_position(entry.withColumn("loaded_at", F.current_timestamp()), audit)
+    newest = F.max_by(F.struct("good_rows", "rejected_rows", "loaded", "loaded_rows"), "loaded_at").alias("newest")
+    return spark.table(audit).groupBy("label").agg(newest).select("label", "newest.*")
+
+
 def load_audit_by_label(spark: SparkSession, loads: Sequence[tuple[str, Sequence[str]]]) -> DataFrame:
     """Run labelled loads of landed Parquet files into one table and report files and rows per label."""
     ws = Workspace(spark, "labelled_loads")

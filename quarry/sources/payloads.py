@@ -21,7 +21,7 @@ def rate_rows(payloads: DataFrame, payload: str = "payload", keep: tuple[str, ..
     ``currencyTo`` the entry's key as written and ``rate`` the number rounded
     half up to 5 decimals.  Failed responses (no rates object) give no rows.
     """
-    parsed = payloads.select(*keep, F.from_json(F.col(payload), RATE_RESPONSE_SCHEMA).alias("_r"))
+    parsed = payloads.select(*keep, F.when(J.parse(payload).isNotNull(), F.from_json(payload, RATE_RESPONSE_SCHEMA)).alias("_r"))
     exploded = parsed.select(*keep, F.col("_r.base").alias("_base"), F.col("_r.date").alias("_date"),
                              F.explode("_r.rates").alias("_cur", "_rate"))
     day = F.try_to_date(F.col("_date"), "yyyy-MM-dd")

@@ -152,3 +152,24 @@ def test_relative_names_ignore_scheme_and_authority(spark):
     assert got[0] == "a/b.csv.gz"
     got = [r[0] for r in df.select(relative_name(F.col("p"), "/tmp/land/")).collect()]
     assert got[1:] == ["x.csv", "y.csv"]
+
+
+def test_json_must_be_one_value(spark):
+    texts = ['[{"a":1}]', ' {"a": "x] y"} ', "null", "7", '"x"',  # valid
+             '[{"a":1}] x', '{"a":1}}', '{"a":1} {"b":2}', '[{"a":1}],[2]', "1, 2", "1] [2", "tru", "", " ", '{"a":']
+    df = spark.createDataFrame([(n, t) for n, t in enumerate(texts)], "n int, t string")
+    assert [r["v"] for r in df.select("n", J.is_valid("t").alias("v")).orderBy("n").collect()] == [n < 5 for n in range(len(texts))]
+
+
+def test_fragments_keep_numbers_as_written(spark):
+    rows = {'[{"b": 1e3, "a": [1.10, -0]}, {"x": "1.50 \\"2\\""}]': ('{"b":1e3,"a":[1.10,-0]}', '{"x":"1.50 \\"2\\""}'),
+            '[{"mechanical":4}] x': (None, None), '[7, {"ebike":"07"}]': (None, '{"ebike":"07"}'), '{"a":1}': (None, None)}
+    df = spark.createDataFrame([(t,) for t in rows], "t string")
+    found = {r["t"]: (r["a"], r["b"]) for r in df.select("t", J.array_fragment("t", 0).alias("a"), J.array_fragment("t", 1).alias("b")).collect()}
+    assert found == rows
+
+
+def test_damaged_rate_responses_give_no_rows(spark):
+    good = '{"success":true,"base":"EUR","date":"2024-01-02","rates":{"USD":1.1}}'
+    df = spark.createDataFrame([(good,), (good + " trailing",), (good + "}",), (good + good,)], "payload string")
+    assert rate_rows(df).count() == 1
