@@ -3,7 +3,7 @@ import re
 
 import pytest
 
-from quarry.llm.licenses import NOTICES, PHRASES, scan_licenses
+from quarry.llm.licenses import NOTICES, PHRASES, TERMS, scan_licenses
 
 
 def places(text):
@@ -55,6 +55,37 @@ def test_gnu_headers_name_their_license(spark):
     assert [found[n] for n in range(len(rows))] == [labels for labels, _ in rows]
 
 
+def test_notices_equal_a_search_word_by_word(spark):
+    """Each text is one changed template: the share of its words that stand in unchanged runs of three decides."""
+    rng = random.Random(9)
+    split = lambda t: re.findall("[a-z0-9]+", t.lower())
+    rows, wanted = [], {}
+    for n in range(150):
+        template, label = rng.choice(list(TERMS.items()))
+        words = split(template)
+        kept = [rng.random() > rng.choice([0.0, 0.03, 0.15]) for _ in words]
+        text = [w if keep else "zzz" for w, keep in zip(words, kept, strict=True)]
+        inside = {p + k for p in range(len(words) - 2) if all(kept[p:p + 3]) for k in range(3)}
+        rows.append((n, " ".join(text)))
+        share = len(inside) / len(words)
+        wanted[n] = (label, share) if share >= 0.8 else ("", 0.0)
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {r["doc_id"]: (r["labels"], r["score"]) for r in scan_licenses(df, notices=TERMS).collect()}
+    assert {n: (label, round(score, 9)) for n, (label, score) in found.items()} == {n: (label, round(score, 9)) for n, (label, score) in wanted.items()}
+
+
+def test_one_label_for_each_license_and_none_for_clean_texts(spark):
+    apache = 'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License.'
+    rows = [("apache-2", apache), ("mit", "// SPDX-License-Identifier: MIT"), ("apache-2", "# SPDX-License-Identifier: Apache-2.0"),
+            ("gpl", "SPDX-License-Identifier: GPL-3.0-only"), ("cc-by", "SPDX-License-Identifier: CC-BY-4.0"), ("cc-by-sa", "SPDX-License-Identifier: CC-BY-SA-4.0"),
+            ("cc-by-nc", "SPDX-License-Identifier: CC-BY-NC-4.0"), ("", "SPDX-License-Identifier: Other"), ("", "the use of the software is a matter of the above copyright notice"),
+            ("", "word " * 200_000), ("mit", "word " * 200_000 + next(iter(TERMS)))]
+    df = spark.createDataFrame([(n, text) for n, (_, text) in enumerate(rows)], "doc_id long, text string")
+    found = {r["doc_id"]: (r["labels"], r["score"]) for r in scan_licenses(df).collect()}
+    assert [found[n][0] for n in range(len(rows))] == [label for label, _ in rows]
+    assert all((score > 0) == (labels != "") for labels, score in found.values())
+
+
 def test_empty_table_and_short_templates(spark):
     df = spark.createDataFrame([], "doc_id long, text string")
     assert scan_licenses(df).collect() == []
