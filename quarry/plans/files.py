@@ -5,28 +5,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from quarry.session import ship_quarry
+from quarry.storage import arrow_filesystem
 
 ROW_GROUP_SCHEMA = ("file_path string, row_group int, num_rows bigint, uncompressed_bytes bigint, "
                     "compressed_bytes bigint, codec string, column_count int")
 
 
-def _arrow_uri(path: str) -> str:
-    if path.startswith("file:") and not path.startswith("file://"):
-        return "file://" + path[len("file:"):]
-    return path
-
-
 def _read_footers(batches):
     import pandas as pd
     import pyarrow.parquet as pq
-    from pyarrow import fs as pafs
 
     cols = ["file_path", "row_group", "num_rows", "uncompressed_bytes", "compressed_bytes",
             "codec", "column_count"]
     for pdf in batches:
         out = []
         for path in pdf["file_path"]:
-            filesystem, inner = pafs.FileSystem.from_uri(_arrow_uri(path))
+            filesystem, inner = arrow_filesystem(path)
             with filesystem.open_input_file(inner) as handle:
                 meta = pq.ParquetFile(handle).metadata
             for i in range(meta.num_row_groups):
