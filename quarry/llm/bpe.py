@@ -212,7 +212,9 @@ def _encoded(config, lexicon: str, schema: pa.Schema):
         for batch in batches:
             for at in range(0, batch.num_rows, 250):
                 part = batch.slice(at, 250)
-                runs = [list(bpe.runs(text)) for text in part["text"].to_pylist()]
+                rows = part["text"].to_pylist()
+                place = {text: k for k, text in enumerate(dict.fromkeys(rows))}  # repeated texts are encoded once
+                runs = [list(bpe.runs(text)) for text in place]
                 encoder.learn({word for own in runs for _, words in own for word in words})
                 ids, texts = [], []
                 for own in runs:
@@ -223,6 +225,8 @@ def _encoded(config, lexicon: str, schema: pa.Schema):
                             found.append(special[end])
                     ids.append(b"".join([x[0] for x in found]))
                     texts.append(" ".join([x[1] for x in found]))
+                if len(place) < len(rows):
+                    ids, texts = ([done[place[text]] for text in rows] for done in (ids, texts))
                 ends = np.cumsum([0, *map(len, ids)]) // 4
                 tokens = pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(np.frombuffer(b"".join(ids), np.int32)))
                 yield pa.RecordBatch.from_arrays([*part.columns, tokens, pa.array(texts, pa.string())], schema=schema)

@@ -20,6 +20,7 @@ from pyspark.sql.types import StructType
 
 from quarry.llm.scratch import broadcast_if_few, stored
 from quarry.session import ship_quarry
+from quarry.storage import arrow_filesystem
 
 #: Columns of the reader and the headers they hold; payload_length is the length that the page was served with.
 HEADERS = {"record_type": "warc-type", "record_id": "warc-record-id", "target_uri": "warc-target-uri", "date": "warc-date",
@@ -90,7 +91,7 @@ class WarcReader(DataSourceReader):
 
     def partitions(self) -> list[Files]:
         """Whole files, small ones together."""
-        system, root = fs.FileSystem.from_uri(self.path)
+        system, root = arrow_filesystem(self.path)
         info = system.get_file_info(fs.FileSelector(root, recursive=True))
         files = sorted((f.path, f.size) for f in info if f.type == fs.FileType.File and not f.base_name.startswith(("_", ".")))
         parts, room = [], 0
@@ -143,7 +144,7 @@ class WarcReader(DataSourceReader):
         types = {"payload_length": pa.int64(), "payload": pa.binary()}
         schema = pa.schema([(c, types.get(c, pa.string())) for c in self.columns])
         make = lambda rows: pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows, strict=True), schema, strict=True)], schema=schema)
-        system, _ = fs.FileSystem.from_uri(self.path)
+        system, _ = arrow_filesystem(self.path)
         rows, held = [], 0
         for path in partition.paths:
             with io.BufferedReader(system.open_input_file(path), 1 << 20) as raw:

@@ -23,7 +23,7 @@ def file():
 def test_ids_and_decoded_text_equal_the_library(spark, file, share):
     rng = random.Random(3)
     alphabet = "abcdeghinorstuABC  ,.'éßñ0189-\n"
-    texts = TEXTS + ["".join(rng.choices(alphabet, k=rng.randint(1, 400))) for _ in range(300)]
+    texts = TEXTS + TEXTS[3:9] + ["".join(rng.choices(alphabet, k=rng.randint(1, 400))) for _ in range(300)]
     library = Tokenizer.from_file(file)
     df = spark.createDataFrame(list(enumerate(texts)), "token_ids int, text string").withColumnRenamed("token_ids", "n")
     found = {r["n"]: (r["token_ids"], r["decoded"]) for r in encode_documents(df, file, share).collect()}

@@ -17,6 +17,12 @@ def test_stages_keep_clean_documents(spark):
     assert docs.count() and docs.where("size(token_ids) = 0").isEmpty()
 
 
+def test_missing_labels_are_filled_in(spark):
+    rows = [(1, "the cat and the dog", "en"), (2, "der hund und die katze", "de"), (3, "the dog and the cat", None), (4, "die katze und der hund", None), (5, "12", "en"), (6, "xyz", "und")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert {r["doc_id"]: r["lang"] for r in corpus_pipeline.known_language(spark, docs, "").collect()} == {1: "en", 2: "de", 3: "en", 4: "de", 6: "und"}
+
+
 def test_documents_without_labels_stay(spark):
     rows = [(1, "some words", None, "s1", 10), (2, "12 😀", None, "s1", 4), (3, None, None, "s2", None), (4, "ж", None, None, 1)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
