@@ -8,9 +8,10 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quarry.llm.bpe import encode_documents
-from quarry.llm.languages import UNKNOWN, fit_languages, identify_languages, with_letters
+from quarry.llm.languages import fit_languages, identify_languages, with_letters
 from quarry.llm.mixing import mix_sources, mixed_documents
 from quarry.llm.near_duplicates import without_near_duplicates
 from quarry.llm.scratch import stored
@@ -18,15 +19,15 @@ from quarry.tables import read_table
 
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents without any letter, whose language can't be told.
+    """Give documents without a language label the language of their text, and drop those without any letter.
 
-    Without a labelled document there is no language to learn, and all documents with a letter stay.
+    Without a labelled document there is no language to learn, and all documents with a letter stay as they are.
     """
     model = fit_languages(docs)
     if not model[0]:
         return with_letters(docs)
-    found = identify_languages(docs, model)
-    return found.where(found["lang_pred"] != UNKNOWN).select(*docs.columns)
+    found = identify_languages(docs, model).where("score > 0")
+    return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
