@@ -188,7 +188,7 @@ class _Encoder:
             start, begin = end, stop
 
 
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=1)  # a worker that goes on with another corpus drops the words of the last one
 def _encoder(config: str, lexicon: str) -> _Encoder:
     return _Encoder(config, lexicon)
 
