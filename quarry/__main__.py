@@ -18,7 +18,7 @@ from pyspark.sql import SparkSession
 from quarry.session import cluster_settings
 
 JOB_MODULES = ["calendars", "trip_reports", "trip_layouts", "bikeshare", "rates", "quality", "users", "loads", "streams",
-               "trip_changes", "trip_facts", "sales"]
+               "trip_changes", "trip_facts", "sales", "fleet"]
 
 
 def jobs() -> dict:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions import json as J
 from quarry.functions.temporal import epoch_to_ntz
+from quarry.operators.nearest import nearest
 from quarry.operators.ranking import first_extraction, latest_snapshot
 from quarry.operators.versions import version_runs
 
@@ -164,3 +165,25 @@ def outage_spells(status: DataFrame) -> DataFrame:
                 .groupBy("station_id", "kind", "_run")
                 .agg(F.min("_at").alias("started_at"), F.max_by("_next", "_at").alias("ended_at"), F.count("*").alias("snapshots"))
                 .select("station_id", "kind", "started_at", "ended_at", "snapshots"))
+
+
+def station_positions(raw: DataFrame) -> DataFrame:
+    """Each station's newest known latitude and longitude."""
+    newest = raw.groupBy("station_id").agg(F.max(F.struct("last_updated_other", "tch_extract_timestamp", "lat", "lon")).alias("_l"))
+    return newest.select("station_id", "_l.lat", "_l.lon")
+
+
+def empty_station_alternatives(status: DataFrame, positions: DataFrame) -> DataFrame:
+    """For each status without bikes, the nearest other station that rented bikes out at the same time.
+
+    Statuses without such a station, or whose station has no position, keep NULLs.
+    """
+    at = ["station_id", "snapshot_time"]
+    seen = status.select(F.col("LB_station_id").alias("station_id"), F.col("DT_apitimestamp").alias("snapshot_time"),
+                         F.col("ID_num_bikes_available").alias("bikes"), F.col("BT_is_renting").alias("renting"))
+    empty, renting = seen.where("bikes = 0").select(*at), seen.where("bikes >= 1 AND renting = 1").select(*at, "bikes")
+    placed = lambda rows: rows.join(positions, "station_id").withColumnRenamed("station_id", "id")
+    found = nearest(placed(empty), placed(renting), ["snapshot_time"])
+    found = (found.select(F.col("id").alias("station_id"), "snapshot_time", F.col("nearest_id").alias("nearest_station_id"), "distance_km")
+             .join(renting.withColumnRenamed("station_id", "nearest_station_id"), ["nearest_station_id", "snapshot_time"]))
+    return empty.join(found, at, "left").select(*at, "nearest_station_id", "distance_km", "bikes")

@@ -13,7 +13,7 @@ from quarry.plans.layout import RoundRobin, create_table_as, sibling_table, swap
 from quarry.sources.files import external_table, read_files
 from quarry.streaming.station_status import merge_status_batch
 from quarry.tables import read_table
-from quarry.workspace import Workspace
+from quarry.workspace import Workspace, shared_root
 
 _EPOCH = "make_timestamp(CAST({c} AS BIGINT) * 1000000)"
 _TRY_EPOCH = "make_timestamp(TRY_CAST({c} AS BIGINT) * 1000000)"
@@ -350,6 +350,21 @@ FROM n WHERE o GROUP BY station_id, kind, run
 """
 
 
+EMPTY_ALTERNATIVES_SQL = f"""
+WITH s AS ({STATION_STATUS_SQL}),
+p AS (SELECT station_id AS id, arg_max(struct_pack(lat, lon), (last_updated_other, tch_extract_timestamp)) AS spot FROM station_info_raw GROUP BY 1),
+k AS (SELECT LB_station_id AS id, DT_apitimestamp AS t, ID_num_bikes_available AS bikes, BT_is_renting AS renting, spot.lat AS lat, spot.lon AS lon
+      FROM s LEFT JOIN p ON p.id = LB_station_id),
+d AS (SELECT e.id, e.t, o.id AS other, o.bikes,
+             2 * 6371 * asin(sqrt(sin(radians(o.lat - e.lat) / 2) ^ 2 + cos(radians(e.lat)) * cos(radians(o.lat)) * sin(radians(o.lon - e.lon) / 2) ^ 2)) AS km
+      FROM k e JOIN k o ON e.t = o.t AND e.id <> o.id
+      WHERE e.bikes = 0 AND o.bikes >= 1 AND o.renting = 1 AND e.lat + e.lon + o.lat + o.lon IS NOT NULL),
+n AS (SELECT * FROM d QUALIFY row_number() OVER (PARTITION BY id, t ORDER BY km, other) = 1)
+SELECT k.id AS station_id, k.t AS snapshot_time, n.other AS nearest_station_id, n.km AS distance_km, n.bikes
+FROM k LEFT JOIN n ON n.id = k.id AND n.t = k.t WHERE k.bikes = 0
+"""
+
+
 def _deduplicated_status(spark: SparkSession, data_dir: str) -> DataFrame:
     return FD.station_status(FD.normalize_station_status(read_table(spark, data_dir, "station_status_raw")))
 
@@ -363,3 +378,11 @@ def station_capacity_usage_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def station_outage_spells_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Periods in which a station had no bikes to rent or no docks free, for planning van rounds."""
     return FD.outage_spells(_deduplicated_status(spark, data_dir))
+
+
+def empty_station_alternatives_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far riders had to go for a bike whenever a station was empty, to find gaps in the network."""
+    shared_root(spark)
+    status = _deduplicated_status(spark, data_dir).checkpoint()
+    positions = FD.station_positions(read_table(spark, data_dir, "station_info_raw")).checkpoint()
+    return FD.empty_station_alternatives(status, positions)

@@ -32,6 +32,14 @@ SELECT p AS "ProductKey", CAST(strftime(d, '%Y%m%d') AS INTEGER) AS "DateKey", d
 FROM g
 """
 
+RETENTION_SQL = """
+WITH o AS (SELECT o_custkey AS c, date_trunc('month', o_orderdate) AS m, CAST(o_totalprice AS DECIMAL(18, 2)) AS p FROM orders WHERE o_custkey IS NOT NULL AND o_orderdate IS NOT NULL),
+f AS (SELECT c, min(m) AS first FROM o GROUP BY 1), s AS (SELECT first, count(*) AS everyone FROM f GROUP BY 1)
+SELECT strftime(first, '%Y-%m') AS cohort_month, date_diff('month', first, m) AS months_since, count(DISTINCT c) AS customers, count(*) AS orders,
+       coalesce(sum(p), 0) AS revenue, count(DISTINCT c) / any_value(everyone) AS retained_share
+FROM o JOIN f USING (c) JOIN s USING (first) GROUP BY first, m
+"""
+
 
 def sales_fact_build_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the order-line fact distributed on its product; incomplete lines go to a quarantine."""
@@ -47,3 +55,8 @@ def sales_fact_build_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def product_inventory_balance_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Units in, units out and running balance per product and day, from shipped and returned order lines."""
     return S.inventory_balance(read_table(spark, data_dir, "lineitem"))
+
+
+def customer_retention_cohorts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many customers keep ordering, and what they spend, in the months after their first order."""
+    return S.retention_cohorts(read_table(spark, data_dir, "orders"))

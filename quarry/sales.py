@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quarry.functions.temporal import date_to_key
+from quarry.functions.temporal import date_to_key, year_month
 
 ORDER_LINE_COLUMNS = ["ProductKey", "OrderDateKey", "ShipDateKey", "CustomerKey", "SalesOrderNumber", "SalesOrderLineNumber", "OrderQuantity",
                       "UnitPrice", "ExtendedAmount", "UnitPriceDiscountPct", "DiscountAmount", "SalesAmount", "TaxAmt"]
@@ -49,3 +49,20 @@ def inventory_balance(lines: DataFrame) -> DataFrame:
     upto = Window.partitionBy("ProductKey").orderBy("MovementDate").rowsBetween(Window.unboundedPreceding, 0)
     return daily.select("ProductKey", date_to_key("MovementDate").alias("DateKey"), "MovementDate", "UnitsIn", "UnitsOut",
                         F.sum(F.col("UnitsIn") - F.col("UnitsOut")).over(upto).alias("UnitsBalance"))
+
+
+def retention_cohorts(orders: DataFrame) -> DataFrame:
+    """Customers who order again, their orders and revenue, by month of first order and months since then.
+
+    Orders without a customer or a date are left out.
+    """
+    months = F.year("o_orderdate") * 12 + F.month("o_orderdate")
+    monthly = (orders.where("o_custkey IS NOT NULL AND o_orderdate IS NOT NULL")
+               .groupBy("o_custkey", months.alias("month"))
+               .agg(F.count("*").alias("n"), F.sum(F.col("o_totalprice").cast("decimal(18,2)")).alias("total"), F.min("o_orderdate").alias("day")))
+    customer, cohort = Window.partitionBy("o_custkey"), Window.partitionBy("cohort_month")
+    since = F.col("month") - F.min("month").over(customer)
+    return (monthly.select(year_month(F.min("day").over(customer)).alias("cohort_month"), since.cast("int").alias("months_since"), "n", "total")
+            .groupBy("cohort_month", "months_since")
+            .agg(F.count("*").alias("customers"), F.sum("n").alias("orders"), F.coalesce(F.sum("total"), F.lit(0)).cast("decimal(29,2)").alias("revenue"))
+            .withColumn("retained_share", F.col("customers") / F.max(F.when(F.col("months_since") == 0, F.col("customers"))).over(cohort)))
