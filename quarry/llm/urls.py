@@ -2,12 +2,15 @@
 
 The URLs that rules accept and reject train two variable-order Markov models over a small alphabet.
 A URL without a rule is judged by the difference of its log-likelihoods under the two, divided by its
-length and compared with a threshold calibrated on the labelled URLs.
+length and compared with a threshold.  Every fifth labelled URL is held out of the models to calibrate it.
+The models' contexts grow by a character whenever the labelled text grows tenfold.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,7 +19,7 @@ from quarry.llm.scratch import stored
 
 #: The models' alphabet: other characters count as "*", all digits as "0", and "^" starts a URL.
 ALPHABET = "abcdefghijklmnopqrstuvwxyz0:/.?#=&%-_~+*^"
-ORDER = 3  # characters in the longest n-gram; the models have at most len(ALPHABET) ** ORDER = 68,921 rows
+HELD_OUT = 5  # one labelled URL in so many calibrates the threshold
 ALLOW, BLOCK = "allow", "block"
 
 
@@ -49,25 +52,30 @@ def _letters(url: str) -> Column:
     return F.regexp_replace(F.regexp_replace(lower, r"\d", "0"), r"[^a-z0:/.?#=&%\-_~+]", "*")
 
 
-def _ngrams(urls: DataFrame, *keep: str) -> DataFrame:
-    """A row per character of each URL: the n-gram that ends there."""
-    padded = urls.select(*keep, F.concat(F.lit("^" * (ORDER - 1)), _letters("url")).alias("padded"))
-    ends = F.sequence(F.lit(1), F.length("padded") - ORDER + 1)
-    return (padded.where(F.length("padded") >= ORDER)
-            .select(*keep, F.explode(F.transform(ends, lambda i: F.substring("padded", i, F.lit(ORDER)))).alias("ngram")))
+def longest_ngram(characters: int) -> int:
+    """How many characters the longest n-grams have in models of a text of so many characters."""
+    return max(3, int(math.log10(max(1, characters))))
 
 
-def fit_ratio(labelled: DataFrame) -> DataFrame:
-    """Log-likelihood ratios (allow over block) of every n-gram seen: ngram, order and ratio.
+def _ngrams(urls: DataFrame, longest: int, *keep: str) -> DataFrame:
+    """A row per character of each URL: the ``longest`` characters that end there."""
+    letters = urls.select(*keep, F.split(F.concat(F.lit("^" * (longest - 1)), _letters("url")), "").alias("letters"))
+    shifted = [F.slice("letters", k + 1, F.size("letters") - k) for k in range(1, longest)]
+    ngrams = reduce(lambda found, following: F.zip_with(found, following, lambda a, b: F.concat(a, b)), shifted, F.col("letters"))
+    return letters.select(*keep, F.explode(ngrams).alias("ngram")).where("ngram is not null")
+
+
+def fit_ratio(labelled: DataFrame, longest: int) -> DataFrame:
+    """Log-likelihood ratios (allow over block) of every n-gram seen of up to ``longest`` characters: ngram, order and ratio.
 
     ``labelled`` has url and verdict.  Each order's probabilities are smoothed with the next lower
     order's (Witten-Bell), down to a uniform one, and an unseen n-gram takes its longest seen ending.
     """
-    counts = (_ngrams(labelled, "verdict").groupBy("ngram")
-              .agg(*[F.count_if(F.col("verdict") == v).alias(v) for v in (ALLOW, BLOCK)]))
+    counts = stored(_ngrams(labelled, longest, "verdict").groupBy("ngram")
+                    .agg(*[F.count_if(F.col("verdict") == v).alias(v) for v in (ALLOW, BLOCK)]), "url-ngrams")
     model, lower = None, None
-    for order in range(1, ORDER + 1):
-        own = counts.groupBy(F.substring("ngram", ORDER - order + 1, order).alias("ngram")).agg(*[F.sum(v).alias(v) for v in (ALLOW, BLOCK)])
+    for order in range(1, longest + 1):
+        own = counts.groupBy(F.substring("ngram", longest - order + 1, order).alias("ngram")).agg(*[F.sum(v).alias(v) for v in (ALLOW, BLOCK)])
         context = Window.partitionBy(F.substring("ngram", 1, order - 1))
         own = own.select("ngram", *[c for v in (ALLOW, BLOCK) for c in (F.col(v), F.sum(v).over(context).alias(f"all_{v}"),
                                                                      F.greatest(F.count_if(F.col(v) > 0).over(context), F.lit(1)).alias(f"kinds_{v}"))])
@@ -83,14 +91,18 @@ def fit_ratio(labelled: DataFrame) -> DataFrame:
     return stored(model, "url-model")
 
 
-def ratios(urls: DataFrame, model: DataFrame, *keys: str) -> DataFrame:
-    """Mean log ratio per character for each value of ``keys``; URLs without characters are left out."""
-    found = _ngrams(urls, *keys)
-    for order in range(1, ORDER + 1):
+def ratios(urls: DataFrame, model: DataFrame, longest: int, key: str) -> DataFrame:
+    """Mean log ratio per character for each value of ``key``; URLs without characters are left out.
+
+    The model is looked up once for each distinct n-gram of the URLs.
+    """
+    ngrams = _ngrams(urls, longest, key)
+    found = ngrams.select("ngram").distinct()
+    for order in range(1, longest + 1):
         level = model.where(F.col("order") == order).select(F.col("ngram").alias(f"ngram{order}"), F.col("ratio").alias(f"ratio{order}"))
-        found = found.join(F.broadcast(level), F.substring("ngram", ORDER - order + 1, order) == F.col(f"ngram{order}"), "left")
-    best = F.coalesce(*[F.col(f"ratio{order}") for order in range(ORDER, 0, -1)], F.lit(0.0))
-    return found.groupBy(*keys).agg(F.avg(best).alias("ratio"))
+        found = found.join(level, F.substring("ngram", longest - order + 1, order) == F.col(f"ngram{order}"), "left")
+    best = F.coalesce(*[F.col(f"ratio{order}") for order in range(longest, 0, -1)], F.lit(0.0))
+    return ngrams.join(stored(found.select("ngram", best.alias("ratio")), "url-lookups"), "ngram").groupBy(key).agg(F.avg("ratio").alias("ratio"))
 
 
 def calibrated(scored: DataFrame, bins: int = 1000) -> float:
@@ -98,7 +110,8 @@ def calibrated(scored: DataFrame, bins: int = 1000) -> float:
     binned = scored.groupBy(F.width_bucket("ratio", F.lit(-5.0), F.lit(5.0), F.lit(bins)).alias("bin")).agg(
         *[F.count_if(F.col("verdict") == v).alias(v) for v in (ALLOW, BLOCK)])
     upto, every = Window.orderBy("bin"), Window.partitionBy()
-    right = F.sum(BLOCK).over(upto) / F.sum(BLOCK).over(every) + 1 - F.sum(ALLOW).over(upto) / F.sum(ALLOW).over(every)
+    share = lambda verdict: F.try_divide(F.sum(verdict).over(upto), F.sum(verdict).over(every))
+    right = share(BLOCK) + 1 - share(ALLOW)
     edges = binned.select("bin", right.alias("right"), F.lead("bin").over(upto).alias("next")).where("right is not null")
     best = edges.orderBy(F.desc("right"), "bin").first()
     if best is None:
@@ -112,20 +125,20 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]]) -> DataFrame:
     ``rules`` are (allow or block, host + path), such as ("block", "example.com/ads/").  The verdict is
     the fitting rule's; without one, allow if the URL's ratio reaches the calibrated threshold.  Null and
     empty URLs, and all URLs if the rules accept or reject none, have ratio 0 and are allowed.  Columns of
-    ``pages`` named as the new ones are replaced.
+    ``pages`` named as the new ones are replaced.  Equal URLs are judged once, very long ones whole.
     """
     pages = pages.drop("host", "path", "rule", "ratio", "verdict")
     rule, verdict = fitting_rule(rules)
     ruled = pages.withColumn("host", host_of("url")).withColumn("path", path_of("url")).withColumns({"rule": rule, "verdict": verdict})
-    # Equal URLs are judged once.
-    urls = stored(ruled.where("url is not null").select("url", "verdict").distinct(), "urls")
-    labelled = urls.where("verdict is not null")
-    both = labelled.agg(F.count_distinct("verdict")).first()[0] == 2
-    if not both:
+    urls = stored(ruled.where("url is not null").select("url", "verdict").distinct().withColumn("id", F.monotonically_increasing_id()), "urls")
+    held_out = F.pmod(F.xxhash64("url"), F.lit(HELD_OUT)) == 0
+    labelled = urls.where(F.col("verdict").isNotNull() & ~held_out)
+    verdicts, characters = labelled.agg(F.count_distinct("verdict"), F.sum(F.length("url"))).first()
+    if verdicts < 2:
         return ruled.withColumn("ratio", F.lit(0.0)).withColumn("verdict", F.coalesce("verdict", F.lit(ALLOW)))
-    model = fit_ratio(labelled)
-    scored = stored(ratios(urls, model, "url", "verdict"), "url-ratios")
-    threshold = calibrated(scored.where("verdict is not null"))
+    longest = longest_ngram(characters)
+    scored = stored(urls.join(ratios(urls, fit_ratio(labelled, longest), longest, "id"), "id"), "url-ratios")
+    threshold = calibrated(scored.where(F.col("verdict").isNotNull() & held_out))
     judged = ruled.join(scored.select(F.col("url").alias("scored_url"), "ratio"), F.col("url") == F.col("scored_url"), "left").drop("scored_url")
     method = F.when(F.coalesce("ratio", F.lit(threshold)) >= threshold, ALLOW).otherwise(BLOCK)
     return judged.withColumns({"ratio": F.coalesce("ratio", F.lit(0.0)), "verdict": F.coalesce("verdict", method)})

@@ -2,7 +2,9 @@ import math
 import random
 from collections import Counter
 
-from quarry.llm.urls import ALPHABET, fit_ratio, judge_urls, ratios
+from pyspark.sql import functions as F
+
+from quarry.llm.urls import ALPHABET, fit_ratio, judge_urls, longest_ngram, ratios
 
 RULES = [("allow", "com/"), ("block", "example.com/en/"), ("allow", "www.example.com/en/"), ("block", "net/es/"), ("block", "net/fr/")]
 
@@ -30,11 +32,14 @@ def test_unruled_urls_follow_the_models(spark):
     found = judge_urls(spark.createDataFrame(rows + rows[:3], "url string"), RULES).where("rule is null").collect()
     right = sum((r["verdict"] == "allow") == (r["host"][0] in good) for r in found)
     assert len(found) == 100 and right >= 95
+    long = "http://" + name(bad) + ".org/" + name(bad) * 20_000
+    judged = judge_urls(spark.createDataFrame([*rows, (long,), (long,)], "url string"), RULES).where(F.length("url") > 1000).collect()
+    assert [r["verdict"] for r in judged] == ["block", "block"]
 
 
 def test_ratio_equals_direct_smoothing(spark):
     labelled = [("ab", "allow"), ("abb", "allow"), ("ba", "block"), ("bab", "block")]
-    model = fit_ratio(spark.createDataFrame(labelled, "url string, verdict string"))
+    model = fit_ratio(spark.createDataFrame(labelled, "url string, verdict string"), 3)
     texts = {v: ["^^" + u for u, w in labelled if w == v] for v in ("allow", "block")}
 
     def probability(verdict, ngram):
@@ -48,11 +53,15 @@ def test_ratio_equals_direct_smoothing(spark):
 
     for r in model.collect():
         assert math.isclose(r["ratio"], math.log(probability("allow", r["ngram"]) / probability("block", r["ngram"])), abs_tol=1e-9)
-    mean = ratios(spark.createDataFrame([("abz",)], "url string"), model, "url").first()["ratio"]
+    mean = ratios(spark.createDataFrame([("abz",)], "url string"), model, 3, "url").first()["ratio"]
     known = {r["ngram"]: r["ratio"] for r in model.collect()}
     assert math.isclose(mean, (known["^^a"] + known["^ab"] + 0) / 3)
 
 
+def test_contexts_grow_with_the_labelled_text():
+    assert [longest_ngram(10 ** n) for n in (0, 3, 4, 7, 12)] == [3, 3, 4, 7, 12]
+
+
 def test_without_rows_or_rules(spark):
     df = spark.createDataFrame([("http://a.org/",)], "url string")
     assert [(r["rule"], r["verdict"]) for r in judge_urls(df, []).collect()] == [(None, "allow")]
