@@ -8,11 +8,16 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from quarry.plans.layout import create_table_as, sibling_table, swap_tables
+from quarry.workspace import shared_root
 
 
 def materialize(df: DataFrame, table: str, layout) -> str:
-    """Store a summary query as a table with the given layout."""
-    return create_table_as(df, table, layout)
+    """Store a summary query as a table with the given layout.
+
+    The query runs once: its result, not its input, is read again to size the layout.
+    """
+    shared_root(df.sparkSession)
+    return create_table_as(df.checkpoint(), table, layout)
 
 
 APPLIED = "quarry.applied_batches"
@@ -32,7 +37,7 @@ def refresh(spark: SparkSession, table: str, definition: DataFrame, layout, appl
     """
     token = uuid.uuid4().hex[:8]
     staging, backup = sibling_table(table, f"staging_{token}"), sibling_table(table, f"backup_{token}")
-    create_table_as(definition, staging, layout)
+    materialize(definition, staging, layout)
     if applied:
         spark.sql(f"ALTER TABLE {staging} SET TBLPROPERTIES ('{APPLIED}' = '{json.dumps(applied)}')")
     swap_tables(spark, table, staging, backup)
