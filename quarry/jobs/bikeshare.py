@@ -219,6 +219,9 @@ def station_status_current_upsert_job(spark: SparkSession, data_dir: str) -> Dat
     return ws.read("current_status")
 
 
+MERGING = "quarry.merging"  # marks the points of a history whose merge has not ended
+
+
 def create_station_history(spark: SparkSession, ws: Workspace, like: DataFrame) -> dict[str, str]:
     """Empty history tables: append-only observation points, one latest point per station,
     and the versions themselves."""
@@ -241,19 +244,22 @@ def merge_station_history(spark: SparkSession, tables: dict[str, str], new_raw:
     recomputed from all their points.  Either way the result equals building
     the history from every snapshot at once, in any batch split.
 
-    Latest points are published before the history.  A merge that stops in
-    between is repeated before any other: its stations then count as repeats
-    and are recomputed from all their points.
+    The points table is marked while a merge runs.  The next merge after one
+    that stopped finds the mark and recomputes all stations from their points.
     """
     token = uuid.uuid4().hex[:8]
     new_points = FD.info_points(new_raw).checkpoint(eager=True)
+    stopped = any(r["key"] == MERGING for r in spark.sql(f"SHOW TBLPROPERTIES {tables['points']}").collect())
+    spark.sql(f"ALTER TABLE {tables['points']} SET TBLPROPERTIES ('{MERGING}' = 'true')")
+    new_points.write.insertInto(tables["points"])
+    if stopped:
+        new_points = FD.dedup_points(spark.table(tables["points"]))
     latest = spark.table(tables["latest"])
     first_new = new_points.groupBy("station_id").agg(F.min("snapshot").alias("_first_new"))
     status = first_new.join(latest.select("station_id", F.col("snapshot").alias("_last")), "station_id", "left")
-    in_order = status.filter(F.col("_last").isNull() | (F.col("_first_new") > F.col("_last"))).select("station_id")
-    reorder = status.filter(F.col("_first_new") <= F.col("_last")).select("station_id")
+    follows = F.lit(not stopped) & (F.col("_last").isNull() | (F.col("_first_new") > F.col("_last")))
+    in_order, reorder = status.filter(follows).select("station_id"), status.filter(~follows).select("station_id")
 
-    new_points.write.insertInto(tables["points"])
     history = spark.table(tables["history"])
     # in-order stations: runs over (latest point + new points); the first run continues the open version
     seeds = latest.join(in_order, "station_id", "left_semi")
@@ -279,6 +285,7 @@ def merge_station_history(spark: SparkSession, tables: dict[str, str], new_raw:
     newest.select(*latest.columns).write.format("parquet").saveAsTable(staging_l)
     swap_tables(spark, tables["latest"], staging_l, sibling_table(tables["latest"], f"backup_{token}"))
     swap_tables(spark, tables["history"], staging, sibling_table(tables["history"], f"backup_{token}"))
+    spark.sql(f"ALTER TABLE {tables['points']} UNSET TBLPROPERTIES ('{MERGING}')")
 
 
 def station_info_validity_history_job(spark: SparkSession, data_dir: str) -> DataFrame:

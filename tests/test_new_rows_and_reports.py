@@ -117,7 +117,8 @@ def test_current_status_is_the_same_for_any_order_of_polls(spark):
         assert sorted(map(tuple, found)) == [(1, 11, "b"), (2, 20, "a")]
 
 
-def test_station_history_survives_a_stop_while_publishing(spark, monkeypatch):
+@pytest.mark.parametrize("stop_at,following", [(2, [2]), (1, [3]), (2, [3])], ids=["repeated", "other-after-first-swap", "other-after-second-swap"])
+def test_station_history_survives_a_stop_while_publishing(spark, monkeypatch, stop_at, following):
     def info(n, name):
         return spark.createDataFrame([(1, name, 1.0, 2.0, 5, n * 3600, f"t{n}")], "station_id long, name string, lat double, lon double, "
                                      "capacity long, last_updated_other long, tch_extract_timestamp string")
@@ -127,16 +128,17 @@ def test_station_history_survives_a_stop_while_publishing(spark, monkeypatch):
     bikeshare.merge_station_history(spark, tables, info(1, "x"))
     swap, calls = bikeshare.swap_tables, []
 
-    def stop_at_second(*args):
+    def stop_once(*args):
         calls.append(args)
-        if len(calls) == 2:
+        if len(calls) == stop_at:
             raise RuntimeError("stopped")
         swap(*args)
 
-    monkeypatch.setattr(bikeshare, "swap_tables", stop_at_second)
+    monkeypatch.setattr(bikeshare, "swap_tables", stop_once)
     with pytest.raises(RuntimeError):
         bikeshare.merge_station_history(spark, tables, info(2, "y"))
-    bikeshare.merge_station_history(spark, tables, info(2, "y"))
+    for n in following:
+        bikeshare.merge_station_history(spark, tables, info(n, "xyz"[n - 1]))
     found = spark.table(tables["history"]).orderBy("valid_from").select("name", "valid_from", "valid_to").collect()
-    one, two = dt.datetime(1970, 1, 1, 1), dt.datetime(1970, 1, 1, 2)
-    assert list(map(tuple, found)) == [("x", one, two), ("y", two, None)]
+    times = [dt.datetime(1970, 1, 1, n) for n in range(1, 1 + max(following))]
+    assert list(map(tuple, found)) == list(zip("xyz", times, [*times[1:], None]))
