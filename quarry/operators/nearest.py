@@ -1,7 +1,8 @@
-"""Nearest neighbours on the globe, by equality joins on a grid that grows until it holds an answer.
+"""Nearest neighbours on the globe, by equality joins on a grid that is refined only where an answer can lie.
 
-Positions are points on the unit sphere, so cells behave alike at the poles and at the date line.  A place asks its own cell and
-those around it; an answer no further away than a cell is wide is final.  Only places without one ask again, on a coarser grid.
+Positions are points on a sphere, so cells behave alike at the poles and at the date line.  Every cell names two of its candidates.
+The nearest one named so far bounds a place's answer, which leaves a few cells around the place; only these are split further.  The
+work for a place thus hardly depends on how crowded its surroundings are.
 """
 
 from __future__ import annotations
@@ -9,12 +10,14 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.workspace import shared_root
 
 EARTH_KM = 6371.0
+SMALLEST_KM = 1e-6  # cells this small are split into their single candidates
+ROUNDING_KM = 1e-6
 
 
 def distance_km(lat: Column, lon: Column, other_lat: Column, other_lon: Column) -> Column:
@@ -24,39 +27,52 @@ def distance_km(lat: Column, lon: Column, other_lat: Column, other_lon: Column)
     return 2 * EARTH_KM * F.asin(F.sqrt(F.least(chord, F.lit(1.0))))
 
 
-def _cell(km: float) -> list[Column]:
+def _axes() -> list[Column]:
     lat, lon = F.radians("lat"), F.radians("lon")
-    return [F.floor(axis * EARTH_KM / km) for axis in (F.cos(lat) * F.cos(lon), F.cos(lat) * F.sin(lon), F.sin(lat))]
+    return [axis * EARTH_KM for axis in (F.cos(lat) * F.cos(lon), F.cos(lat) * F.sin(lon), F.sin(lat))]
 
 
-def nearest(places: DataFrame, candidates: DataFrame, by: Sequence[str], cell_km: float = 1.0, growth: int = 8) -> DataFrame:
+def nearest(places: DataFrame, candidates: DataFrame, by: Sequence[str], split: int = 4) -> DataFrame:
     """The nearest other candidate of each place among those with equal ``by``.
 
     Both sides have ``id``, ``lat`` and ``lon`` (degrees) and the columns ``by``; id and ``by`` identify a place.  Returns
     ``by``, id, nearest_id and distance_km for the places that have one; of equally near candidates the smallest id
-    counts.  Rows with a NULL position or key take no part.  ``cell_km`` is the width of the first grid's cells, about the usual distance.
+    counts.  Rows with a NULL position or key take no part.  Each grid's cells are ``split``
+    times (a power of two) narrower than the last one's.
     """
     shared_root(places.sparkSession)
     by = list(by)
     known = F.col("lat").isNotNull() & F.col("lon").isNotNull()
-    axes = ["_x", "_y", "_z"]
-    candidates = candidates.where(known).select(*by, F.col("id").alias("nearest_id"), "lat", "lon")
-    asking = places.where(known).select(*by, "id", "lat", "lon")
-    answers = []
+    at, cell, parent = ["_ax", "_ay", "_az"], ["_x", "_y", "_z"], ["_px", "_py", "_pz"]
+    # Of candidates at one spot only the smallest id counts, or the next one for the candidate itself.
+    spot = Window.partitionBy(*by, "lat", "lon").orderBy("id")
+    candidates = (candidates.where(known).select(*by, "id", "lat", "lon").withColumn("_nth", F.dense_rank().over(spot)).where("_nth <= 2")
+                  .select(*by, "id", "lat", "lon").distinct().checkpoint())
+    asking = places.where(known).select(*by, "id", "lat", "lon", F.lit(None).cast("double").alias("_reach"), *[F.lit(0).cast("long").alias(p) for p in parent])
+    one = F.struct(F.col("id"), F.col("lat"), F.col("lon"))
+    widest = candidates.select(F.greatest(*[F.max(axis) - F.min(axis) for axis in _axes()])).first()[0] or 0.0
+    first = 2 * EARTH_KM
+    while first / split > max(widest, SMALLEST_KM):  # start with the few cells that hold all candidates
+        first /= split
+    answers, km = [], first
     while True:
-        around = asking.select("*", *[c.alias(a) for a, c in zip(axes, _cell(cell_km), strict=True)])
-        for axis in axes:
-            around = around.withColumn(axis, F.explode(F.sequence(F.col(axis) - 1, F.col(axis) + 1)))
-        cells = candidates.select(*by, "nearest_id", F.col("lat").alias("_lat"), F.col("lon").alias("_lon"),
-                                  *[c.alias(a) for a, c in zip(axes, _cell(cell_km), strict=True)])
-        found = (around.join(cells, [*by, *axes]).where("id <> nearest_id")
-                 .groupBy(*by, "id").agg(F.min(F.struct(distance_km(F.col("lat"), F.col("lon"), F.col("_lat"), F.col("_lon")).alias("distance_km"), "nearest_id")).alias("_n"))
-                 .select(*by, "id", "_n.nearest_id", "_n.distance_km"))
-        if cell_km >= 2 * EARTH_KM:  # the cells around any place hold the whole globe
-            return reduce(DataFrame.union, [*answers, found])
-        found = found.where(F.col("distance_km") <= cell_km).checkpoint()
-        answers.append(found)
-        asking = asking.join(found, [*by, "id"], "left_anti").checkpoint()
+        cells = candidates.select("*", *[F.floor(axis / km).alias(c) for axis, c in zip(_axes(), cell, strict=True)])
+        cells = (cells.groupBy(*by, *cell, *(["id", "lat", "lon"] if km < SMALLEST_KM else []))
+                 .agg(F.count("*").alias("_n"), F.min(one).alias("_first"), F.max(one).alias("_last"))
+                 .select(*by, *cell, "_n", "_first", "_last",
+                         *[(F.lit(0).cast("long") if km == first else F.floor(F.col(c) / split)).alias(p) for c, p in zip(cell, parent, strict=True)]))
+        here = asking.select("*", *[axis.alias(a) for axis, a in zip(_axes(), at, strict=True)])
+        gaps = [F.greatest(F.col(c) * km - F.col(a), F.col(a) - (F.col(c) + 1) * km, F.lit(0.0)) for a, c in zip(at, cell, strict=True)]
+        gap = F.sqrt(sum(g * g for g in gaps))  # a straight line, so never longer than the way on the globe
+        near = here.join(cells, [*by, *parent]).withColumn("_gap", gap).where(F.col("_reach").isNull() | (F.col("_gap") <= F.col("_reach") + ROUNDING_KM))
+        named = [F.when(F.col(f"{c}.id") != F.col("id"), F.struct(distance_km(F.col("lat"), F.col("lon"), F.col(f"{c}.lat"), F.col(f"{c}.lon")).alias("distance_km"),
+                                                                  F.col(f"{c}.id").alias("nearest_id"))) for c in ("_first", "_last")]
+        met = near.select(*by, "id", "lat", "lon", *cell, "_n", "_gap", F.least(*named).alias("_best"))
+        reach = F.min("_best.distance_km").over(Window.partitionBy(*by, "id"))
+        met = met.withColumn("_reach", reach).where(F.col("_best").isNotNull() & (F.col("_gap") <= F.col("_reach") + ROUNDING_KM)).checkpoint()
+        answers.append(met.where("_n <= 2").select(*by, "id", "_best"))
+        asking = met.where("_n > 2").select(*by, "id", "lat", "lon", "_reach", *[F.col(c).alias(p) for c, p in zip(cell, parent, strict=True)])
         if asking.isEmpty():
-            return reduce(DataFrame.union, answers)
-        cell_km *= growth
+            return (reduce(DataFrame.union, answers).groupBy(*by, "id").agg(F.min("_best").alias("_n"))
+                    .select(*by, "id", "_n.nearest_id", "_n.distance_km"))
+        km /= split

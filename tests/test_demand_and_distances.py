@@ -8,6 +8,7 @@ from compare import diff
 from quarry import demand, fleet
 from quarry.jobs import bikeshare, sales
 from quarry.jobs import fleet as jobs
+from quarry.operators import nearest as grid
 from quarry.operators.nearest import nearest
 from quarry.tables import read_table
 
@@ -40,6 +41,25 @@ def test_nearest_equals_all_pairs(spark):
     assert nearest(df.where("false"), df, ["area"]).collect() == []
 
 
+def test_nearest_measures_few_distances_in_a_crowd(spark, monkeypatch):
+    measured = spark.sparkContext.accumulator(0)
+
+    def km(*degrees):
+        measured.add(1)
+        lat, lon, other_lat, other_lon = map(math.radians, degrees)
+        half = math.sin((other_lat - lat) / 2) ** 2 + math.cos(lat) * math.cos(other_lat) * math.sin((other_lon - lon) / 2) ** 2
+        return 2 * 6371 * math.asin(math.sqrt(half))
+
+    monkeypatch.setattr(grid, "distance_km", F.udf(km, "double"))
+    rng = random.Random(5)
+    spots = [(n, "a", 48.8 + rng.random() / 200, 2.3 + rng.random() / 200) for n in range(1200)]
+    spots += [(n, "a", 48.802, 2.302) for n in range(1200, 1600)]  # many at one spot
+    df = spark.createDataFrame(spots, "id int, area string, lat double, lon double")
+    found = {r["id"]: r["nearest_id"] for r in nearest(df.where("id % 2 = 0"), df, ["area"]).collect()}
+    assert len(found) == 800 and found[1200] == 1201 and all(found[n] == 1200 for n in range(1202, 1600, 2))
+    assert measured.value < 100 * 800
+
+
 def test_forecast_beats_last_week_and_reads_no_test_days(spark, sf):
     found = jobs.zone_demand_forecast_job(spark, sf).collect()
     trips = read_table(spark, sf, "taxi_trip")
