@@ -11,14 +11,17 @@ from __future__ import annotations
 import math
 import uuid
 from collections.abc import Iterable
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.plans.files import row_groups
-from quarry.plans.layout import range_sorted
+from quarry.workspace import Workspace
 
 FILE = "_file"  # column that names the file of a row
+RANGES_PER_FILE = 8  # sorted ranges that a rebuild stores per file of the table
 
 
 class FileTable:
@@ -58,9 +61,16 @@ class FileTable:
 
     def _written(self, df: DataFrame, max_rows: int = 0) -> list[str]:
         token = uuid.uuid4().hex
-        df.write.option("maxRecordsPerFile", max_rows).parquet(f"{self.root}/data/{token}")
+        df.write.options(maxRecordsPerFile=max_rows, compression="zstd").parquet(f"{self.root}/data/{token}")
         return ["/".join(f.rsplit("/", 2)[1:]) for f in self.spark.read.parquet(f"{self.root}/data/{token}").inputFiles()]
 
+    def _written_each(self, parts: list[DataFrame], max_rows: int) -> list[str]:
+        """Write every part by a task of its own, side by side."""
+        with ThreadPoolExecutor(min(len(parts), self.spark.sparkContext.defaultParallelism)) as pool:
+            # Every job needs its own copy of the caller's job settings.
+            jobs = [pool.submit(inheritable_thread_target(self.spark)(self._written), df, max_rows) for df in parts]
+            return [name for job in jobs for name in job.result()]
+
     def _publish(self, replaced: list[str], added: list[str]) -> None:
         gone = set(replaced)
         names = [n for n in self._names if n not in gone] + added
@@ -108,9 +118,25 @@ class FileTable:
         return {"merged_files": len(names), "kept_files": kept}
 
     def rebuild(self, target_rows: int, order_by: list[str]) -> dict[str, int]:
-        """Write the whole table anew, sorted by ``order_by`` over its files of ``target_rows`` rows."""
+        """Write the whole table anew, sorted by ``order_by`` over its files of ``target_rows`` rows.
+
+        The rows are first stored in many short ranges of the order.  The task of a file then reads its ranges' compressed
+        columns, about half of what the same rows take in a shuffle.
+        """
         rows = self.read()
         total = rows.count()
         parts = max(1, math.ceil(total / target_rows))
-        self.replace(self.files(), range_sorted(rows, order_by, parts), target_rows)
+        # The hash splits rows that share one value of ``order_by``.
+        ranges = rows.repartitionByRange(parts * RANGES_PER_FILE, *order_by, F.hash(*rows.columns)).withColumn("_range", F.spark_partition_id())
+        staged = Workspace(self.spark, "rebuild").table("ranges")
+        ranges.write.partitionBy("_range").option("compression", "zstd").format("parquet").saveAsTable(staged)
+        stored, files, before = self.spark.table(staged), [[] for _ in range(parts)], 0
+        for r in stored.groupBy("_range").agg(F.count("*").alias("rows")).orderBy("_range").collect():
+            files[int((before + r["rows"] / 2) * parts / total)].append(r["_range"])
+            before += r["rows"]
+        sorted_files = [stored.where(F.col("_range").between(f[0], f[-1])).drop("_range").coalesce(1).sortWithinPartitions(*order_by)
+                        for f in files if f]
+        added = self._written_each(sorted_files or [rows.coalesce(1)], target_rows)
+        self._publish(self.files(), added)
+        self.spark.sql(f"DROP TABLE {staged}")
         return {"rows": total, "write_tasks": parts}

@@ -53,3 +53,25 @@ def test_changes_leave_other_files_alone_and_replays_change_nothing(spark):
     assert len(before - set(table.files())) == 1 and table.read().count() == 102
     version = table.version
     assert C.merge_changes(table, batch) == 0 and table.version == version
+
+
+def _plans_of_writes(table, monkeypatch):
+    plans, write = [], table._written
+    monkeypatch.setattr(table, "_written", lambda df, max_rows=0: plans.append(df._jdf.queryExecution().executedPlan().toString()) or write(df, max_rows))
+    return plans
+
+
+def test_rebuilt_files_are_written_from_stored_ranges_without_a_shuffle(spark, monkeypatch):
+    rows = spark.range(1000, numPartitions=6).selectExpr("id * 7919 % 1000 as id", "if(id % 2 = 0, 5, id) as k")  # half of the rows share a key
+    table = FileTable.create(rows, Workspace(spark, "rebuild_ranges").path("t"))
+    plans = _plans_of_writes(table, monkeypatch)
+    assert table.rebuild(300, ["k"]) == {"rows": 1000, "write_tasks": 4}
+    assert len(plans) == 4 and not any("Exchange" in p for p in plans)
+    assert sorted(r["id"] for r in table.read().collect()) == list(range(1000))
+    found = table.read_with_files().groupBy("_file").agg(F.min("k").alias("low"), F.max("k").alias("high"), F.count("*").alias("n")).orderBy("low", "high").collect()
+    assert all(a["high"] <= b["low"] for a, b in zip(found, found[1:])) and max(r["n"] for r in found) <= 300
+
+
+def test_rebuild_of_an_empty_table_keeps_it_readable(spark):
+    table = FileTable.create(spark.createDataFrame([], "id long, note string"), Workspace(spark, "rebuild_empty").path("t"))
+    assert table.rebuild(10, ["id"])["rows"] == 0 and table.read().columns == ["id", "note"] and table.read().count() == 0
