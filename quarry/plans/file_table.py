@@ -8,6 +8,7 @@ version or the next, and older versions stay readable.  One writer at a time may
 
 from __future__ import annotations
 
+import heapq
 import math
 import uuid
 from collections.abc import Iterable
@@ -24,6 +25,15 @@ FILE = "_file"  # column that names the file of a row
 RANGES_PER_FILE = 8  # sorted ranges that a rebuild stores per file of the table
 
 
+def _even_groups(rows: dict[str, int], groups: int) -> list[tuple[int, list[str]]]:
+    """Deal files into groups of about equal rows, the largest files first; returns each group's rows and files."""
+    heap: list[tuple[int, list[str]]] = [(0, []) for _ in range(groups)]
+    for name in sorted(rows, key=lambda n: (-rows[n], n)):
+        total, names = heap[0]
+        heapq.heapreplace(heap, (total + rows[name], [*names, name]))
+    return [g for g in heap if g[1]]
+
+
 class FileTable:
     """A stored table at ``root``; ``version`` is the newest unless given."""
 
@@ -105,17 +115,24 @@ class FileTable:
         return sum(r["rows"] for r in found)
 
     def compact(self, min_rows: int, target_rows: int) -> dict[str, int]:
-        """Merge files of ``min_rows`` to ``target_rows`` rows into files of up to ``target_rows``; smaller and full ones stay."""
+        """Merge files of ``min_rows`` to ``target_rows`` rows into files of up to ``target_rows``; smaller and full ones stay.
+
+        Whole files are merged where they fit, so each new file's task reads only their compressed columns and no row is shuffled.
+        """
         sizes = row_groups(self.spark, self.paths()).groupBy("file_path").agg(F.sum("num_rows").alias("rows"))
-        merge = [r for r in sizes.collect() if min_rows <= r["rows"] < target_rows]
+        merge = {"/".join(r["file_path"].rsplit("/", 2)[1:]): r["rows"] for r in sizes.collect() if min_rows <= r["rows"] < target_rows}
         if len(merge) < 2:
             return {"merged_files": 0, "kept_files": len(self._names)}
-        names = ["/".join(r["file_path"].rsplit("/", 2)[1:]) for r in merge]
-        kept = len(self._names) - len(names)
-        # Round-robin partitions differ by a few rows; a tenth of room keeps the row limit from cutting off tiny files.
-        parts = max(1, math.ceil(sum(r["rows"] for r in merge) / (0.9 * target_rows)))
-        self.replace(names, self.read(names).repartition(parts), target_rows)
-        return {"merged_files": len(names), "kept_files": kept}
+        kept = len(self._names) - len(merge)
+        # Groups differ by some rows; a tenth of room keeps the row limit from cutting off tiny files.
+        parts = max(1, math.ceil(sum(merge.values()) / (0.9 * target_rows)))
+        groups = _even_groups(merge, parts)
+        if max(rows for rows, _ in groups) <= target_rows:
+            added = self._written_each([self.read(names).coalesce(1) for _, names in groups], target_rows)
+        else:
+            added = self._written(self.read(merge).repartition(parts), target_rows)
+        self._publish(list(merge), added)
+        return {"merged_files": len(merge), "kept_files": kept}
 
     def rebuild(self, target_rows: int, order_by: list[str]) -> dict[str, int]:
         """Write the whole table anew, sorted by ``order_by`` over its files of ``target_rows`` rows.

@@ -75,3 +75,17 @@ def test_rebuilt_files_are_written_from_stored_ranges_without_a_shuffle(spark, m
 def test_rebuild_of_an_empty_table_keeps_it_readable(spark):
     table = FileTable.create(spark.createDataFrame([], "id long, note string"), Workspace(spark, "rebuild_empty").path("t"))
     assert table.rebuild(10, ["id"])["rows"] == 0 and table.read().columns == ["id", "note"] and table.read().count() == 0
+
+
+def test_compaction_merges_whole_files_without_a_shuffle(spark, monkeypatch):
+    table = FileTable.create(spark.range(1200, numPartitions=12), Workspace(spark, "compact_whole").path("t"))
+    plans = _plans_of_writes(table, monkeypatch)
+    assert table.compact(10, 400) == {"merged_files": 12, "kept_files": 0}
+    assert len(plans) == 4 and not any("Exchange" in p for p in plans)
+    assert len(table.files()) == 4 and sorted(r["id"] for r in table.read().collect()) == list(range(1200))
+
+
+def test_compaction_splits_files_that_do_not_fit_together(spark):
+    table = FileTable.create(spark.range(600, numPartitions=10), Workspace(spark, "compact_split").path("t"))
+    assert table.compact(10, 100)["merged_files"] == 10  # files of 60 rows
+    assert len(table.files()) == 7 and sorted(r["id"] for r in table.read().collect()) == list(range(600))
