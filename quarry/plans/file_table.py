@@ -22,7 +22,7 @@ from quarry.plans.files import row_groups
 from quarry.workspace import Workspace
 
 FILE = "_file"  # column that names the file of a row
-RANGES_PER_FILE = 8  # sorted ranges that a rebuild stores per file of the table
+RANGES_PER_FILE = 8  # ranges of the order that a rebuild stores per file of the table
 
 
 def _even_groups(rows: dict[str, int], groups: int) -> list[tuple[int, list[str]]]:
