sales_fact_build: write order lines once, in their buckets

Symptom: the job wrote all lines to a staging table, read them again to count buckets and a third time to write the bucketed fact.
Evidence: 2,550,000 rows read for 600,000 lines and 150,000 orders; 1,201-1,506 task seconds and 907-1,020 CPU seconds a GB.
Fix: checked lines go straight into one table, bucketed on ProductKey and partitioned by completeness; fact and quarantine are views of it. Adaptive execution splits large buckets, so no rows are counted first.
Effect: at 1 GB of input CPU 805 -> 611 s, shuffle 4.58 -> 4.59 GB, spill 0.00 -> 0.00 GB, read 4.38 -> 2.58 GB, longest task 17 -> 10 s, peak JVM execution memory of a task 621 -> 252 MB; at 6 GB of input CPU 3715 -> 2768 s, shuffle 27.97 -> 28.04 GB, spill 0.00 -> 0.00 GB, read 27.47 -> 16.49 GB, longest task 15 -> 12 s, peak JVM execution memory of a task 872 -> 218 MB; with hot keys, at 1 GB of input CPU 856 -> 707 s, shuffle 4.22 -> 4.52 GB, spill 0.00 -> 0.00 GB, read 3.98 -> 2.37 GB, longest task 19 -> 15 s, peak JVM execution memory of a task 738 -> 252 MB.

@@ -42,14 +42,16 @@ FROM o JOIN f USING (c) JOIN s USING (first) GROUP BY first, m
 
 
 def sales_fact_build_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the order-line fact distributed on its product; incomplete lines go to a quarantine."""
+    """Store the order-line fact distributed on its product; incomplete lines go to a quarantine.
+
+    Lines are written once, in their buckets and partitioned by whether they are complete; fact and quarantine are views of the two parts.
+    """
     ws = Workspace(spark, "sales_fact")
     built = S.order_lines(read_table(spark, data_dir, "lineitem"), read_table(spark, data_dir, "orders"))
-    staged = ws.table("order_line_checked")
-    built.write.partitionBy("complete").format("parquet").saveAsTable(staged)
+    staged = create_table_as(built, ws.table("order_line_checked"), Hash("ProductKey", 60, rows_per_task=None, partition_by=("complete",)))
     spark.sql(f"CREATE VIEW {ws.table('order_line_quarantine')} AS SELECT * FROM {staged} WHERE NOT complete")
-    kept = spark.table(staged).where("complete").select(*S.ORDER_LINE_COLUMNS)
-    return spark.table(create_table_as(kept, ws.table("order_line"), Hash("ProductKey", 60)))
+    spark.sql(f"CREATE VIEW {ws.table('order_line')} AS SELECT {', '.join(S.ORDER_LINE_COLUMNS)} FROM {staged} WHERE complete")
+    return ws.read("order_line")
 
 
 def product_inventory_balance_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -32,11 +32,14 @@ LAYOUT_PROPERTY = "quarry.layout"
 class Hash:
     """Bucketed on ``key``.  Each bucket is written by as many tasks as it needs to keep
     every task near ``rows_per_task`` rows, so a key holding a large share of the rows
-    is split over several tasks (and files) instead of overloading one."""
+    is split over several tasks (and files) instead of overloading one.  With None, adaptive
+    execution splits large buckets by their size in bytes: the query runs once, as no rows are
+    counted first.  ``partition_by`` names columns whose values get folders of their own."""
     key: str
     buckets: int
     sort_by: tuple[str, ...] = ()
-    rows_per_task: int = 4_000_000
+    rows_per_task: int | None = 4_000_000
+    partition_by: tuple[str, ...] = ()
 
 
 @dataclass(frozen=True)
@@ -78,8 +81,11 @@ def _bucket_tasks(df: DataFrame, layout: Hash) -> DataFrame:
     bucketed writer assigns.  Rows per bucket are counted first (one small
     aggregate over the key column, ``buckets`` rows to the driver); a bucket of
     n rows gets ceil(n / rows_per_task) tasks, and a deterministic hash of the
-    whole row picks one of them.
+    whole row picks one of them.  Without ``rows_per_task`` nothing is counted, and small
+    buckets can share a task.
     """
+    if layout.rows_per_task is None:
+        return df.hint("rebalance", layout.buckets, layout.key)
     bucket = F.pmod(F.hash(F.col(layout.key)), F.lit(layout.buckets))
     sizes = {r["b"]: r["n"] for r in df.groupBy(bucket.alias("b")).agg(F.count(F.lit(1)).alias("n")).collect()}
     tasks = [max(1, math.ceil(sizes.get(b, 0) / layout.rows_per_task)) for b in range(layout.buckets)]
@@ -113,6 +119,8 @@ def create_table_as(df: DataFrame, table: str, layout=None, mode: str = "errorif
     if isinstance(layout, Hash):
         writer_df = _bucket_tasks(df, layout)
         w = writer_df.write.format(fmt).mode(mode).bucketBy(layout.buckets, layout.key)
+        if layout.partition_by:
+            w = w.partitionBy(*layout.partition_by)
         if layout.sort_by:
             w = w.sortBy(*layout.sort_by)
         w.saveAsTable(table)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from quarry import changes as C
 from quarry import feeds, sales, trips
+from quarry.jobs import sales as sales_jobs
 from quarry.plans.file_table import FileTable
 from quarry.tables import TRIP_COLUMNS
 from quarry.workspace import Workspace
@@ -78,6 +79,26 @@ def test_order_lines_round_half_up_and_mark_incomplete_lines(spark):
     assert [tuple(r) for r in sales.inventory_balance(lines).collect()] == [(10, 20240203, day.date(), 8, 1, 7)]
 
 
+def test_order_lines_are_written_once_in_their_buckets(spark, tmp_path):
+    day = dt.datetime(2024, 2, 3)
+    lines = [(1, 10, 1, 2.0, 5.0, 0.5, 0.0, day), (1, 10, 1, 2.0, 5.0, 0.5, 0.0, day),  # a line held twice stays twice
+             (1, None, 2, 1.0, 1.0, 0.0, 0.0, day), (None, 11, 1, 1.0, 1.0, 0.0, 0.0, day), (9, 12, 1, 1.0, 1.0, 0.0, 0.0, day)]
+    orders = spark.createDataFrame([(1, 5, day), (None, 6, day)], "o_orderkey long, o_custkey long, o_orderdate timestamp_ntz")
+    orders.write.parquet(str(tmp_path / "orders.parquet"))
+    schema = "l_orderkey long, l_partkey long, l_linenumber int, l_quantity double, l_extendedprice double, l_discount double, l_tax double, l_shipdate timestamp_ntz"
+    for given, kept, aside in ((lines, [10, 10], 3), (lines[2:], [], 3), ([], [], 0)):
+        spark.createDataFrame(given, schema).write.mode("overwrite").parquet(str(tmp_path / "lineitem.parquet"))
+        before = {d.name for d in spark.catalog.listDatabases()}
+        fact = sales_jobs.sales_fact_build_job(spark, str(tmp_path))
+        assert fact.columns == sales.ORDER_LINE_COLUMNS and [r["ProductKey"] for r in fact.collect()] == kept
+        database, = {d.name for d in spark.catalog.listDatabases()} - before
+        assert spark.table(f"{database}.order_line_quarantine").count() == aside
+        stored, = [t.name for t in spark.catalog.listTables(database) if t.tableType == "MANAGED"]
+        assert [c.name for c in spark.catalog.listColumns(f"{database}.{stored}") if c.isBucket] == ["ProductKey"]
+    plan = fact.groupBy("ProductKey").count()._jdf.queryExecution().executedPlan().toString()
+    assert "Bucketed: true" in plan and "Exchange" not in plan  # rows of a product are found together
+
+
 def test_outage_runs_end_at_the_next_snapshot(spark):
     at = lambda hour: dt.datetime(2024, 3, 1, hour)
     status = spark.createDataFrame([(1, at(0), 0, 5), (1, at(3), 0, 0), (1, at(9), 2, 0), (1, at(12), 0, None)],

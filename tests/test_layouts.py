@@ -163,6 +163,22 @@ def test_hot_key_is_split_over_write_tasks_but_stays_in_one_bucket(spark):
     assert all(len(b) == 1 for b in keys_bucket.values())
 
 
+def test_buckets_split_by_size_run_the_query_once(spark):
+    from quarry.plans.layout import Hash
+
+    ws, computed = Workspace(spark, "test_one_run"), spark.sparkContext.accumulator(0)
+
+    def key(n):
+        computed.add(1)
+        return None if n % 5 == 0 else n % 3
+
+    df = spark.range(0, 300, 1, 4).select(F.udf(key, "int")("id").alias("k"), "id", (F.col("id") < 100).alias("early"))
+    create_table_as(df, ws.table("t"), Hash("k", 8, rows_per_task=None, partition_by=("early",)))
+    assert computed.value == 300 and ws.read("t").count() == 300
+    rows = ws.read("t").select(F.expr("pmod(hash(k), 8)").alias("b"), "early", F.col("_metadata.file_name").alias("f")).distinct().collect()
+    assert all(int(r["f"].split("_")[-1].split(".")[0]) == r["b"] for r in rows) and len(rows) == len({(r["b"], r["early"]) for r in rows})
+
+
 def test_top_cities_reads_one_trip_column_and_broadcasts_filtered_zones(spark, tiny):
     plan = _final_plan(TR.top_pickup_cities_report_job(spark, tiny, more_than=10))
     trip_scan = [l for l in plan.split("\n") if "taxi_trip.parquet" in l or ("Scan" in l and "pickup_geography_id" in l)]
