@@ -1,5 +1,6 @@
 import random
 from collections import defaultdict
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -48,6 +49,25 @@ def test_multisets(spark):
     assert unmatched_rows(matched_copies(left, left)).count() == 0
 
 
+def test_days_are_reconciled_from_unmatched_rows(spark):
+    schema = "date_id int, trip int, total_amount decimal(19,4)"
+    raw = spark.createDataFrame([(1, 1, Decimal(5))] * 3 + [(1, 2, None), (2, 3, Decimal(7)), (None, 4, Decimal(1)), (None, 4, Decimal(1))], schema)
+    published = spark.createDataFrame([(1, 1, Decimal(5)), (2, 3, Decimal(7)), (2, 3, Decimal(7)), (3, 5, Decimal(-2)), (None, 4, Decimal(1))], schema)
+    days = lambda source, target: {tuple(r) for r in fleet.reconciliation(unmatched_rows(matched_copies(source, target)), target).collect()}
+    assert days(raw, published) == {(1, 4, 1, 1, 3, 0, 10, 0), (2, 1, 2, 1, 0, 1, 0, 7), (3, 0, 1, 0, 0, 1, 0, -2), (None, 2, 1, 1, 1, 0, 1, 0)}
+    assert days(raw, raw) == {(1, 4, 4, 4, 0, 0, 0, 0), (2, 1, 1, 1, 0, 0, 0, 0), (None, 2, 2, 2, 0, 0, 0, 0)}
+    assert days(raw.limit(0), raw.limit(0)) == set()
+
+
+def test_reconciliation_stores_unmatched_trips_alone(spark, tiny):
+    before = {d.name for d in spark.catalog.listDatabases()}
+    found = jobs.trip_publish_reconciliation_job(spark, tiny).agg(F.sum("missing_rows"), F.sum("extra_rows")).first()
+    database, = {d.name for d in spark.catalog.listDatabases() if d.name.startswith("trip_reconciliation")} - before
+    assert [t.name for t in spark.catalog.listTables(database)] == ["unmatched_trip"]
+    stored = {r["side"]: r["n"] for r in spark.table(f"{database}.unmatched_trip").groupBy("side").agg(F.sum("unmatched_copies").alias("n")).collect()}
+    assert (stored["source"], stored["target"]) == tuple(found)
+
+
 def test_active_taxis_are_near_the_exact_numbers(spark, tiny):
     path = Workspace(spark, "active").path("daily")
     trips = read_table(spark, tiny, "taxi_trip")
