empty_station_alternatives: measure small cells instead of splitting them again

Symptom: the search for the nearest station shuffled all renting stations again for every finer grid, down to cells with two stations.
Evidence: 307 MB shuffled for 808,894 landed statuses, 4,714 task seconds and 3,873 CPU seconds a GB.
Fix: once the cells left hold few stations each, their distances are measured in one join. Repeated stations are dropped without a shuffle of their own, and only the four status columns in use are stored.
Effect: at 1 GB of input CPU 887 -> 516 s, shuffle 3.93 -> 1.75 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.03 GB, longest task 19 -> 3 s, peak JVM execution memory of a task 155 -> 122 MB; at 6 GB of input CPU 3440 -> 1741 s, shuffle 26.62 -> 13.64 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.20 GB, longest task 43 -> 12 s, peak JVM execution memory of a task 503 -> 385 MB; with hot keys, at 1 GB of input CPU 907 -> 506 s, shuffle 3.93 -> 1.75 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.03 GB, longest task 19 -> 3 s, peak JVM execution memory of a task 155 -> 122 MB.

@@ -173,6 +173,10 @@ def station_positions(raw: DataFrame) -> DataFrame:
     return newest.select("station_id", "_l.lat", "_l.lon")
 
 
+# What the search for alternatives needs of a status.
+ALTERNATIVES_COLUMNS = ["LB_station_id", "DT_apitimestamp", "ID_num_bikes_available", "BT_is_renting"]
+
+
 def empty_station_alternatives(status: DataFrame, positions: DataFrame) -> DataFrame:
     """For each status without bikes, the nearest other station that rented bikes out at the same time.
 

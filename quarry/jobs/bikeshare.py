@@ -390,6 +390,6 @@ def station_outage_spells_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def empty_station_alternatives_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far riders had to go for a bike whenever a station was empty, to find gaps in the network."""
     shared_root(spark)
-    status = _deduplicated_status(spark, data_dir).checkpoint()
+    status = _deduplicated_status(spark, data_dir).select(*FD.ALTERNATIVES_COLUMNS).checkpoint()
     positions = FD.station_positions(read_table(spark, data_dir, "station_info_raw")).checkpoint()
     return FD.empty_station_alternatives(status, positions)

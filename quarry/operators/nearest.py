@@ -1,8 +1,8 @@
 """Nearest neighbours on the globe, by equality joins on a grid that is refined only where an answer can lie.
 
 Positions are points on a sphere, so cells behave alike at the poles and at the date line.  Every cell names two of its candidates.
-The nearest one named so far bounds a place's answer, which leaves a few cells around the place; only these are split further.  The
-work for a place thus hardly depends on how crowded its surroundings are.
+The nearest one named so far bounds a place's answer, which leaves a few cells around the place; only these are split further, until
+they hold few candidates each, whose distances are measured.  The work for a place thus hardly depends on how crowded its surroundings are.
 """
 
 from __future__ import annotations
@@ -18,6 +18,8 @@ from quarry.workspace import shared_root
 EARTH_KM = 6371.0
 SMALLEST_KM = 1e-6  # cells this small are split into their single candidates
 ROUNDING_KM = 1e-6
+FEW = 100  # another split costs about as much as measuring so many distances for each place and cell left
+MOST = 10_000  # candidates of one cell that are measured together
 
 
 def distance_km(lat: Column, lon: Column, other_lat: Column, other_lon: Column) -> Column:
@@ -46,8 +48,10 @@ def nearest(places: DataFrame, candidates: DataFrame, by: Sequence[str], split:
     at, cell, parent = ["_ax", "_ay", "_az"], ["_x", "_y", "_z"], ["_px", "_py", "_pz"]
     # Of candidates at one spot only the smallest id counts, or the next one for the candidate itself.
     spot = Window.partitionBy(*by, "lat", "lon").orderBy("id")
-    candidates = (candidates.where(known).select(*by, "id", "lat", "lon").withColumn("_nth", F.dense_rank().over(spot)).where("_nth <= 2")
-                  .select(*by, "id", "lat", "lon").distinct().checkpoint())
+    ranks = {"_nth": F.dense_rank().over(spot), "_row": F.row_number().over(spot), "_rank": F.rank().over(spot)}
+    candidates = (candidates.where(known).select(*by, "id", "lat", "lon").withColumns(ranks)
+                  .where("_nth <= 2 AND _row = _rank")  # the first of rows with the same id
+                  .select(*by, "id", "lat", "lon").checkpoint())
     asking = places.where(known).select(*by, "id", "lat", "lon", F.lit(None).cast("double").alias("_reach"), *[F.lit(0).cast("long").alias(p) for p in parent])
     one = F.struct(F.col("id"), F.col("lat"), F.col("lon"))
     widest = candidates.select(F.greatest(*[F.max(axis) - F.min(axis) for axis in _axes()])).first()[0] or 0.0
@@ -71,8 +75,17 @@ def nearest(places: DataFrame, candidates: DataFrame, by: Sequence[str], split:
         reach = F.min("_best.distance_km").over(Window.partitionBy(*by, "id"))
         met = met.withColumn("_reach", reach).where(F.col("_best").isNotNull() & (F.col("_gap") <= F.col("_reach") + ROUNDING_KM)).checkpoint()
         answers.append(met.where("_n <= 2").select(*by, "id", "_best"))
-        asking = met.where("_n > 2").select(*by, "id", "lat", "lon", "_reach", *[F.col(c).alias(p) for c, p in zip(cell, parent, strict=True)])
-        if asking.isEmpty():
+        left = met.where("_n > 2")
+        asking = left.select(*by, "id", "lat", "lon", "_reach", *[F.col(c).alias(p) for c, p in zip(cell, parent, strict=True)])
+        mean, most = left.agg(F.avg("_n"), F.max("_n")).first()
+        if most is None or (mean <= FEW and most <= MOST):
+            if most is not None:
+                inside = candidates.select(*by, F.col("id").alias("nearest_id"), F.col("lat").alias("_lat"), F.col("lon").alias("_lon"),
+                                           *[F.floor(axis / km).alias(p) for axis, p in zip(_axes(), parent, strict=True)])
+                measured = (asking.join(inside, [*by, *parent]).where("id <> nearest_id")
+                            .withColumn("distance_km", distance_km(F.col("lat"), F.col("lon"), F.col("_lat"), F.col("_lon"))))
+                answers.append(measured.where(F.col("distance_km") <= F.col("_reach") + ROUNDING_KM)
+                               .select(*by, "id", F.struct("distance_km", "nearest_id").alias("_best")).checkpoint())
             return (reduce(DataFrame.union, answers).groupBy(*by, "id").agg(F.min("_best").alias("_n"))
                     .select(*by, "id", "_n.nearest_id", "_n.distance_km"))
         km /= split

@@ -21,7 +21,9 @@ def test_job_matches_sql(spark, sf, job, sql):
     assert diff(job(spark, sf), sf, sql) is None
 
 
-def test_nearest_equals_all_pairs(spark):
+@pytest.mark.parametrize("few", [0, 5, grid.FEW])
+def test_nearest_equals_all_pairs(spark, monkeypatch, few):
+    monkeypatch.setattr(grid, "FEW", few)
     rng = random.Random(4)
     spots = [(n, rng.choice("ab"), rng.uniform(-90, 90), rng.uniform(-180, 180)) for n in range(60)]
     spots += [(n, "a", 48.8 + rng.random() / 50, 2.3 + rng.random() / 50) for n in range(60, 120)]
@@ -41,6 +43,17 @@ def test_nearest_equals_all_pairs(spark):
     assert nearest(df.where("false"), df, ["area"]).collect() == []
 
 
+def test_small_cells_are_measured_without_another_split(spark, monkeypatch):
+    named, km = [], grid.distance_km
+    monkeypatch.setattr(grid, "distance_km", lambda *at: named.append(1) or km(*at))
+    rows = [(n, "a", 48.8 + n / 1000, 2.3) for n in range(50)]
+    rows += [rows[7], rows[7], (60, None, 48.8, 2.3), (61, "a", 48.8 + 7 / 1000, 2.3)]  # repeated, without an area, at a taken spot
+    df = spark.createDataFrame(rows, "id int, area string, lat double, lon double")
+    found = {r["id"]: r["nearest_id"] for r in nearest(df.where("id IN (0, 7, 30, 49, 60, 61)"), df, ["area"]).collect()}
+    assert found.pop(30) in (29, 31) and found == {0: 1, 7: 61, 49: 48, 61: 7}
+    assert len(named) == 3  # two candidates named by each cell of one grid, then all in the cells left
+
+
 def test_nearest_measures_few_distances_in_a_crowd(spark, monkeypatch):
     measured = spark.sparkContext.accumulator(0)
 
